@@ -30,5 +30,5 @@ def parse_double_text(text: Column) -> Column:
     ``inf``, ``NaN``, hex forms and type suffixes are rejected, as is a
     value that overflows to infinity.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(DOUBLE_PATTERN) & ~F.isnan(value) & (F.abs(value) != float("inf")), value)
+    value = F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)

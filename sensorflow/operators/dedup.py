@@ -85,6 +85,7 @@ def late_readings(
     allowed_disorder: int = 1,
     order: Sequence[str] = ARRIVAL_ORDER,
     rows_per_block: int | None = None,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Readings that arrive behind the event-time watermark.
 
@@ -100,7 +101,7 @@ def late_readings(
     arrived_second = F.floor(F.unix_micros(F.col("arrived_at")) / F.lit(1_000_000)).cast("bigint")
     current = readings.filter(F.col("timestamp") <= arrived_second)
     scanned = ordered_scan(
-        current, [], order, position=None, maxes_before={"max_seen": "timestamp"}, rows_per_block=rows_per_block
+        current, [], order, position=None, maxes_before={"max_seen": "timestamp"}, rows_per_block=rows_per_block, sizing=sizing
     )
     late = scanned.filter(F.col("timestamp") < F.col("max_seen") - allowed_disorder)
     return late.select(

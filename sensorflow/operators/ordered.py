@@ -58,28 +58,30 @@ def heavy_key_blocks(
 
     Returns a table of at most ``max_split_keys`` rows (the heaviest keys):
     the key, the low end of its order range, the block width and the number
-    of blocks; or None when no key is that heavy.  The counts are combined
-    map-side and only the bounded top-k reaches the driver.
+    of blocks; or None when no key is that heavy.  Counting is combined
+    map-side and only the bounded top-k reaches the driver; edges are then
+    computed for those keys alone.
     """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.filter(F.col("_n") > rows_per_block).orderBy(F.desc("_n")).limit(max_split_keys).collect()
+    if not top:
+        return None
+    spark = df.sparkSession
+    key_fields = [df.schema[k] for k in keys]
+    key_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields])
+    heavy = spark.createDataFrame([tuple(row[k] for k in keys) for row in top], key_schema)
     # Block edges come from approximate quantiles of the order column, so a
     # few far outliers (say, millisecond timestamps among seconds) do not
     # stretch the blocks; rows beyond the edges join the first or last block.
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(order_number, [0.001, 0.999], 1000).alias("_edges"),
-    )
-    top = (
-        stats.filter(F.col("_n") > rows_per_block)
-        .select(*keys, "_n", F.col("_edges")[0].alias("_lo"), F.col("_edges")[1].alias("_hi"))
-        .orderBy(F.desc("_n"))
-        .limit(max_split_keys)
+    edges = (
+        df.join(F.broadcast(heavy.select(*[F.col(k).alias(f"_h_{k}") for k in keys])),
+                _eq_null_safe(df, keys, "_h_"), "left_semi")
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(order_number, [0.001, 0.999], 1000).alias("_e"))
         .collect()
     )
-    if not top:
-        return None
-    key_fields = [df.schema[k] for k in keys]
     schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
+        list(key_schema.fields)
         + [
             T.StructField("_lo", T.LongType()),
             T.StructField("_width", T.DoubleType()),
@@ -87,11 +89,24 @@ def heavy_key_blocks(
         ]
     )
     rows = []
-    for row in top:
+    for row in edges:
+        if row["_e"] is None or None in row["_e"]:
+            continue  # no order values to cut on; the key stays one block
         nblocks = int(math.ceil(row["_n"] / rows_per_block))
-        width = (row["_hi"] - row["_lo"] + 1) / nblocks
-        rows.append(tuple(row[k] for k in keys) + (row["_lo"], float(width), nblocks))
-    return df.sparkSession.createDataFrame(rows, schema)
+        lo, hi = row["_e"]
+        width = (hi - lo + 1) / nblocks
+        rows.append(tuple(row[k] for k in keys) + (lo, float(width), nblocks))
+    if not rows:
+        return None
+    return spark.createDataFrame(rows, schema)
+
+
+def _eq_null_safe(df: DataFrame, keys: Sequence[str], prefix: str) -> Column:
+    cond = None
+    for k in keys:
+        term = df[k].eqNullSafe(F.col(f"{prefix}{k}"))
+        cond = term if cond is None else cond & term
+    return cond
 
 
 def ordered_scan(
@@ -106,6 +121,7 @@ def ordered_scan(
     firsts: Mapping[str, str] | None = None,
     rows_per_block: int | None = None,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Append running values computed over each key's rows in ``order``.
 
@@ -119,6 +135,11 @@ def ordered_scan(
       (null for the first row)
     - ``lags[name] = col``: ``col`` of the previous row (null for the first)
     - ``firsts[name] = col``: ``col`` of the key's first row
+
+    ``sizing`` optionally gives a cheaper table with the same keys and first
+    order column (for instance, rows before exact copies are removed); it is
+    only used to find heavy keys and their block edges, where approximate
+    counts suffice.
     """
     sums = dict(sums or {})
     maxes_before = dict(maxes_before or {})
@@ -132,7 +153,15 @@ def ordered_scan(
         keys = [_CONST_KEY]
     limit = _rows_per_block(df, rows_per_block)
     order_number = _order_number(df, order[0])
-    layout = heavy_key_blocks(df, keys, order_number, limit, max_split_keys)
+    if sizing is None:
+        layout = heavy_key_blocks(df, keys, order_number, limit, max_split_keys)
+    elif sizing.count() <= limit:
+        # no key can hold more rows than the whole input (a scan-only count)
+        layout = None
+    else:
+        if keys == [_CONST_KEY]:
+            sizing = sizing.withColumn(_CONST_KEY, F.lit(0))
+        layout = heavy_key_blocks(sizing, keys, _order_number(sizing, order[0]), limit, max_split_keys)
 
     upto = Window.unboundedPreceding, Window.currentRow
     if layout is None:

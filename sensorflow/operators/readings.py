@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.parsing import java_trim, parse_double_text, parse_long_text
@@ -18,13 +18,32 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
 
     Copies are exact, so any row of a group is the message.  The aggregate is
     combined map-side first, so a heavily redelivered message costs one row
-    per input partition in the shuffle.
+    per input partition in the shuffle.  Keying on the message id alone (not
+    every column) also keeps later filters on parsed fields above the
+    shuffle, where the parsing runs in parallel.
     """
     return feed.dropDuplicates(list(MESSAGE_KEY))
 
 
-def parse_reading_fields(line: Column) -> dict[str, Column]:
-    """Expressions for ``valid``, ``id``, ``timestamp`` and ``temperature``.
+def _staged_parse(df: DataFrame, line_col: str) -> DataFrame:
+    """Parse in stages so each intermediate (fields, numbers) is computed once."""
+    fields = F.split(F.col(line_col), ",", -1)
+    staged = df.withColumn("_fields", fields)
+    staged = staged.withColumns(
+        {
+            "_f1": java_trim(F.get(F.col("_fields"), 0)),
+            "_f2": java_trim(F.get(F.col("_fields"), 1)),
+            "_f3": java_trim(F.get(F.col("_fields"), 2)),
+        }
+    ).drop("_fields")
+    staged = staged.withColumns({"_ts": parse_long_text(F.col("_f2")), "_temp": parse_double_text(F.col("_f3"))})
+    return staged.withColumn(
+        "_valid", F.col(line_col).isNotNull() & F.col("_ts").isNotNull() & F.col("_temp").isNotNull()
+    )
+
+
+def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Append ``valid, id, timestamp, temperature`` parsed from ``line_col``.
 
     The line splits on commas and each field is trimmed of U+0000..U+0020;
     fields after the third are ignored.  A line is valid when it has at least
@@ -32,42 +51,32 @@ def parse_reading_fields(line: Column) -> dict[str, Column]:
     rescaled) and the third a finite decimal number.  Invalid lines have null
     fields; null lines are invalid.
     """
-    fields = F.split(line, ",", -1)
-    raw_id = java_trim(F.get(fields, 0))
-    ts_text = java_trim(F.get(fields, 1))
-    temp_text = java_trim(F.get(fields, 2))
-    timestamp = parse_long_text(ts_text)
-    temperature = parse_double_text(temp_text)
-    valid = F.coalesce(line.isNotNull() & timestamp.isNotNull() & temperature.isNotNull(), F.lit(False))
-    return {
-        "valid": valid,
-        "id": F.when(valid, raw_id),
-        "timestamp": F.when(valid, timestamp),
-        "temperature": F.when(valid, temperature),
-    }
-
-
-def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Append ``valid, id, timestamp, temperature`` parsed from ``line_col``."""
-    parsed = parse_reading_fields(F.col(line_col))
-    return df.select("*", *[expr.alias(name) for name, expr in parsed.items()])
+    staged = _staged_parse(df, line_col)
+    valid = F.col("_valid")
+    return staged.select(
+        *df.columns,
+        valid.alias("valid"),
+        F.when(valid, F.col("_f1")).alias("id"),
+        F.when(valid, F.col("_ts")).alias("timestamp"),
+        F.when(valid, F.col("_temp")).alias("temperature"),
+    )
 
 
 def parse_readings(feed: DataFrame) -> DataFrame:
     """Every distinct message with its parse result.
 
     Columns: partition, offset, arrived_at, line, valid, id, timestamp,
-    temperature.  Works on batch and streaming feeds (a stream deduplicates
-    with state kept per message key).
+    temperature.
     """
-    messages = distinct_messages(feed.select("partition", "offset", "arrived_at", "line"))
-    return parse_lines(messages)
+    return parse_lines(distinct_messages(feed.select("partition", "offset", "arrived_at", "line")))
 
 
 def valid_readings(feed: DataFrame) -> DataFrame:
     """The readings of the valid distinct messages, with their message key.
 
     Columns: partition, offset, arrived_at, id, timestamp, temperature.
+    Copies are removed on the raw messages first; the shuffle that does so
+    also spreads the parsing over all shuffle partitions.
     """
     return (
         parse_readings(feed)
@@ -79,3 +88,16 @@ def valid_readings(feed: DataFrame) -> DataFrame:
 def invalid_lines(feed: DataFrame) -> DataFrame:
     """Quarantine: distinct messages whose line does not parse, raw text kept."""
     return parse_readings(feed).filter(~F.col("valid")).select("partition", "offset", "arrived_at", "line")
+
+
+def reading_sizes(feed: DataFrame) -> DataFrame:
+    """Parsed lines before copies are removed, for sizing per-sensor work.
+
+    Cheaper than ``valid_readings``: no shuffle, and no filter (a filter on
+    validity would be pushed into the scan and parse every line twice).
+    Invalid lines form one null-id group that no reading uses; counts are
+    otherwise off only by redelivered copies, which is fine for choosing how
+    to split hot sensors.
+    """
+    parsed = parse_lines(feed.select("partition", "offset", "arrived_at", "line"))
+    return parsed.select("id", "arrived_at", "timestamp")

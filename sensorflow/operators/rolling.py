@@ -17,6 +17,7 @@ def rolling_fold(
     order: Sequence[str] = ARRIVAL_ORDER,
     increment: float = 10.0,
     rows_per_block: int | None = None,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Fold each key's readings in order, as a running reduce.
 
@@ -27,7 +28,7 @@ def rolling_fold(
     ``temperature`` replaced.
     """
     scanned = ordered_scan(
-        readings, [key], order, position="_n", firsts={"_first_ts": "timestamp"}, rows_per_block=rows_per_block
+        readings, [key], order, position="_n", firsts={"_first_ts": "timestamp"}, rows_per_block=rows_per_block, sizing=sizing
     )
     replaced = {
         "timestamp": (F.col("_first_ts") + F.col("_n") - 1).alias("timestamp"),
@@ -44,6 +45,7 @@ def rolling_sum(
     value: str = "temperature",
     order: Sequence[str] = ARRIVAL_ORDER,
     rows_per_block: int | None = None,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per key; other fields keep the first row's values.
 
@@ -58,6 +60,7 @@ def rolling_sum(
         sums={"_running": value},
         firsts={"_first_ts": "timestamp"},
         rows_per_block=rows_per_block,
+        sizing=sizing,
     )
     replaced = {"timestamp": F.col("_first_ts").alias("timestamp"), value: F.col("_running").alias(value)}
     return scanned.select(*[replaced.get(c, F.col(c)) for c in readings.columns])

@@ -37,4 +37,5 @@ def alerts_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def small_then_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """A transaction under 1.00 directly followed, within a minute, by one over 500.00."""
-    return alerts.small_then_large(distinct_transactions(spark, data_dir))
+    sizes = read_table(spark, data_dir, "card_transactions").select("account_id", "txn_id")
+    return alerts.small_then_large(distinct_transactions(spark, data_dir), sizing=sizes)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import aggregates, alerts, dedup, rolling, routing
-from sensorflow.operators.readings import parse_readings, valid_readings
+from sensorflow.operators.readings import parse_readings, reading_sizes, valid_readings
 from sensorflow.sinks.jdbc import upserted_table
 from sensorflow.sinks.kafka import reading_text_messages
 from sensorflow.sinks.redis import latest_hash_fields
@@ -27,8 +27,12 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(_feed(spark, data_dir))
 
 
+def _sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reading_sizes(_feed(spark, data_dir))
+
+
 def _rolled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling.rolling_fold(_readings(spark, data_dir))
+    return rolling.rolling_fold(_readings(spark, data_dir), sizing=_sizes(spark, data_dir))
 
 
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,9 @@ def rolling_filter(spark: SparkSession, data_dir: str, prefix: str = "sensor_1")
     so the folded rows are the same, and less data reaches the shuffle.
     """
     readings = routing.filter_id_prefix(_readings(spark, data_dir), prefix)
-    return rolling.rolling_fold(readings).select("partition", "offset", "id", "timestamp", "temperature")
+    # sized on all sensors: a superset is fine, and it keeps the count a bare scan
+    folded = rolling.rolling_fold(readings, sizing=_sizes(spark, data_dir))
+    return folded.select("partition", "offset", "id", "timestamp", "temperature")
 
 
 def routed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,7 @@ def status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_temperature_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the running temperature sum in arrival order."""
-    return rolling.rolling_sum(_readings(spark, data_dir)).select(
+    return rolling.rolling_sum(_readings(spark, data_dir), sizing=_sizes(spark, data_dir)).select(
         "partition", "offset", "id", "timestamp", "temperature"
     )
 
@@ -100,7 +106,7 @@ def tumbling_window_stats(spark: SparkSession, data_dir: str, size_seconds: int
 
 def change_alert_variants(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Temperature-change alerts, both first-reading variants, one row per alert."""
-    return alerts.change_alerts(_readings(spark, data_dir), threshold).select(
+    return alerts.change_alerts(_readings(spark, data_dir), threshold, sizing=_sizes(spark, data_dir)).select(
         "variant", "partition", "offset", "id", "last_temperature", "temperature"
     )
 
@@ -130,7 +136,7 @@ def jdbc_upsert_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rise_alerts(spark: SparkSession, data_dir: str, duration: int = 1) -> DataFrame:
     """Rises not followed by a fall within ``duration`` seconds, per sensor."""
-    return alerts.rise_alerts(_readings(spark, data_dir), duration).select(
+    return alerts.rise_alerts(_readings(spark, data_dir), duration, sizing=_sizes(spark, data_dir)).select(
         "partition", "offset", "id", "armed_at", "fire_at"
     )
 
@@ -147,7 +153,7 @@ def repeated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late(spark: SparkSession, data_dir: str, allowed_disorder: int = 1) -> DataFrame:
     """Readings behind the global event-time watermark."""
-    return dedup.late_readings(_readings(spark, data_dir), allowed_disorder)
+    return dedup.late_readings(_readings(spark, data_dir), allowed_disorder, sizing=_sizes(spark, data_dir))
 
 
 def lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +168,9 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_alerts_per_day(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Temperature-change alerts (first reading compared with 0.0) per sensor and event day."""
-    fired = alerts.change_alerts(_readings(spark, data_dir), threshold, variants=(alerts.WITH_DEFAULT,))
+    fired = alerts.change_alerts(
+        _readings(spark, data_dir), threshold, variants=(alerts.WITH_DEFAULT,), sizing=_sizes(spark, data_dir)
+    )
     return aggregates.count_per_day(fired)
 
 

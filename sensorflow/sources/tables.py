@@ -19,9 +19,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table, with its declared schema when known."""
-    reader = spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """Batch read of one table."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(
