@@ -237,3 +237,7 @@ SELECT coalesce(l.id, t.sensor_id) AS sensor_id,
        CASE WHEN l.id IS NOT NULL THEN l.temperature ELSE t.temperature END AS temperature
 FROM sensor_temperatures t FULL OUTER JOIN latest l ON t.sensor_id = l.id
 """
+
+QUARANTINED_LINES_SQL = PARSED_FEED_CTE + """
+SELECT "partition", "offset", arrived_at, line FROM parsed_feed WHERE NOT valid
+"""
