@@ -101,6 +101,17 @@ def heavy_key_blocks(
     return spark.createDataFrame(rows, schema)
 
 
+def _non_null(col: Column, dtype: T.DataType) -> Column:
+    """A value never null, equal for equal non-null inputs (nulls are told apart by a flag)."""
+    if isinstance(dtype, T.StringType):
+        return F.coalesce(col, F.lit(""))
+    if isinstance(dtype, T.NumericType):
+        return F.coalesce(col, F.lit(0).cast(dtype))
+    if isinstance(dtype, T.BooleanType):
+        return F.coalesce(col, F.lit(False))
+    return F.coalesce(col.cast("string"), F.lit(""))
+
+
 def _eq_null_safe(df: DataFrame, keys: Sequence[str], prefix: str) -> Column:
     cond = None
     for k in keys:
@@ -178,10 +189,6 @@ def ordered_scan(
         return df.select(*base_columns, *extra)
 
     # Heavy keys present: block-local window plus per-block prefixes.
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_layout_{k}"))
-        cond = term if cond is None else cond & term
     layout = layout.select(*[F.col(k).alias(f"_layout_{k}") for k in keys], "_lo", "_width", "_nblocks")
     sub = F.when(
         F.col("_width").isNull(), F.lit(0)
@@ -191,44 +198,56 @@ def ordered_scan(
             F.col("_nblocks") - 1,
         )
     )
+    # Non-null stand-ins for the keys: the window, the block totals and the
+    # join then all use plain equality on the same columns, so the join
+    # reuses the window's partitioning instead of shuffling the rows again.
+    stand_ins = {}
+    for i, k in enumerate(keys):
+        stand_ins[f"_kv{i}"] = _non_null(F.col(k), df.schema[k].dataType)
+        stand_ins[f"_kn{i}"] = F.col(k).isNull()
+    parts = [*stand_ins, _SUB]
     blocked = (
-        df.join(F.broadcast(layout), cond, "left")
+        df.join(F.broadcast(layout), _eq_null_safe(df, keys, "_layout_"), "left")
         .withColumn(_SUB, sub.cast("int"))
         .drop(*[f"_layout_{k}" for k in keys], "_lo", "_width", "_nblocks")
+        .withColumns(stand_ins)
     )
 
-    w = Window.partitionBy(*keys, _SUB).orderBy(*order)
+    w = Window.partitionBy(*parts).orderBy(*order)
     local = blocked.select(
         *blocked.columns,
         F.row_number().over(w).alias("_lpos"),
         *[F.sum(c).over(w.rowsBetween(*upto)).alias(f"_ls_{n}") for n, c in sums.items()],
-        *[F.max(c).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_lm_{n}") for n, c in maxes_before.items()],
+        *[
+            F.max(c).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_lm_{n}")
+            for n, c in maxes_before.items()
+        ],
         *[F.lag(c).over(w).alias(f"_ll_{n}") for n, c in lags.items()],
         *[F.first(c).over(w.rowsBetween(*upto)).alias(f"_lf_{n}") for n, c in firsts.items()],
     )
 
     ordinal = F.struct(*order)
-    blocks = blocked.groupBy(*keys, _SUB).agg(
+    blocks = blocked.groupBy(*parts).agg(
         F.count(F.lit(1)).alias("_bn"),
         *[F.sum(c).alias(f"_bs_{n}") for n, c in sums.items()],
         *[F.max(c).alias(f"_bm_{n}") for n, c in maxes_before.items()],
         *[F.max_by(c, ordinal).alias(f"_bl_{n}") for n, c in lags.items()],
         *[F.min_by(c, ordinal).alias(f"_bf_{n}") for n, c in firsts.items()],
     )
-    wb = Window.partitionBy(*keys).orderBy(_SUB)
+    wb = Window.partitionBy(*stand_ins).orderBy(_SUB)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select(
-        *[F.col(k).alias(f"_pk_{k}") for k in keys],
-        F.col(_SUB).alias("_pk_block"),
+        *[F.col(c).alias(f"_p{c}") for c in parts],
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_ppos"),
         *[F.sum(f"_bs_{n}").over(before).alias(f"_ps_{n}") for n in sums],
         *[F.max(f"_bm_{n}").over(before).alias(f"_pm_{n}") for n in maxes_before],
         *[F.lag(f"_bl_{n}").over(wb).alias(f"_pl_{n}") for n in lags],
         *[F.first(f"_bf_{n}").over(wb.rowsBetween(*upto)).alias(f"_pf_{n}") for n in firsts],
     )
-    join_cond = F.col(_SUB) == F.col("_pk_block")
-    for k in keys:
-        join_cond = join_cond & F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
+    join_cond = None
+    for c in parts:
+        term = F.col(c) == F.col(f"_p{c}")
+        join_cond = term if join_cond is None else join_cond & term
     joined = local.join(prefix, join_cond, "inner")
     extra = []
     if position:

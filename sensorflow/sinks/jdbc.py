@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,25 +37,20 @@ MERGE_STATEMENT = (
 def write_jdbc_upsert(
     readings: DataFrame,
     url: str,
+    execute: Callable[[str], None],
     table: str = "temperatures",
     staging: str = "temperatures_staging",
     properties: dict[str, str] | None = None,
 ) -> None:
     """Stage the latest temperature per id, then merge it into ``table`` in one statement.
 
-    The staging table is overwritten from Spark (parallel JDBC inserts) and
-    the MERGE runs once on the database, so replaying a batch changes
-    nothing.  Needs the database's JDBC driver on the classpath.
+    The staging table is overwritten from Spark (parallel JDBC inserts, one
+    connection per partition) and ``execute`` runs the MERGE once on the
+    database through the caller's client (for MySQL, an
+    ``INSERT ... ON DUPLICATE KEY UPDATE`` with a unique key on sensor_id).
+    Replaying a batch stages the same rows and merges them again, which
+    changes nothing.  Needs the database's JDBC driver on the classpath.
     """
-    props = dict(properties or {})
     latest = latest_by_key(readings).select(F.col("id").alias("sensor_id"), "temperature")
-    latest.write.jdbc(url, staging, mode="overwrite", properties=props)
-    spark = readings.sparkSession
-    jvm = spark.sparkContext._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))
-    try:
-        stmt = conn.createStatement()
-        stmt.executeUpdate(MERGE_STATEMENT.format(table=table, staging=staging))
-        stmt.close()
-    finally:
-        conn.close()
+    latest.write.jdbc(url, staging, mode="overwrite", properties=dict(properties or {}))
+    execute(MERGE_STATEMENT.format(table=table, staging=staging))
