@@ -18,6 +18,16 @@ def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (
     )
 
 
+def drop_null_words(tokens: DataFrame) -> DataFrame:
+    """Tokens that are not null; empty tokens stay."""
+    return tokens.filter(F.col("word").isNotNull())
+
+
+def pair_with_one(tokens: DataFrame) -> DataFrame:
+    """Each token as ``(word, 1)``, the input of a summing word count."""
+    return tokens.select("word", F.lit(1).cast("long").alias("one"))
+
+
 def word_count(tokens: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Final count of each token (optionally per extra grouping columns).
 

@@ -223,3 +223,37 @@ def small_then_large_stream(transactions: DataFrame) -> DataFrame:
         small_then_large_state(), SMALL_LARGE_OUTPUT, SMALL_LARGE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
+
+
+# -- any user function with a state value -------------------------------------
+
+
+def keyed_process_stream(
+    stream: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    fn,
+    output_schema: str,
+    state_schema: str,
+) -> DataFrame:
+    """Streaming form of a keyed process function.
+
+    ``fn(key, rows, state)`` receives the key tuple, this micro-batch's rows
+    of the key sorted by ``order`` and the previous state tuple (None for a
+    new key); it returns ``(output frame, new state tuple)``.  State has no
+    timeout and survives restarts through the checkpoint.
+    """
+    order = list(order)
+
+    def step(key_value: tuple, chunks: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _ordered(chunks, order)
+        previous = tuple(group.get) if group.exists else None
+        output, updated = fn(key_value, rows, previous)
+        if updated is not None:
+            group.update(tuple(updated))
+        if output is not None and len(output):
+            yield output
+
+    return stream.groupBy(*key).applyInPandasWithState(
+        step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
