@@ -101,7 +101,13 @@ def late_readings(
     arrived_second = F.floor(F.unix_micros(F.col("arrived_at")) / F.lit(1_000_000)).cast("bigint")
     current = readings.filter(F.col("timestamp") <= arrived_second)
     scanned = ordered_scan(
-        current, [], order, position=None, maxes_before={"max_seen": "timestamp"}, rows_per_block=rows_per_block, sizing=sizing
+        current,
+        [],
+        order,
+        position=None,
+        maxes_before={"max_seen": "timestamp"},
+        rows_per_block=rows_per_block,
+        sizing=sizing,
     )
     late = scanned.filter(F.col("timestamp") < F.col("max_seen") - allowed_disorder)
     return late.select(

@@ -28,7 +28,13 @@ def rolling_fold(
     ``temperature`` replaced.
     """
     scanned = ordered_scan(
-        readings, [key], order, position="_n", firsts={"_first_ts": "timestamp"}, rows_per_block=rows_per_block, sizing=sizing
+        readings,
+        [key],
+        order,
+        position="_n",
+        firsts={"_first_ts": "timestamp"},
+        rows_per_block=rows_per_block,
+        sizing=sizing,
     )
     replaced = {
         "timestamp": (F.col("_first_ts") + F.col("_n") - 1).alias("timestamp"),

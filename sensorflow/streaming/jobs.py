@@ -39,7 +39,8 @@ CSV_OPTIONS = {
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", **options: str) -> None:
     """Write one micro-batch to its own folder; replaying the batch overwrites it."""
-    df.write.mode("overwrite").options(**options).format(fmt).save(posixpath.join(root, BATCH_FOLDER.format(batch_id)))
+    target = posixpath.join(root, BATCH_FOLDER.format(batch_id))
+    df.write.mode("overwrite").options(**options).format(fmt).save(target)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None, fmt: str = "parquet",

@@ -22,7 +22,8 @@ TOKEN_CASES = [
 
 
 def test_space_tokens_follow_single_space_split(spark):
-    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(TOKEN_CASES)] + [(99, None)], "i int, line string")
+    rows = [(i, line) for i, (line, _) in enumerate(TOKEN_CASES)] + [(99, None)]
+    df = spark.createDataFrame(rows, "i int, line string")
     got = {r["i"]: r["t"] for r in df.select("i", space_tokens(F.col("line")).alias("t")).collect()}
     for i, (_, expected) in enumerate(TOKEN_CASES):
         assert got[i] == expected

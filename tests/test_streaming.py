@@ -112,3 +112,23 @@ def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
     jobs.write_batch(df, str(tmp_path), 7)
     jobs.write_batch(df, str(tmp_path), 7)
     assert jobs.read_batches(spark, str(tmp_path)).count() == 2
+
+
+def test_keyed_process_stream_keeps_state_across_restarts(spark, odd_dir):
+    from sensorflow.streaming.state import keyed_process_stream
+    import pandas as pd
+
+    def count_rows(key, rows, previous):
+        total = (previous[0] if previous else 0) + len(rows)
+        return pd.DataFrame({"id": [key[0]], "seen": [total]}), (total,)
+
+    def job(spark, source, out, ckpt, max_files_per_trigger):
+        feed = jobs.stream_table(spark, source, "sensor_feed", max_files_per_trigger)
+        counted = keyed_process_stream(
+            jobs.stream_readings(feed), ["id"], ["arrived_at", "partition", "offset"], count_rows,
+            "id string, seen long", "seen long")
+        jobs.run(counted, lambda b, i: jobs.write_batch(b, out, i), ckpt)
+
+    out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
+    final = jobs.read_batches(spark, out).groupBy("id").agg(F.max("seen").alias("readings"))
+    same(final, sensor_jobs.readings_per_sensor(spark, odd_dir))
