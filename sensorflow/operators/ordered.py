@@ -58,7 +58,8 @@ def heavy_key_blocks(
 
     Returns a table of at most ``max_split_keys`` rows (the heaviest keys):
     the key, the low end of its order range, the block width and the number
-    of blocks; or None when no key is that heavy.  Counting is combined
+    of blocks; or None when no key is that heavy.  Keys past the cap are not
+    dropped: they are computed exactly as a single block each.  Counting is combined
     map-side and only the bounded top-k reaches the driver; edges are then
     computed for those keys alone.
     """
