@@ -49,6 +49,49 @@ def tumbling_windows(
     )
 
 
+def window_partials(
+    readings: DataFrame, size_seconds: int = 10, order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
+    """Mergeable window aggregates of a slice of the readings (one micro-batch, say).
+
+    Per (id, window_start): min temperature, the last temperature with its
+    arrival key, and the count.  ``merge_window_partials`` combines slices
+    into exactly what ``tumbling_windows`` gives on all readings at once.
+    """
+    start = floor_div(F.col("timestamp"), size_seconds) * size_seconds
+    last_key = F.struct(*order)
+    return (
+        readings.withColumn("window_start", start)
+        .groupBy("id", "window_start")
+        .agg(
+            F.min("temperature").alias("min_temperature"),
+            F.max_by("temperature", last_key).alias("last_temperature"),
+            F.max(last_key).alias("last_key"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+    )
+
+
+def merge_window_partials(partials: DataFrame, size_seconds: int = 10) -> DataFrame:
+    """Combine window partials: min of minima, the latest last value, summed counts."""
+    return (
+        partials.groupBy("id", "window_start")
+        .agg(
+            F.min("min_temperature").alias("min_temperature"),
+            F.max_by("last_temperature", "last_key").alias("last_temperature"),
+            F.sum("readings").alias("readings"),
+        )
+        .select(
+            "id",
+            "window_start",
+            (F.col("window_start") + size_seconds).alias("window_end"),
+            "min_temperature",
+            "last_temperature",
+            "readings",
+        )
+    )
+
+
 def daily_stats(readings: DataFrame) -> DataFrame:
     """Per id and UTC day number of the reading's own timestamp: count, min, max, mean."""
     return (

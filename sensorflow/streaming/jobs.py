@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.functions.tokens import space_tokens
+from sensorflow.operators.aggregates import merge_window_partials, window_partials
 from sensorflow.operators.readings import parse_lines
 from sensorflow.operators.routing import filter_id_prefix
 from sensorflow.sinks.files import echo_rows
+from sensorflow.sinks.redis import latest_hash_fields
+from sensorflow.sinks.search import reading_documents
+from sensorflow.sinks.partitions import write_partitions
 from sensorflow.sources.tables import stream_table
 from sensorflow.streaming import state
 
@@ -245,6 +249,44 @@ def change_alert_stream(
     return run(fired, handle, checkpoint_dir, available_now, "change_alerts")
 
 
+def window_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    size_seconds: int = 10,
+    max_files_per_trigger: int | None = None,
+    echo: bool = True,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Per-sensor tumbling event-time windows maintained by a stream.
+
+    The window comes from each reading's own timestamp.  Every micro-batch
+    writes the mergeable partial aggregates of the windows it touched (and
+    prints them); ``read_windows`` merges all partials into the current
+    result.  No window state is kept in the stream, so however late a
+    reading arrives it still counts.
+    """
+    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    readings = with_event_time(stream_readings(feed), allowed_disorder=None)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        partials = window_partials(batch, size_seconds).persist()
+        try:
+            if echo:
+                echo_rows(partials.drop("last_key"), "window")
+            write_batch(partials, output_dir, batch_id)
+        finally:
+            partials.unpersist()
+
+    return run(readings, handle, checkpoint_dir, available_now, "windows")
+
+
+def read_windows(spark: SparkSession, output_dir: str, size_seconds: int = 10) -> DataFrame:
+    """The current window table: all micro-batch partials merged."""
+    return merge_window_partials(read_batches(spark, output_dir), size_seconds)
+
+
 def rolling_filter_stream(
     spark: SparkSession,
     source_dir: str,
@@ -343,3 +385,64 @@ def small_then_large_job(
             batch.unpersist()
 
     return run(fired, handle, checkpoint_dir, available_now, "small_then_large")
+
+
+def redis_hash_stream(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint_dir: str,
+    client_factory: Callable[[], object],
+    hash_name: str = "sensor_temperature",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep each sensor's latest temperature in a hash as readings stream in.
+
+    Each micro-batch is reduced to its last reading per sensor before it is
+    sent, so a sensor costs one ``HSET`` per batch; a replayed batch writes
+    the same values again.
+    """
+    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_partitions(latest_hash_fields(batch, hash_name), client_factory)
+
+    return run(stream_readings(feed), handle, checkpoint_dir, available_now, "redis_hash")
+
+
+def search_index_stream(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint_dir: str,
+    client_factory: Callable[[], object],
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Index one document per reading; document ids make replayed batches idempotent."""
+    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_partitions(reading_documents(batch), client_factory)
+
+    return run(stream_readings(feed), handle, checkpoint_dir, available_now, "search_index")
+
+
+def jdbc_upsert_stream(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint_dir: str,
+    url: str,
+    execute: Callable[[str], None],
+    properties: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Upsert each sensor's latest temperature into a JDBC table, one MERGE per micro-batch."""
+    from sensorflow.sinks.jdbc import write_jdbc_upsert
+
+    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_jdbc_upsert(batch, url, execute, properties=properties)
+
+    return run(stream_readings(feed), handle, checkpoint_dir, available_now, "jdbc_upsert")

@@ -3,6 +3,7 @@
 import glob
 import json
 import os
+import time
 import uuid
 
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ class FileHashClient:
     """Stand-in for a hash store: each batch of HSETs appends JSON lines to a file of its own."""
 
     def __init__(self, folder):
-        self.path = os.path.join(folder, f"{uuid.uuid4().hex}.jsonl")
+        # named by creation time, so replaying files in name order replays writes in order
+        self.path = os.path.join(folder, f"{time.time_ns():020d}-{uuid.uuid4().hex}.jsonl")
         self.handle = open(self.path, "a", encoding="utf-8")
 
     def send(self, rows):
@@ -87,3 +89,25 @@ def test_upsert_keeps_rows_without_readings(spark, odd_dir):
                        F.col("sensor_id") == F.col("k"))
     assert kept.filter(~F.col("temperature").eqNullSafe(F.col("t"))).count() == 0
     assert result.count() == result.select("sensor_id").distinct().count()
+
+
+def test_hash_stream_across_restart_equals_final_content(spark, odd_dir, tmp_path):
+    from sensorflow.streaming import jobs
+
+    from .test_streaming import FEED_ORDER, split_table
+    import pyarrow.parquet as pq
+
+    source = tmp_path / "source"
+    source.mkdir()
+    store = tmp_path / "store"
+    store.mkdir()
+    files = split_table(os.path.join(odd_dir, "sensor_feed.parquet"), str(source), "sensor_feed", FEED_ORDER, 4)
+    ckpt = str(tmp_path / "ckpt")
+    folder = str(store)
+    for batch in (files[:2], files[2:]):
+        for path, piece in batch:
+            pq.write_table(piece, path)
+        jobs.redis_hash_stream(spark, str(source), ckpt, lambda: FileHashClient(folder), max_files_per_trigger=1)
+    expected = {("sensor_temperature", r["field"]): r["value"] for r in sensor_jobs.redis_hash_content(
+        spark, odd_dir).collect()}
+    assert replay_hash(folder) == expected

@@ -132,3 +132,11 @@ def test_keyed_process_stream_keeps_state_across_restarts(spark, odd_dir):
     out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
     final = jobs.read_batches(spark, out).groupBy("id").agg(F.max("seen").alias("readings"))
     same(final, sensor_jobs.readings_per_sensor(spark, odd_dir))
+
+
+def test_window_stream_equals_batch(spark, odd_dir):
+    def job(spark, source, out, ckpt, max_files_per_trigger):
+        jobs.window_stream(spark, source, out, ckpt, max_files_per_trigger=max_files_per_trigger, echo=False)
+
+    out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
+    same(jobs.read_windows(spark, out), sensor_jobs.tumbling_window_stats(spark, odd_dir))
