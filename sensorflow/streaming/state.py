@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Largest number of running counts emitted in one output chunk.
@@ -22,8 +23,10 @@ EMIT_CHUNK = 65_536
 
 
 def _ordered(chunks: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    frame = pd.concat(list(chunks), ignore_index=True)
-    return frame.sort_values(list(order), kind="mergesort", ignore_index=True)
+    parts = list(chunks)
+    frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    keys = [frame[c].to_numpy() for c in reversed(list(order))]
+    return frame.take(np.lexsort(keys)).reset_index(drop=True)
 
 
 # -- running word count -------------------------------------------------------
@@ -59,7 +62,15 @@ def running_word_counts(tokens: DataFrame) -> DataFrame:
 
 # -- rolling fold and running sum of readings ---------------------------------
 
-ARRIVAL = ["arrived_at", "partition", "offset"]
+# Arrival order, as plain numbers: rows cross into Python as numeric Arrow
+# columns only (the key travels once per group, not once per row).
+ARRIVAL = ["arrival_us", "partition", "offset"]
+
+
+def _numeric_readings(readings: DataFrame, *columns: str) -> DataFrame:
+    return readings.select(
+        "id", F.unix_micros("arrived_at").alias("arrival_us"), "partition", "offset", *columns
+    )
 FOLDED_OUTPUT = "partition int, offset long, id string, timestamp long, temperature double"
 FOLD_STATE = "first_ts long, seen long"
 SUM_STATE = "first_ts long, total double"
@@ -79,7 +90,7 @@ def fold_state(increment: float = 10.0):
             {
                 "partition": rows["partition"].astype("int32"),
                 "offset": rows["offset"].astype("int64"),
-                "id": rows["id"],
+                "id": key[0],
                 "timestamp": first_ts + n - 1,
                 "temperature": np.where(n == 1, rows["temperature"], rows["temperature"] + increment),
             }
@@ -102,7 +113,7 @@ def sum_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
         {
             "partition": rows["partition"].astype("int32"),
             "offset": rows["offset"].astype("int64"),
-            "id": rows["id"],
+            "id": key[0],
             "timestamp": np.full(len(rows), first_ts, dtype="int64"),
             "temperature": running,
         }
@@ -112,16 +123,14 @@ def sum_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
 
 def rolling_fold_stream(readings: DataFrame, increment: float = 10.0) -> DataFrame:
     """Streaming form of the rolling fold (one output row per reading)."""
-    cols = ["partition", "offset", "arrived_at", "id", "timestamp", "temperature"]
-    return readings.select(*cols).groupBy("id").applyInPandasWithState(
+    return _numeric_readings(readings, "timestamp", "temperature").groupBy("id").applyInPandasWithState(
         fold_state(increment), FOLDED_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def rolling_sum_stream(readings: DataFrame) -> DataFrame:
     """Streaming form of the running temperature sum."""
-    cols = ["partition", "offset", "arrived_at", "id", "timestamp", "temperature"]
-    return readings.select(*cols).groupBy("id").applyInPandasWithState(
+    return _numeric_readings(readings, "timestamp", "temperature").groupBy("id").applyInPandasWithState(
         sum_state, FOLDED_OUTPUT, SUM_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -150,32 +159,29 @@ def change_state(threshold: float = 10.0, initial: float = 0.0):
         if not has_state:
             # the very first reading has no previous value in the skip-first variant
             skip_first[0] = False
-        frames = []
-        for name, mask, last in (("with_default", with_default, seeded), ("skip_first", skip_first, previous)):
-            if mask.any():
-                frames.append(
-                    pd.DataFrame(
-                        {
-                            "variant": name,
-                            "partition": rows["partition"][mask].astype("int32"),
-                            "offset": rows["offset"][mask].astype("int64"),
-                            "id": rows["id"][mask],
-                            "last_temperature": last[mask],
-                            "temperature": temps[mask],
-                        }
-                    )
-                )
         state.update((float(temps[-1]),))
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
+        picks = np.concatenate([np.flatnonzero(with_default), np.flatnonzero(skip_first)])
+        if picks.size:
+            n_default = int(with_default.sum())
+            yield pd.DataFrame(
+                {
+                    "variant": np.where(np.arange(picks.size) < n_default, "with_default", "skip_first"),
+                    "partition": rows["partition"].to_numpy(dtype="int32")[picks],
+                    "offset": rows["offset"].to_numpy(dtype="int64")[picks],
+                    "id": key[0],
+                    "last_temperature": np.concatenate(
+                        [seeded[with_default], previous[skip_first]]
+                    ),
+                    "temperature": temps[picks],
+                }
+            )
 
     return step
 
 
 def change_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Streaming change alerts, both variants; state is each sensor's last temperature."""
-    cols = ["partition", "offset", "arrived_at", "id", "temperature"]
-    return readings.select(*cols).groupBy("id").applyInPandasWithState(
+    return _numeric_readings(readings, "temperature").groupBy("id").applyInPandasWithState(
         change_state(threshold), CHANGE_OUTPUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
