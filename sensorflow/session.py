@@ -34,7 +34,10 @@ def shared_dir(spark: SparkSession) -> str:
     live below it, so they survive the loss of any executor.  Raises when the
     session names none: a machine-local folder would not survive on a cluster.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    try:
+        path = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
