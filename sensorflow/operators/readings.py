@@ -34,6 +34,7 @@ def _staged_parse(df: DataFrame, line_col: str) -> DataFrame:
             "_f1": java_trim(F.get(F.col("_fields"), 0)),
             "_f2": java_trim(F.get(F.col("_fields"), 1)),
             "_f3": java_trim(F.get(F.col("_fields"), 2)),
+            "_nfields": F.size(F.col("_fields")),
         }
     ).drop("_fields")
     staged = staged.withColumns({"_ts": parse_long_text(F.col("_f2")), "_temp": parse_double_text(F.col("_f3"))})
@@ -101,3 +102,40 @@ def reading_sizes(feed: DataFrame) -> DataFrame:
     """
     parsed = parse_lines(feed.select("partition", "offset", "arrived_at", "line"))
     return parsed.select("id", "arrived_at", "timestamp")
+
+
+# Why a line is set aside, in the order the checks apply.
+NULL_LINE = "null line"
+TOO_FEW_FIELDS = "too few fields"
+BAD_TIMESTAMP = "bad timestamp"
+BAD_TEMPERATURE = "bad temperature"
+
+
+def line_problems(feed: DataFrame) -> DataFrame:
+    """Distinct messages with ``problem``: why the line does not parse, or null when it does.
+
+    A null line; fewer than three comma-separated fields; a second field that
+    is not a 64-bit integer; a third field that is not a finite decimal.
+    """
+    staged = _staged_parse(distinct_messages(feed.select("partition", "offset", "arrived_at", "line")), "line")
+    problem = (
+        F.when(F.col("line").isNull(), F.lit(NULL_LINE))
+        .when(F.col("_nfields") < 3, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("_temp").isNull(), F.lit(BAD_TEMPERATURE))
+    )
+    return staged.select("partition", "offset", "arrived_at", "line", problem.alias("problem"))
+
+
+def feed_quality(feed: DataFrame) -> DataFrame:
+    """Per topic partition: distinct messages, valid readings and each kind of bad line."""
+    checked = line_problems(feed)
+    problem = F.col("problem")
+    return checked.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(problem.isNull(), F.lit(1))).alias("valid"),
+        F.count(F.when(problem == NULL_LINE, F.lit(1))).alias("null_lines"),
+        F.count(F.when(problem == TOO_FEW_FIELDS, F.lit(1))).alias("too_few_fields"),
+        F.count(F.when(problem == BAD_TIMESTAMP, F.lit(1))).alias("bad_timestamp"),
+        F.count(F.when(problem == BAD_TEMPERATURE, F.lit(1))).alias("bad_temperature"),
+    )

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import aggregates, alerts, dedup, rolling, routing
-from sensorflow.operators.readings import invalid_lines, parse_readings, reading_sizes, valid_readings
+from sensorflow.operators.readings import (
+    feed_quality,
+    invalid_lines,
+    parse_readings,
+    reading_sizes,
+    valid_readings,
+)
 from sensorflow.sinks.jdbc import upserted_table
 from sensorflow.sinks.kafka import reading_text_messages
 from sensorflow.sinks.redis import latest_hash_fields
@@ -214,3 +220,8 @@ def ingested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages whose line does not parse, with their raw text."""
     return invalid_lines(_feed(spark, data_dir))
+
+
+def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, valid readings and counts of each kind of bad line."""
+    return feed_quality(_feed(spark, data_dir))

@@ -241,3 +241,21 @@ FROM sensor_temperatures t FULL OUTER JOIN latest l ON t.sensor_id = l.id
 QUARANTINED_LINES_SQL = PARSED_FEED_CTE + """
 SELECT "partition", "offset", arrived_at, line FROM parsed_feed WHERE NOT valid
 """
+
+FEED_VALIDATION_SQL = PARSED_FEED_CTE + """
+, problems AS (
+    SELECT "partition",
+           CASE WHEN line IS NULL THEN 'null line'
+                WHEN nparts < 3 THEN 'too few fields'
+                WHEN ts IS NULL THEN 'bad timestamp'
+                WHEN temp IS NULL OR NOT isfinite(temp) THEN 'bad temperature' END AS problem
+    FROM typed
+)
+SELECT "partition", count(*) AS messages,
+       count(*) FILTER (WHERE problem IS NULL) AS valid,
+       count(*) FILTER (WHERE problem = 'null line') AS null_lines,
+       count(*) FILTER (WHERE problem = 'too few fields') AS too_few_fields,
+       count(*) FILTER (WHERE problem = 'bad timestamp') AS bad_timestamp,
+       count(*) FILTER (WHERE problem = 'bad temperature') AS bad_temperature
+FROM problems GROUP BY "partition"
+"""

@@ -30,6 +30,8 @@ PAIRS = {
     "freezing_per_sensor": (sensor_jobs.freezing_per_sensor, sensor_sql.FREEZING_PER_SENSOR_SQL),
     "routes_per_sensor": (sensor_jobs.routes_per_sensor, sensor_sql.ROUTES_PER_SENSOR_SQL),
     "feed_progress": (sensor_jobs.feed_progress, sensor_sql.FEED_PROGRESS_SQL),
+    "feed_validation_sensors": (sensor_jobs.feed_validation, sensor_sql.FEED_VALIDATION_SQL),
+    "quarantined_lines": (sensor_jobs.quarantined_lines, sensor_sql.QUARANTINED_LINES_SQL),
     "jdbc_upsert_result": (sensor_jobs.jdbc_upsert_result, sensor_sql.JDBC_UPSERT_SQL),
     "word_count": (word_jobs.word_count, word_sql.WORD_COUNT_SQL),
     "running_word_count": (word_jobs.running_word_count, word_sql.RUNNING_WORD_COUNT_SQL),
