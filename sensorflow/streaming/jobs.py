@@ -29,6 +29,8 @@ from sensorflow.sources.tables import stream_table
 from sensorflow.streaming import state
 
 BATCH_FOLDER = "batch_id={:012d}"
+# Event times are kept to epoch seconds below this (about year 2255).
+EVENT_TIME_LIMIT = 9_000_000_000
 # CSV without header; values keep their leading and trailing whitespace (tabs,
 # CR), and a CR inside a value stays inside its quoted field when read back.
 CSV_OPTIONS = {
@@ -101,14 +103,16 @@ def stream_readings(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
 def with_event_time(readings: DataFrame, allowed_disorder: str | None = "1 second") -> DataFrame:
     """Event time from the reading's epoch-second timestamp, with bounded disorder.
 
-    Timestamps too large for a timestamp column (far-future values) get a
-    null event time instead of failing the batch.  Spark keeps one watermark
+    Timestamps outside what every stage can hold (beyond year 2255, such as
+    millisecond values read as seconds; pandas timestamps end in 2262) get a
+    null event time instead of failing the batch or racing the watermark
+    ahead.  Spark keeps one watermark
     per stream when stateful operators are chained; pass
     ``allowed_disorder=None`` when an upstream operator (such as message
     deduplication) already defines it.
     """
     ts = F.col("timestamp")
-    event_time = F.when(F.abs(ts) < F.lit(100_000_000_000), F.timestamp_seconds(ts))
+    event_time = F.when(F.abs(ts) < F.lit(EVENT_TIME_LIMIT), F.timestamp_seconds(ts))
     timed = readings.withColumn("event_time", event_time)
     return timed if allowed_disorder is None else timed.withWatermark("event_time", allowed_disorder)
 
@@ -446,3 +450,41 @@ def jdbc_upsert_stream(
         write_jdbc_upsert(batch, url, execute, properties=properties)
 
     return run(stream_readings(feed), handle, checkpoint_dir, available_now, "jdbc_upsert")
+
+
+def rise_alert_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    duration: int = 1,
+    lateness: str = "1 second",
+    max_files_per_trigger: int | None = None,
+    echo: bool = True,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Rise alerts with per-sensor timers kept across micro-batches and restarts.
+
+    The watermark is event time minus ``lateness``; readings later than that
+    are dropped, as a timer that already fired cannot be taken back.  With
+    a lateness that covers the feed's disorder, the alerts equal the batch
+    job's, except that readings whose timestamps lie beyond the event-time
+    range (far-future values) wait until event time reaches them.
+    """
+    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    parsed = parse_lines(feed).filter(F.col("valid"))
+    readings = with_event_time(
+        parsed.select("partition", "offset", "arrived_at", "id", "timestamp", "temperature"), lateness
+    ).dropDuplicatesWithinWatermark(["partition", "offset"])
+    fired = state.rise_alerts_stream(readings, duration)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if echo:
+                echo_rows(batch, "rise")
+            write_batch(batch, output_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run(fired, handle, checkpoint_dir, available_now, "rise_alerts")

@@ -140,3 +140,40 @@ def test_window_stream_equals_batch(spark, odd_dir):
 
     out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
     same(jobs.read_windows(spark, out), sensor_jobs.tumbling_window_stats(spark, odd_dir))
+
+
+def test_rise_alert_stream_equals_batch_within_event_time_range(spark, odd_dir):
+    import pyarrow as pa
+
+    from sensorflow.operators import alerts
+    from sensorflow.operators.readings import valid_readings
+    from sensorflow.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(root, "source")
+    os.makedirs(source)
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    files = split_table(os.path.join(odd_dir, "sensor_feed.parquet"), source, "sensor_feed", FEED_ORDER, 4)
+
+    def job():
+        jobs.rise_alert_stream(spark, source, out, ckpt, lateness="60 days", max_files_per_trigger=1, echo=False)
+
+    for path, piece in files[:2]:
+        pq.write_table(piece, path)
+    job()
+    for path, piece in files[2:]:
+        pq.write_table(piece, path)
+    # a made-up reading far in the future moves event time past every real reading
+    last = files[-1][1]
+    sentinel = pa.table(
+        {"partition": pa.array([0], pa.int32()), "offset": pa.array([10**12], pa.int64()),
+         "arrived_at": pa.array([last.column("arrived_at")[last.num_rows - 1].as_py()], last.schema.field("arrived_at").type),
+         "line": pa.array(["sentinel_0, 8900000000, 0.0"])})
+    pq.write_table(sentinel.cast(last.schema), os.path.join(source, "sensor_feed-999.parquet"))
+    job()
+
+    got = jobs.read_batches(spark, out).filter(F.col("id") != "sentinel_0")
+    readings = valid_readings(read_table(spark, odd_dir, "sensor_feed")).filter(
+        F.abs(F.col("timestamp")) < jobs.EVENT_TIME_LIMIT)
+    expected = alerts.rise_alerts(readings, 1).select("partition", "offset", "id", "armed_at", "fire_at")
+    same(got.select(*expected.columns), expected)
