@@ -12,6 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.schemas import TABLES
+from sensorflow.session import prepare
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one table."""
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -38,6 +40,7 @@ def stream_table(
     """
     if name is None or name not in TABLES:
         raise ValueError(f"unknown table {name!r}; a stream needs a declared schema")
+    prepare(spark)
     reader = spark.readStream.schema(TABLES[name])
     reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
