@@ -59,29 +59,48 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None, fmt:
     return frame.drop("batch_id")
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def run(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     available_now: bool = True,
     query_name: str | None = None,
+    no_data_batches: bool = False,
 ) -> StreamingQuery:
     """Start a ``foreachBatch`` query; with ``available_now`` wait until the input is drained.
 
     ``available_now`` processes everything present (possibly in several
     micro-batches) and stops; otherwise the query keeps running and the
     caller owns it.
+
+    ``no_data_batches`` keeps Spark's extra micro-batches that run without
+    new input only to move the watermark on.  Only jobs with event-time
+    timeouts need them (a timer fires when the watermark passes it); for the
+    others such a batch emits nothing and only evicts expired copy-removal
+    keys, which the next batch with data does as well.  The setting is read
+    when the query starts.
     """
+    spark = stream.sparkSession
+    previous = spark.conf.get(NO_DATA_BATCHES, None)
+    spark.conf.set(NO_DATA_BATCHES, "true" if no_data_batches else "false")
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
+    try:
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(NO_DATA_BATCHES)
+        else:
+            spark.conf.set(NO_DATA_BATCHES, previous)
     if available_now:
-        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-        return query
-    return writer.start()
+    return query
 
 
 def distinct_feed(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
@@ -487,4 +506,4 @@ def rise_alert_stream(
         finally:
             batch.unpersist()
 
-    return run(fired, handle, checkpoint_dir, available_now, "rise_alerts")
+    return run(fired, handle, checkpoint_dir, available_now, "rise_alerts", no_data_batches=True)
