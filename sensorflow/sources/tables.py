@@ -14,6 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorflow.schemas import TABLES
 from sensorflow.session import prepare
 
+# Session setting bounding the input bytes of one stream micro-batch when no
+# file count is given, and its default (1 GiB of Parquet files).
+MAX_BYTES_PER_TRIGGER_CONF = "sensorflow.stream.maxBytesPerTrigger"
+DEFAULT_MAX_BYTES_PER_TRIGGER = str(1 << 30)
+
+
+def trigger_limit(spark: SparkSession, max_files_per_trigger: int | None) -> tuple[str, str]:
+    """The file-stream option that bounds one micro-batch.
+
+    A key's rows of one micro-batch reach a single Python state function, so
+    an unbounded first batch over a large backlog would put a hot sensor's
+    whole history into one worker.  A file count wins when given; otherwise
+    the byte bound from the session (or the default) applies.
+    """
+    if max_files_per_trigger:
+        return "maxFilesPerTrigger", str(int(max_files_per_trigger))
+    return "maxBytesPerTrigger", spark.conf.get(MAX_BYTES_PER_TRIGGER_CONF, DEFAULT_MAX_BYTES_PER_TRIGGER)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
@@ -35,7 +53,8 @@ def stream_table(
 
     New files dropped into ``source_dir`` are picked up by later micro-batches;
     the streaming checkpoint records which files were consumed, so a restart
-    neither skips nor repeats a file.  ``name`` restricts the stream to files
+    neither skips nor repeats a file.  Micro-batches are bounded by
+    ``max_files_per_trigger`` or else by bytes (see ``trigger_limit``).  ``name`` restricts the stream to files
     called ``<name>.parquet`` or ``<name>-*.parquet``.
     """
     if name is None or name not in TABLES:
@@ -43,6 +62,5 @@ def stream_table(
     prepare(spark)
     reader = spark.readStream.schema(TABLES[name])
     reader = reader.option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option(*trigger_limit(spark, max_files_per_trigger))
     return reader.parquet(source_dir)

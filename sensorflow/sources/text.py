@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.session import prepare
+from sensorflow.sources.tables import trigger_limit
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +21,5 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 def stream_text_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Text files dropped into ``path`` as an unbounded stream of lines."""
     prepare(spark)
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.format("text").option(*trigger_limit(spark, max_files_per_trigger))
     return reader.load(path).select(F.col("value").alias("line"))

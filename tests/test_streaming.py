@@ -177,3 +177,20 @@ def test_rise_alert_stream_equals_batch_within_event_time_range(spark, odd_dir):
         F.abs(F.col("timestamp")) < jobs.EVENT_TIME_LIMIT)
     expected = alerts.rise_alerts(readings, 1).select("partition", "offset", "id", "armed_at", "fire_at")
     same(got.select(*expected.columns), expected)
+
+
+def test_byte_bound_cuts_micro_batches_without_changing_results(spark, odd_dir):
+    """With no file count given, the session's byte bound limits each micro-batch."""
+    root = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(root, "source")
+    os.makedirs(source)
+    for path, piece in split_table(os.path.join(odd_dir, "sensor_feed.parquet"), source, "sensor_feed",
+                                   FEED_ORDER, 4):
+        pq.write_table(piece, path)
+    spark.conf.set("sensorflow.stream.maxBytesPerTrigger", "1")
+    try:
+        query = jobs.rolling_sum_stream(spark, source, os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    finally:
+        spark.conf.unset("sensorflow.stream.maxBytesPerTrigger")
+    assert sum(1 for p in query.recentProgress if p["numInputRows"] > 0) == 4
+    same(jobs.read_batches(spark, os.path.join(root, "out")), sensor_jobs.running_temperature_sum(spark, odd_dir))
