@@ -60,6 +60,26 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None, fmt:
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def _query_settings(spark: SparkSession, no_data_batches: bool) -> dict[str, str]:
+    """Settings a stream job starts with; session values the caller set are kept.
+
+    State (copy-removal keys, per-key values) goes to RocksDB unless the
+    session names a provider: it lives off the JVM heap, spills to local disk
+    and checkpoints only its changes, so an hour of message keys on a large
+    feed does not bound the job by executor memory.  A query records the
+    provider in its checkpoint, so a restart keeps the one it started with.
+    """
+    settings = {NO_DATA_BATCHES: "true" if no_data_batches else "false"}
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        settings[STATE_PROVIDER] = ROCKSDB_PROVIDER
+        if spark.conf.get(CHANGELOG, None) is None:
+            settings[CHANGELOG] = "true"
+    return settings
 
 
 def run(
@@ -80,22 +100,27 @@ def run(
     new input only to move the watermark on.  Only jobs with event-time
     timeouts need them (a timer fires when the watermark passes it); for the
     others such a batch emits nothing and only evicts expired copy-removal
-    keys, which the next batch with data does as well.  The setting is read
-    when the query starts.
+    keys, which the next batch with data does as well.
+
+    These settings are read when the query starts; the session's own values
+    are put back right after.
     """
     spark = stream.sparkSession
-    previous = spark.conf.get(NO_DATA_BATCHES, None)
-    spark.conf.set(NO_DATA_BATCHES, "true" if no_data_batches else "false")
+    settings = _query_settings(spark, no_data_batches)
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
     try:
         query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     finally:
-        if previous is None:
-            spark.conf.unset(NO_DATA_BATCHES)
-        else:
-            spark.conf.set(NO_DATA_BATCHES, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:

@@ -194,3 +194,17 @@ def test_byte_bound_cuts_micro_batches_without_changing_results(spark, odd_dir):
         spark.conf.unset("sensorflow.stream.maxBytesPerTrigger")
     assert sum(1 for p in query.recentProgress if p["numInputRows"] > 0) == 4
     same(jobs.read_batches(spark, os.path.join(root, "out")), sensor_jobs.running_temperature_sum(spark, odd_dir))
+
+
+def test_stream_settings_keep_the_sessions_own_state_provider(spark):
+    chosen = jobs._query_settings(spark, no_data_batches=False)
+    assert chosen[jobs.STATE_PROVIDER] == jobs.ROCKSDB_PROVIDER
+    assert chosen[jobs.NO_DATA_BATCHES] == "false"
+    memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(jobs.STATE_PROVIDER, memory)
+    try:
+        chosen = jobs._query_settings(spark, no_data_batches=True)
+    finally:
+        spark.conf.unset(jobs.STATE_PROVIDER)
+    assert jobs.STATE_PROVIDER not in chosen
+    assert chosen[jobs.NO_DATA_BATCHES] == "true"
