@@ -20,16 +20,42 @@ def floor_div(value: Column, divisor: int) -> Column:
     return (multiple / F.lit(divisor)).cast("bigint")
 
 
+# Clocks a window can follow, as epoch seconds of each reading.
+WINDOW_TIMES = ("event", "arrival", "processing")
+
+
+def window_time(time: str = "event") -> Column:
+    """The instant that places a reading in a window, in epoch seconds.
+
+    - ``event``: the reading's own timestamp; repeatable, and late readings
+      still land in their window.
+    - ``arrival``: when the message was appended to the feed (broker time),
+      the replayable stand-in for the wall clock of the ingesting job.
+    - ``processing``: the wall clock when the rows are processed; in a stream
+      every row of one micro-batch shares its batch time, so a replayed batch
+      may land in other windows.
+    """
+    if time == "event":
+        return F.col("timestamp")
+    if time == "arrival":
+        return floor_div(F.unix_micros(F.col("arrived_at")), 1_000_000)
+    if time == "processing":
+        return F.unix_seconds(F.current_timestamp())
+    raise ValueError(f"window time must be one of {WINDOW_TIMES}, not {time!r}")
+
+
 def tumbling_windows(
-    readings: DataFrame, size_seconds: int = 10, order: Sequence[str] = ARRIVAL_ORDER
+    readings: DataFrame, size_seconds: int = 10, order: Sequence[str] = ARRIVAL_ORDER, time: str = "event"
 ) -> DataFrame:
-    """Per id and event-time window ``[start, start + size)``: min, last and count.
+    """Per id and window ``[start, start + size)``: min, last and count.
 
-    ``window_start = floor(timestamp / size) * size`` in epoch seconds.  The
-    last temperature is the one of the window's last reading in arrival
-    order.  Every reading counts, however late it arrives.
+    ``window_start = floor(t / size) * size`` in epoch seconds, where ``t``
+    is the reading's ``time`` (see ``window_time``; the reading's own
+    timestamp by default).  The last temperature is the one of the window's
+    last reading in arrival order.  Every reading counts, however late it
+    arrives.
     """
-    start = floor_div(F.col("timestamp"), size_seconds) * size_seconds
+    start = floor_div(window_time(time), size_seconds) * size_seconds
     return (
         readings.withColumn("window_start", start)
         .groupBy("id", "window_start")
@@ -50,7 +76,7 @@ def tumbling_windows(
 
 
 def window_partials(
-    readings: DataFrame, size_seconds: int = 10, order: Sequence[str] = ARRIVAL_ORDER
+    readings: DataFrame, size_seconds: int = 10, order: Sequence[str] = ARRIVAL_ORDER, time: str = "event"
 ) -> DataFrame:
     """Mergeable window aggregates of a slice of the readings (one micro-batch, say).
 
@@ -58,7 +84,7 @@ def window_partials(
     arrival key, and the count.  ``merge_window_partials`` combines slices
     into exactly what ``tumbling_windows`` gives on all readings at once.
     """
-    start = floor_div(F.col("timestamp"), size_seconds) * size_seconds
+    start = floor_div(window_time(time), size_seconds) * size_seconds
     last_key = F.struct(*order)
     return (
         readings.withColumn("window_start", start)

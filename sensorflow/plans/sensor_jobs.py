@@ -110,6 +110,16 @@ def tumbling_window_stats(spark: SparkSession, data_dir: str, size_seconds: int
     return aggregates.tumbling_windows(_readings(spark, data_dir), size_seconds)
 
 
+def arrival_windows(spark: SparkSession, data_dir: str, size_seconds: int = 10) -> DataFrame:
+    """Per sensor and 10-second window of arrival (broker) time: min, last temperature and count.
+
+    Arrival time is when the feed received a message; it stands in for the
+    wall clock of a job that windows readings as they come in, and unlike a
+    wall clock it gives the same windows when the feed is replayed.
+    """
+    return aggregates.tumbling_windows(_readings(spark, data_dir), size_seconds, time="arrival")
+
+
 def change_alert_variants(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Temperature-change alerts, both first-reading variants, one row per alert."""
     return alerts.change_alerts(_readings(spark, data_dir), threshold, sizing=_sizes(spark, data_dir)).select(

@@ -118,6 +118,17 @@ SELECT id, window_start, window_start + 10 AS window_end,
 FROM windowed GROUP BY id, window_start
 """
 
+ARRIVAL_WINDOWS_SQL = PARSED_FEED_CTE + """
+, windowed AS (
+    SELECT *, (epoch_us(arrived_at) // 10000000) * 10 AS window_start FROM readings
+)
+SELECT id, window_start, window_start + 10 AS window_end,
+       min(temperature) AS min_temperature,
+       arg_max(temperature, [epoch_us(arrived_at), "partition", "offset"]) AS last_temperature,
+       count(*) AS readings
+FROM windowed GROUP BY id, window_start
+"""
+
 CHANGE_ALERTS_SQL = PARSED_FEED_CTE + """
 SELECT 'with_default' AS variant, "partition", "offset", id,
        coalesce(previous, 0.0) AS last_temperature, temperature

@@ -306,10 +306,13 @@ def window_stream(
     max_files_per_trigger: int | None = None,
     echo: bool = True,
     available_now: bool = True,
+    time: str = "event",
 ) -> StreamingQuery:
-    """Per-sensor tumbling event-time windows maintained by a stream.
+    """Per-sensor tumbling windows maintained by a stream.
 
-    The window comes from each reading's own timestamp.  Every micro-batch
+    The window comes from each reading's own timestamp, or with ``time`` from
+    its arrival (broker) time or the micro-batch's processing time (see
+    ``operators.aggregates.window_time``).  Every micro-batch
     writes the mergeable partial aggregates of the windows it touched (and
     prints them); ``read_windows`` merges all partials into the current
     result.  No window state is kept in the stream, so however late a
@@ -319,7 +322,7 @@ def window_stream(
     readings = with_event_time(stream_readings(feed), allowed_disorder=None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partials = window_partials(batch, size_seconds).persist()
+        partials = window_partials(batch, size_seconds, time=time).persist()
         try:
             if echo:
                 echo_rows(partials.drop("last_key"), "window")

@@ -18,6 +18,7 @@ PAIRS = {
     "running_temperature_sum": (sensor_jobs.running_temperature_sum, sensor_sql.RUNNING_SUM_SQL),
     "freezing_routes": (sensor_jobs.freezing_routes, sensor_sql.FREEZING_ROUTES_SQL),
     "tumbling_window_stats": (sensor_jobs.tumbling_window_stats, sensor_sql.TUMBLING_WINDOWS_SQL),
+    "arrival_windows": (sensor_jobs.arrival_windows, sensor_sql.ARRIVAL_WINDOWS_SQL),
     "change_alert_variants": (sensor_jobs.change_alert_variants, sensor_sql.CHANGE_ALERTS_SQL),
     "change_alerts_per_day": (sensor_jobs.change_alerts_per_day, sensor_sql.CHANGE_ALERTS_PER_DAY_SQL),
     "rise_alerts": (sensor_jobs.rise_alerts, sensor_sql.RISE_ALERTS_SQL),

@@ -142,6 +142,40 @@ def test_window_stream_equals_batch(spark, odd_dir):
     same(jobs.read_windows(spark, out), sensor_jobs.tumbling_window_stats(spark, odd_dir))
 
 
+def test_arrival_window_stream_equals_batch(spark, odd_dir):
+    def job(spark, source, out, ckpt, max_files_per_trigger):
+        jobs.window_stream(spark, source, out, ckpt, max_files_per_trigger=max_files_per_trigger, echo=False,
+                           time="arrival")
+
+    out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
+    same(jobs.read_windows(spark, out), sensor_jobs.arrival_windows(spark, odd_dir))
+
+
+def test_processing_time_windows_follow_the_batch_clock(spark, odd_dir):
+    """Each micro-batch's readings fall in windows of the wall clock while it runs."""
+    import time
+
+    root = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(root, "source")
+    os.makedirs(source)
+    for path, piece in split_table(os.path.join(odd_dir, "sensor_feed.parquet"), source, "sensor_feed",
+                                   FEED_ORDER, 2):
+        pq.write_table(piece, path)
+    out = os.path.join(root, "out")
+    started = int(time.time())
+    jobs.window_stream(spark, source, out, os.path.join(root, "ckpt"), max_files_per_trigger=1, echo=False,
+                       size_seconds=3600, time="processing")
+    finished = int(time.time())
+    windows = jobs.read_windows(spark, out, size_seconds=3600).toPandas()
+    assert windows["window_start"].min() >= started - started % 3600
+    assert windows["window_start"].max() <= finished
+    readings = sensor_jobs.ingested_readings(spark, odd_dir)
+    assert int(windows["readings"].sum()) == readings.count()
+    per_sensor = readings.groupBy("id").count().toPandas().set_index("id")["count"]
+    got = windows.groupby("id")["readings"].sum()
+    assert got.sort_index().to_dict() == per_sensor.sort_index().to_dict()
+
+
 def test_rise_alert_stream_equals_batch_within_event_time_range(spark, odd_dir):
     import pyarrow as pa
 
