@@ -535,3 +535,37 @@ def rise_alert_stream(
             batch.unpersist()
 
     return run(fired, handle, checkpoint_dir, available_now, "rise_alerts", no_data_batches=True)
+
+
+def rise_alert_clock_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    duration_ms: int = 1000,
+    max_files_per_trigger: int | None = None,
+    echo: bool = True,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Rise alerts whose timers run on the job's wall clock, as a live monitor would.
+
+    Readings are applied in arrival order as they come in; a timer fires at
+    the first micro-batch after its deadline.  A running query
+    (``available_now=False``) keeps Spark's no-data micro-batches so timers
+    fire while the feed is quiet; an ``availableNow`` run fires only the
+    deadlines that passed before its micro-batches ran.
+    """
+    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    fired = state.rise_alerts_clock_stream(stream_readings(feed), duration_ms)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if echo:
+                echo_rows(batch, "rise")
+            write_batch(batch, output_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run(fired, handle, checkpoint_dir, available_now, "rise_alerts_clock",
+               no_data_batches=not available_now)

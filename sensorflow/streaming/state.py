@@ -354,3 +354,72 @@ def rise_alerts_stream(readings: DataFrame, duration: int = 1) -> DataFrame:
     return _numeric_readings(readings, "timestamp", "temperature").groupBy("id").applyInPandasWithState(
         rise_state(duration), RISE_OUTPUT, RISE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+# -- rise alerts with processing-time timers ----------------------------------
+
+RISE_CLOCK_OUTPUT = "partition int, offset long, id string, armed_at_ms long, fired_at_ms long"
+RISE_CLOCK_STATE = (
+    "prev double, run_armed boolean, armed boolean, armed_partition int, armed_offset long, "
+    "armed_at_ms long"
+)
+
+
+def rise_clock_state(duration_ms: int = 1000):
+    """State function: rise timers per sensor on the wall clock, readings in arrival order.
+
+    The same rules as the event-time form, with the clock of the running
+    job: a key's first reading only seeds the previous value; the first rise
+    of a run arms a timer ``duration_ms`` ahead of the micro-batch's
+    processing time; a fall cancels it and starts a new run.  A timer fires
+    once, when a micro-batch runs after its deadline: either the key has new
+    readings (checked before they are applied) or Spark calls the key as
+    timed out.  Alerts depend on when micro-batches run, so a replay can
+    differ; the event-time form is the repeatable one.
+    """
+
+    def fired_row(key: tuple, part: int, off: int, armed_at: int, now: int) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "partition": np.array([part], dtype="int32"),
+                "offset": np.array([off], dtype="int64"),
+                "id": key[0],
+                "armed_at_ms": np.array([armed_at], dtype="int64"),
+                "fired_at_ms": np.array([now], dtype="int64"),
+            }
+        )
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = int(state.getCurrentProcessingTimeMs())
+        if state.exists:
+            prev, run_armed, armed, a_part, a_off, a_at = state.get
+        else:
+            prev, run_armed, armed, a_part, a_off, a_at = None, False, False, None, None, None
+        if armed and now >= a_at + duration_ms:
+            yield fired_row(key, a_part, a_off, a_at, now)
+            armed = False
+        if not state.hasTimedOut:
+            rows = _ordered(chunks, ARRIVAL)
+            for part, off, temp in zip(rows["partition"].tolist(), rows["offset"].tolist(),
+                                       rows["temperature"].tolist()):
+                if prev is None:
+                    prev = temp
+                    continue
+                if temp < prev:
+                    armed, run_armed = False, False
+                elif temp > prev and not run_armed:
+                    armed, run_armed, a_part, a_off, a_at = True, True, int(part), int(off), now
+                prev = temp
+        state.update((prev, run_armed, armed, a_part, a_off, a_at))
+        if armed:
+            state.setTimeoutDuration(max(1, a_at + duration_ms - now))
+
+    return step
+
+
+def rise_alerts_clock_stream(readings: DataFrame, duration_ms: int = 1000) -> DataFrame:
+    """Streaming rise alerts on processing-time timers."""
+    return _numeric_readings(readings, "temperature").groupBy("id").applyInPandasWithState(
+        rise_clock_state(duration_ms), RISE_CLOCK_OUTPUT, RISE_CLOCK_STATE, "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )

@@ -242,3 +242,53 @@ def test_stream_settings_keep_the_sessions_own_state_provider(spark):
         spark.conf.unset(jobs.STATE_PROVIDER)
     assert jobs.STATE_PROVIDER not in chosen
     assert chosen[jobs.NO_DATA_BATCHES] == "true"
+
+
+def test_wall_clock_rise_timer_fires_after_its_deadline(spark):
+    import datetime as dt
+    import time
+
+    import pyarrow as pa
+
+    root = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(root, "source")
+    os.makedirs(source)
+    out = os.path.join(root, "out")
+    ckpt = os.path.join(root, "ckpt")
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    offsets = iter(range(1000))
+
+    def drop(part, lines):
+        # readings made up for the test: (sensor, temperature) in arrival order
+        rows = [(next(offsets), f"{sensor}, 1772323889, {temp}") for sensor, temp in lines]
+        table = pa.table({
+            "partition": pa.array([0] * len(rows), pa.int32()),
+            "offset": pa.array([o for o, _ in rows], pa.int64()),
+            "arrived_at": pa.array([base + dt.timedelta(seconds=o) for o, _ in rows], pa.timestamp("us", "UTC")),
+            "line": pa.array([line for _, line in rows], pa.string()),
+        })
+        pq.write_table(table, os.path.join(source, f"sensor_feed-{part:03d}.parquet"))
+
+    def alerts():
+        if not os.path.exists(out):
+            return []
+        frame = jobs.read_batches(spark, out).toPandas()
+        return sorted(zip(frame["id"], frame["offset"]))
+
+    def run_once():
+        jobs.rise_alert_clock_stream(spark, source, out, ckpt, duration_ms=1000, echo=False)
+
+    # a rises (armed at offset 1); b rises and then falls (cancelled); c only seeds
+    drop(0, [("a", 10.0), ("a", 11.0), ("b", 10.0), ("b", 12.0), ("b", 9.0), ("c", 5.0)])
+    run_once()
+    assert alerts() == []
+    time.sleep(1.5)
+    drop(1, [("c", 5.0)])  # any input makes a micro-batch run; a's deadline has passed
+    run_once()
+    assert alerts() == [("a", 1)]
+    drop(2, [("a", 12.0), ("b", 13.0)])  # a: a rise with no fall since firing does not re-arm; b arms
+    run_once()
+    time.sleep(1.5)
+    drop(3, [("c", 5.0)])
+    run_once()
+    assert alerts() == [("a", 1), ("b", 8)]
