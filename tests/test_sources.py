@@ -56,3 +56,23 @@ def test_kafka_options_name_topic_and_group():
     assert options["subscribe"] == "sensor"
     assert options["kafka.group.id"] == "consumer-group"
     assert options["kafka.bootstrap.servers"] == "broker:9092"
+
+
+def test_reading_a_table_readies_the_session(spark, odd_dir):
+    import zipfile
+
+    from sensorflow import session
+    from sensorflow.sources.tables import read_table
+
+    named = spark.sparkContext.getCheckpointDir()
+    read_table(spark, odd_dir, "sensor_feed")
+    # a session that names a checkpoint folder keeps it
+    assert spark.sparkContext.getCheckpointDir() == named
+    assert session.shared_dir(spark) == named
+    assert session.new_run_dir(spark, "job").startswith(named)
+    # the package travels to the Python workers as one zip of its own folder
+    shipped = [f for f in spark.sparkContext.listFiles if f.endswith("sensorflow.zip")]
+    assert shipped
+    path = shipped[-1].replace("file:", "", 1)
+    with zipfile.ZipFile(path) as bundle:
+        assert "sensorflow/session.py" in bundle.namelist()
