@@ -2,7 +2,16 @@
 
 import pytest
 
-from sensorflow.plans import fraud_jobs, fraud_sql, sensor_jobs, sensor_sql, word_jobs, word_sql
+from sensorflow.plans import (
+    fraud_jobs,
+    fraud_sql,
+    metric_jobs,
+    metric_sql,
+    sensor_jobs,
+    sensor_sql,
+    word_jobs,
+    word_sql,
+)
 
 from .compare import duckdb_frame, frames_match
 
@@ -44,6 +53,7 @@ PAIRS = {
     "fraud_alerts": (fraud_jobs.fraud_alerts, fraud_sql.FRAUD_ALERTS_SQL),
     "alerts_per_account": (fraud_jobs.alerts_per_account, fraud_sql.ALERTS_PER_ACCOUNT_SQL),
     "small_then_large": (fraud_jobs.small_then_large, fraud_sql.SMALL_THEN_LARGE_SQL),
+    "metric_feed_validation": (metric_jobs.feed_validation, metric_sql.METRIC_FEED_VALIDATION_SQL),
 }
 
 # Jobs built on ordered scans: also checked with every sensor split into blocks.
