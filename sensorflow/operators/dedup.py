@@ -86,6 +86,7 @@ def late_readings(
     order: Sequence[str] = ARRIVAL_ORDER,
     rows_per_block: int | None = None,
     sizing: DataFrame | None = None,
+    copy_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Readings that arrive behind the event-time watermark.
 
@@ -97,6 +98,9 @@ def late_readings(
 
     The running maximum is a global ordered scan: arrival-time blocks get
     local maxima in parallel and a prefix over the (few) blocks joins back.
+
+    ``copy_key`` (say, the message key) marks redelivered copies still in
+    ``readings``; they are removed inside the scan's own shuffle.
     """
     arrived_second = F.floor(F.unix_micros(F.col("arrived_at")) / F.lit(1_000_000)).cast("bigint")
     current = readings.filter(F.col("timestamp") <= arrived_second)
@@ -108,6 +112,7 @@ def late_readings(
         maxes_before={"max_seen": "timestamp"},
         rows_per_block=rows_per_block,
         sizing=sizing,
+        copy_key=copy_key,
     )
     late = scanned.filter(F.col("timestamp") < F.col("max_seen") - allowed_disorder)
     return late.select(

@@ -34,6 +34,7 @@ DEFAULT_MAX_SPLIT_KEYS = 1000
 
 _CONST_KEY = "_scan_key"
 _SUB = "_scan_block"
+_COPY = "_scan_copy"
 
 
 def _order_number(df: DataFrame, name: str) -> Column:
@@ -121,6 +122,16 @@ def _eq_null_safe(df: DataFrame, keys: Sequence[str], prefix: str) -> Column:
     return cond
 
 
+def _drop_copies(df: DataFrame, parts: Sequence[str], copy_key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row of each group of copies, found inside the partitioning on ``parts``.
+
+    Hash partitioning on ``parts`` already clusters every ``parts + copy_key``
+    group, so this window adds a sort but no shuffle.
+    """
+    w = Window.partitionBy(*parts, *copy_key).orderBy(*order)
+    return df.withColumn(_COPY, F.row_number().over(w)).filter(F.col(_COPY) == 1).drop(_COPY)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -134,6 +145,7 @@ def ordered_scan(
     rows_per_block: int | None = None,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
     sizing: DataFrame | None = None,
+    copy_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append running values computed over each key's rows in ``order``.
 
@@ -152,6 +164,12 @@ def ordered_scan(
     order column (for instance, rows before exact copies are removed); it is
     only used to find heavy keys and their block edges, where approximate
     counts suffice.
+
+    ``copy_key`` names columns whose equal values mark copies of one row (a
+    redelivered message, say); copies must also agree on ``keys`` and
+    ``order``.  One row of each is kept, removed inside the scan's own
+    shuffle: the input is hash-partitioned once on the scan's partitioning
+    and the copies are dropped there, instead of in a shuffle of their own.
     """
     sums = dict(sums or {})
     maxes_before = dict(maxes_before or {})
@@ -177,6 +195,8 @@ def ordered_scan(
 
     upto = Window.unboundedPreceding, Window.currentRow
     if layout is None:
+        if copy_key:
+            df = _drop_copies(df.repartition(*keys), keys, copy_key, order)
         w = Window.partitionBy(*keys).orderBy(*order)
         extra = []
         if position:
@@ -213,6 +233,8 @@ def ordered_scan(
         .drop(*[f"_layout_{k}" for k in keys], "_lo", "_width", "_nblocks")
         .withColumns(stand_ins)
     )
+    if copy_key:
+        blocked = _drop_copies(blocked.repartition(*parts), parts, copy_key, order)
 
     w = Window.partitionBy(*parts).orderBy(*order)
     local = blocked.select(

@@ -86,6 +86,20 @@ def valid_readings(feed: DataFrame) -> DataFrame:
     )
 
 
+def readings_with_copies(feed: DataFrame) -> DataFrame:
+    """The readings of every valid message row, redelivered copies still in.
+
+    For order-dependent operators given ``copy_key=MESSAGE_KEY``: they drop
+    the copies inside their own per-sensor shuffle, so lines are parsed
+    map-side and only the parsed columns cross the network, once.  Copies
+    are exact, so they parse to the same reading.
+
+    Columns: partition, offset, arrived_at, id, timestamp, temperature.
+    """
+    parsed = parse_lines(feed.select("partition", "offset", "arrived_at", "line"))
+    return parsed.filter(F.col("valid")).select("partition", "offset", "arrived_at", "id", "timestamp", "temperature")
+
+
 def invalid_lines(feed: DataFrame) -> DataFrame:
     """Quarantine: distinct messages whose line does not parse, raw text kept."""
     return parse_readings(feed).filter(~F.col("valid")).select("partition", "offset", "arrived_at", "line")

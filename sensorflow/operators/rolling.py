@@ -18,6 +18,7 @@ def rolling_fold(
     increment: float = 10.0,
     rows_per_block: int | None = None,
     sizing: DataFrame | None = None,
+    copy_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fold each key's readings in order, as a running reduce.
 
@@ -26,6 +27,9 @@ def rolling_fold(
     ``temperature = own temperature + increment``; the increment does not
     accumulate.  Columns are those of ``readings``, with ``timestamp`` and
     ``temperature`` replaced.
+
+    ``copy_key`` (say, the message key) marks redelivered copies still in
+    ``readings``; they are removed inside the scan's own shuffle.
     """
     scanned = ordered_scan(
         readings,
@@ -35,6 +39,7 @@ def rolling_fold(
         firsts={"_first_ts": "timestamp"},
         rows_per_block=rows_per_block,
         sizing=sizing,
+        copy_key=copy_key,
     )
     replaced = {
         "timestamp": (F.col("_first_ts") + F.col("_n") - 1).alias("timestamp"),
@@ -52,11 +57,15 @@ def rolling_sum(
     order: Sequence[str] = ARRIVAL_ORDER,
     rows_per_block: int | None = None,
     sizing: DataFrame | None = None,
+    copy_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per key; other fields keep the first row's values.
 
     The n-th row of a key carries the key's first ``timestamp`` and the sum
     of ``value`` over rows 1..n.  Repeated readings are added every time.
+
+    ``copy_key`` (say, the message key) marks redelivered copies still in
+    ``readings``; they are removed inside the scan's own shuffle.
     """
     scanned = ordered_scan(
         readings,
@@ -67,6 +76,7 @@ def rolling_sum(
         firsts={"_first_ts": "timestamp"},
         rows_per_block=rows_per_block,
         sizing=sizing,
+        copy_key=copy_key,
     )
     replaced = {"timestamp": F.col("_first_ts").alias("timestamp"), value: F.col("_running").alias(value)}
     return scanned.select(*[replaced.get(c, F.col(c)) for c in readings.columns])

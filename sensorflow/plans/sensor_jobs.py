@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import aggregates, alerts, dedup, rolling, routing
 from sensorflow.operators.readings import (
+    MESSAGE_KEY,
     feed_quality,
     invalid_lines,
     parse_readings,
     reading_sizes,
+    readings_with_copies,
     valid_readings,
 )
 from sensorflow.sinks.jdbc import upserted_table
@@ -33,12 +35,17 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(_feed(spark, data_dir))
 
 
+def _copied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings with redelivered copies still in, for scans that drop them (``copy_key``)."""
+    return readings_with_copies(_feed(spark, data_dir))
+
+
 def _sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_sizes(_feed(spark, data_dir))
 
 
 def _rolled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling.rolling_fold(_readings(spark, data_dir), sizing=_sizes(spark, data_dir))
+    return rolling.rolling_fold(_copied(spark, data_dir), sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY)
 
 
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +71,9 @@ def rolling_filter(spark: SparkSession, data_dir: str, prefix: str = "sensor_1")
     The prefix filter is applied before the fold: it only removes whole keys,
     so the folded rows are the same, and less data reaches the shuffle.
     """
-    readings = routing.filter_id_prefix(_readings(spark, data_dir), prefix)
+    readings = routing.filter_id_prefix(_copied(spark, data_dir), prefix)
     # sized on all sensors: a superset is fine, and it keeps the count a bare scan
-    folded = rolling.rolling_fold(readings, sizing=_sizes(spark, data_dir))
+    folded = rolling.rolling_fold(readings, sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY)
     return folded.select("partition", "offset", "id", "timestamp", "temperature")
 
 
@@ -93,7 +100,7 @@ def status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_temperature_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the running temperature sum in arrival order."""
-    return rolling.rolling_sum(_readings(spark, data_dir), sizing=_sizes(spark, data_dir)).select(
+    return rolling.rolling_sum(_copied(spark, data_dir), sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY).select(
         "partition", "offset", "id", "timestamp", "temperature"
     )
 
@@ -122,7 +129,9 @@ def arrival_windows(spark: SparkSession, data_dir: str, size_seconds: int = 10)
 
 def change_alert_variants(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Temperature-change alerts, both first-reading variants, one row per alert."""
-    return alerts.change_alerts(_readings(spark, data_dir), threshold, sizing=_sizes(spark, data_dir)).select(
+    return alerts.change_alerts(
+        _copied(spark, data_dir), threshold, sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY
+    ).select(
         "variant", "partition", "offset", "id", "last_temperature", "temperature"
     )
 
@@ -152,7 +161,9 @@ def jdbc_upsert_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rise_alerts(spark: SparkSession, data_dir: str, duration: int = 1) -> DataFrame:
     """Rises not followed by a fall within ``duration`` seconds, per sensor."""
-    return alerts.rise_alerts(_readings(spark, data_dir), duration, sizing=_sizes(spark, data_dir)).select(
+    return alerts.rise_alerts(
+        _copied(spark, data_dir), duration, sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY
+    ).select(
         "partition", "offset", "id", "armed_at", "fire_at"
     )
 
@@ -169,7 +180,9 @@ def repeated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late(spark: SparkSession, data_dir: str, allowed_disorder: int = 1) -> DataFrame:
     """Readings behind the global event-time watermark."""
-    return dedup.late_readings(_readings(spark, data_dir), allowed_disorder, sizing=_sizes(spark, data_dir))
+    return dedup.late_readings(
+        _copied(spark, data_dir), allowed_disorder, sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY
+    )
 
 
 def lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +198,8 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_alerts_per_day(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Temperature-change alerts (first reading compared with 0.0) per sensor and event day."""
     fired = alerts.change_alerts(
-        _readings(spark, data_dir), threshold, variants=(alerts.WITH_DEFAULT,), sizing=_sizes(spark, data_dir)
+        _copied(spark, data_dir), threshold, variants=(alerts.WITH_DEFAULT,), sizing=_sizes(spark, data_dir),
+        copy_key=MESSAGE_KEY,
     )
     return aggregates.count_per_day(fired)
 

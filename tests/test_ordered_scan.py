@@ -56,3 +56,21 @@ def test_global_scan_without_keys(spark):
     for o, v in data:
         assert got[o] == (o + 1, best)
         best = v if best is None else max(best, v)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, rows_per_block=st.sampled_from([1, 3, 1000]),
+       repeats=st.lists(st.integers(min_value=1, max_value=3), min_size=80, max_size=80))
+def test_copies_dropped_inside_the_scan_match_the_model(spark, rows, rows_per_block, repeats):
+    """Each row sent up to three times as exact copies: the scan keeps one of each."""
+    data = [(i, key, order, value) for i, (key, order, value) in enumerate(rows)]
+    sent = [row for row, times in zip(data, repeats) for _ in range(times)]
+    df = spark.createDataFrame(sent, "i long, k string, o long, v long")
+    scanned = ordered_scan(
+        df, ["k"], ["o", "i"], position="pos", sums={"s": "v"}, maxes_before={"m": "v"}, lags={"p": "v"},
+        firsts={"f": "v"}, rows_per_block=rows_per_block, copy_key=["i"],
+    )
+    collected = scanned.collect()
+    assert len(collected) == len(data)
+    got = {r["i"]: (r["pos"], r["s"], r["m"], r["p"], r["f"]) for r in collected}
+    assert got == model(rows)
