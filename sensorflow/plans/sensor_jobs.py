@@ -35,9 +35,44 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(_feed(spark, data_dir))
 
 
-def _copied(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings with redelivered copies still in, for scans that drop them (``copy_key``)."""
-    return readings_with_copies(_feed(spark, data_dir))
+# Session setting: where order-dependent jobs drop redelivered copies.
+# "auto" (default) decides by the feed's input splits; "true" always drops them
+# inside the per-sensor scan; "false" always in a shuffle of their own.
+COPIES_IN_SCAN_CONF = "sensorflow.copies.inScan"
+
+
+def _input_splits(df: DataFrame) -> int | None:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect)
+        return None
+
+
+def _copies_in_scan(spark: SparkSession, feed: DataFrame) -> bool:
+    """Whether to parse map-side and drop copies inside the ordered scan's shuffle.
+
+    That saves a full shuffle of the feed, but the parsing then runs on the
+    scan's tasks.  A feed read as fewer splits than the session's parallelism
+    (one small file, say) would parse on those few tasks, so there copies are
+    removed by a shuffle of their own, which also spreads the parsing.
+    """
+    mode = spark.conf.get(COPIES_IN_SCAN_CONF, "auto").lower()
+    if mode in ("true", "false"):
+        return mode == "true"
+    splits = _input_splits(feed)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext
+        cores = None
+    return splits is None or cores is None or splits >= cores
+
+
+def _ordered_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple[str, ...] | None]:
+    """Readings for order-dependent jobs, and the key of the copies still in them (or None)."""
+    feed = _feed(spark, data_dir)
+    if _copies_in_scan(spark, feed):
+        return readings_with_copies(feed), MESSAGE_KEY
+    return valid_readings(feed), None
 
 
 def _sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +80,8 @@ def _sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rolled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling.rolling_fold(_copied(spark, data_dir), sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY)
+    readings, copy_key = _ordered_input(spark, data_dir)
+    return rolling.rolling_fold(readings, sizing=_sizes(spark, data_dir), copy_key=copy_key)
 
 
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +107,10 @@ def rolling_filter(spark: SparkSession, data_dir: str, prefix: str = "sensor_1")
     The prefix filter is applied before the fold: it only removes whole keys,
     so the folded rows are the same, and less data reaches the shuffle.
     """
-    readings = routing.filter_id_prefix(_copied(spark, data_dir), prefix)
+    readings, copy_key = _ordered_input(spark, data_dir)
+    readings = routing.filter_id_prefix(readings, prefix)
     # sized on all sensors: a superset is fine, and it keeps the count a bare scan
-    folded = rolling.rolling_fold(readings, sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY)
+    folded = rolling.rolling_fold(readings, sizing=_sizes(spark, data_dir), copy_key=copy_key)
     return folded.select("partition", "offset", "id", "timestamp", "temperature")
 
 
@@ -100,7 +137,8 @@ def status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_temperature_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the running temperature sum in arrival order."""
-    return rolling.rolling_sum(_copied(spark, data_dir), sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY).select(
+    readings, copy_key = _ordered_input(spark, data_dir)
+    return rolling.rolling_sum(readings, sizing=_sizes(spark, data_dir), copy_key=copy_key).select(
         "partition", "offset", "id", "timestamp", "temperature"
     )
 
@@ -129,9 +167,8 @@ def arrival_windows(spark: SparkSession, data_dir: str, size_seconds: int = 10)
 
 def change_alert_variants(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Temperature-change alerts, both first-reading variants, one row per alert."""
-    return alerts.change_alerts(
-        _copied(spark, data_dir), threshold, sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY
-    ).select(
+    readings, copy_key = _ordered_input(spark, data_dir)
+    return alerts.change_alerts(readings, threshold, sizing=_sizes(spark, data_dir), copy_key=copy_key).select(
         "variant", "partition", "offset", "id", "last_temperature", "temperature"
     )
 
@@ -161,9 +198,8 @@ def jdbc_upsert_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rise_alerts(spark: SparkSession, data_dir: str, duration: int = 1) -> DataFrame:
     """Rises not followed by a fall within ``duration`` seconds, per sensor."""
-    return alerts.rise_alerts(
-        _copied(spark, data_dir), duration, sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY
-    ).select(
+    readings, copy_key = _ordered_input(spark, data_dir)
+    return alerts.rise_alerts(readings, duration, sizing=_sizes(spark, data_dir), copy_key=copy_key).select(
         "partition", "offset", "id", "armed_at", "fire_at"
     )
 
@@ -180,9 +216,8 @@ def repeated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late(spark: SparkSession, data_dir: str, allowed_disorder: int = 1) -> DataFrame:
     """Readings behind the global event-time watermark."""
-    return dedup.late_readings(
-        _copied(spark, data_dir), allowed_disorder, sizing=_sizes(spark, data_dir), copy_key=MESSAGE_KEY
-    )
+    readings, copy_key = _ordered_input(spark, data_dir)
+    return dedup.late_readings(readings, allowed_disorder, sizing=_sizes(spark, data_dir), copy_key=copy_key)
 
 
 def lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +232,9 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_alerts_per_day(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Temperature-change alerts (first reading compared with 0.0) per sensor and event day."""
+    readings, copy_key = _ordered_input(spark, data_dir)
     fired = alerts.change_alerts(
-        _copied(spark, data_dir), threshold, variants=(alerts.WITH_DEFAULT,), sizing=_sizes(spark, data_dir),
-        copy_key=MESSAGE_KEY,
+        readings, threshold, variants=(alerts.WITH_DEFAULT,), sizing=_sizes(spark, data_dir), copy_key=copy_key
     )
     return aggregates.count_per_day(fired)
 

@@ -75,3 +75,27 @@ def test_job_matches_sql_on_odd_tables(spark, odd_dir, name):
 @pytest.mark.parametrize("name", ORDERED)
 def test_ordered_job_matches_sql_with_split_keys(spark, sf001, split_everything, name):
     check(spark, name, sf001)
+
+
+# Sensor jobs that can drop redelivered copies inside their ordered scan.
+COPY_AWARE = ["rolling_filter", "routed_readings", "running_temperature_sum", "change_alert_variants",
+              "change_alerts_per_day", "rise_alerts", "late"]
+
+
+@pytest.mark.parametrize("placement", ["true", "false"])
+@pytest.mark.parametrize("name", COPY_AWARE)
+def test_copy_placement_gives_the_same_result(spark, odd_dir, name, placement):
+    spark.conf.set(sensor_jobs.COPIES_IN_SCAN_CONF, placement)
+    try:
+        check(spark, name, odd_dir)
+    finally:
+        spark.conf.unset(sensor_jobs.COPIES_IN_SCAN_CONF)
+
+
+@pytest.mark.parametrize("name", COPY_AWARE)
+def test_copies_dropped_in_scan_with_split_keys(spark, sf001, split_everything, name):
+    spark.conf.set(sensor_jobs.COPIES_IN_SCAN_CONF, "true")
+    try:
+        check(spark, name, sf001)
+    finally:
+        spark.conf.unset(sensor_jobs.COPIES_IN_SCAN_CONF)
