@@ -28,7 +28,8 @@ from sensorflow.llm.text_arrays import mix, text_chunks, window_hashes
 from sensorflow.session import prepare
 
 SEED_BYTES = 16
-_FLUSH_ROWS = 1_500_000
+_FLUSH_ROWS = 500_000
+_NO_ID = -(1 << 63)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _POSITION = np.uint64(0xFFFFFFFF)
 
@@ -149,7 +150,7 @@ def _shared_positions(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(places[kept].view(np.int64))], ["id", "place"])
 
     return (
-        docs.where("id is not null")
+        docs.select("id", "text")
         .mapInArrow(pick, "bucket int, names binary, ids binary, owner binary, places binary")
         .repartitionById(buckets, "bucket")
         .mapInArrow(keep, "id long, place long")
@@ -197,7 +198,7 @@ def _covered(docs: DataFrame, shared: DataFrame, length: int, buckets: int) -> D
 
         size = 0
         for batch in batches:
-            for key, text, places in zip(*batch.columns, strict=True):
+            for key, text, places in zip(batch.column("id"), batch.column("text"), batch.column("places"), strict=True):
                 raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 place = places.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 start = (place >> np.uint64(16)).astype(np.int64)
@@ -210,7 +211,7 @@ def _covered(docs: DataFrame, shared: DataFrame, length: int, buckets: int) -> D
                 pieces = [raw[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
                 held.append((_gram_names(raw, at), np.full(len(start), key.as_py(), np.int64), start, pieces))
                 size += len(start)
-                if size >= _FLUSH_ROWS // 5:
+                if size >= _FLUSH_ROWS // 4:
                     yield from flush()
                     size = 0
         if size:
@@ -244,29 +245,28 @@ def _covered(docs: DataFrame, shared: DataFrame, length: int, buckets: int) -> D
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "start", "stop"])
 
     return (
-        docs.join(shared, "id")
-        .select("id", "text", "places")
+        docs.join(shared, "id")  # all columns, so that the texts' shuffle also serves the last join
         .mapInArrow(around, "bucket int, ids binary, starts binary, sizes binary, content binary")
         .repartitionById(buckets, "bucket")
         .mapInArrow(cover, "id long, start long, stop long")
     )
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """``(id, spans)``: the bytes covered by ``length``-byte strings that an earlier document holds too.
 
-    An earlier document has a smaller id.  ``spans`` are the maximal covered
-    ranges ``(start, stop)`` of the text's UTF-8 bytes, in order; documents
-    without any are left out.  Repetition inside one document does not count.
+    ``docs`` has ``id`` (long, not null) and ``text``.  An earlier document has
+    a smaller id.  ``spans`` are ranges ``(start, stop)`` of the text's UTF-8
+    bytes, in order; documents without any are left out.  Repetition inside one
+    document does not count.
     """
     if not SEED_BYTES <= length < SEED_BYTES + 240:
         raise ValueError(f"length must be from {SEED_BYTES} to {SEED_BYTES + 239} bytes")
     spark = docs.sparkSession
     prepare(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    shared = _shared_positions(texts, length, buckets)
-    covered = _covered(texts, shared, length, buckets)
+    buckets = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # each is sorted in a worker's memory
+    shared = _shared_positions(docs, length, buckets)
+    covered = _covered(docs, shared, length, buckets)
     return covered.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
@@ -297,13 +297,13 @@ def remove_repeats(
     since a cut may fall inside a character; with ``as_text`` it is a string
     without such broken characters.
 
-    A null text is empty.  Rows with a null id lose nothing.  Rows that repeat
+    A null text is empty.  A null id counts as the smallest.  Rows that repeat
     an id are taken as copies of one document.  Columns that are not carried
     are ignored; an empty table gives an empty result.
     """
-    spans = repeated_spans(docs, id_col, text_col, length)
     carried = [F.col(name).alias(f"carried_{i}") for i, name in enumerate(carry)]
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *carried)
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
+    texts = docs.select(key.alias("id"), F.col(text_col).alias("text"), *carried)
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,11 +325,12 @@ def remove_repeats(
                 [batch.column(0), *arrays, *others], [*names, *(f"carried_{i}" for i in range(len(others)))]
             )
 
-    joined = texts.join(spans, "id", "left").select("id", "text", "spans", *(f"carried_{i}" for i in range(len(carried))))
+    joined = texts.join(repeated_spans(texts, length), "id", "left").select("id", "text", "spans", *(f"carried_{i}" for i in range(len(carried))))
     schema = StructType([
         StructField("id", LongType()),
         *(StructField(name, LongType()) for name in names[1:4]),
         StructField("kept", StringType() if as_text else BinaryType()),
         *joined.schema.fields[3:],
     ])
-    return joined.mapInArrow(cut, schema).toDF(id_col, *names[1:], *carry)
+    found = joined.mapInArrow(cut, schema).withColumn("id", F.nullif("id", F.lit(_NO_ID)))
+    return found.toDF(id_col, *names[1:], *carry)
