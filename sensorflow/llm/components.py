@@ -42,14 +42,16 @@ def connected_components(edges: DataFrame, node: str, near: str) -> DataFrame:
     seen = _signature(now)
     while seen[0]:
         both = now.union(now.select("near", "node"))
-        nearest = both.groupBy("node").agg(F.min("near").alias("low"))
+        # Written first: a join straight on a shuffle can split a node with very many edges.
+        nearest = both.groupBy("node").agg(F.min("near").alias("low")).checkpoint()
         larger = (
             both.join(nearest.select("node", F.least("node", "low").alias("low")), "node")
             .where("near > node")
             .select(F.col("near").alias("node"), F.col("low").alias("near"))
             .distinct()
+            .checkpoint()
         )
-        lowest = larger.groupBy("node").agg(F.min("near").alias("low"))
+        lowest = larger.groupBy("node").agg(F.min("near").alias("low")).checkpoint()
         tied = larger.join(lowest, "node")
         following = (
             tied.select(F.explode(F.array(

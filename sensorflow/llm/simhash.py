@@ -261,7 +261,9 @@ def simhash_groups(
         "print", "first", F.coalesce("root", "print").alias("root")
     )
     named = linked.join(linked.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    return prints.join(named.select("print", "component_id"), "print").select(
+    # Written first, so that the join can split the rows of a text with very many copies.
+    groups = named.select("print", "component_id").checkpoint()
+    return prints.join(groups, "print").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id",
