@@ -6,13 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm.contamination import contaminated_documents
+from sensorflow.llm.languages import identify_languages, train_languages
+from sensorflow.llm.licenses import scan_licenses
+from sensorflow.llm.main_text import extract_main_text
 from sensorflow.llm.packing import pack_documents
 from sensorflow.llm.quality import quality_scores
 from sensorflow.llm.repeats import remove_repeats
 from sensorflow.llm.simhash import simhash_groups
+from sensorflow.llm.warc import archive_round_trip
+from sensorflow.session import new_run_dir
 from sensorflow.sources.tables import read_table
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: places of license phrases, and the licenses that phrases and notices name."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in seekable bundles, and describe each page as its record reads back."""
+    return archive_round_trip(spark, read_table(spark, data_dir, "pages"), new_run_dir(spark, "warc"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs, train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: text statistics, the fixed lower limits, and the verdict of the voting rules."""
     return quality_scores(read_table(spark, data_dir, "documents")).select(
