@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.tokens import BatchTokenizer
+from sensorflow.llm.tokens import shared_tokenizer
 from sensorflow.session import prepare
 
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -129,7 +129,7 @@ def pack_documents(
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(path)
+        tokenizer = shared_tokenizer(path)
         packer = _Packer(capacity, group, TaskContext.get().partitionId() << 40)
         id_type = pa.int64()
 

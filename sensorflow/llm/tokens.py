@@ -8,6 +8,7 @@ encodes the distinct words of a chunk.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class BatchTokenizer:
     """Encodes Arrow string arrays with a tokenizer file; special tokens in a text are ordinary text."""
 
-    def __init__(self, path: str, most_words: int = 400_000) -> None:
+    def __init__(self, path: str, most_words: int = 600_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -119,3 +120,9 @@ class BatchTokenizer:
                 else:
                     found.append(self.whole(text))
         return found
+
+
+@lru_cache(maxsize=2)
+def shared_tokenizer(path: str) -> BatchTokenizer:
+    """One tokenizer per worker and file, so that later tasks find the words of earlier ones."""
+    return BatchTokenizer(path)
