@@ -11,13 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.functions.wrapping import wrapping_add, wrapping_subtract
 from sensorflow.operators.readings import ARRIVAL_ORDER
 
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding toward negative infinity, exact for all longs."""
-    multiple = (value - F.pmod(value, F.lit(divisor))).cast("decimal(20,0)")
-    return (multiple / F.lit(divisor)).cast("bigint")
+    whole = F.call_function("div", value, F.lit(divisor).cast("bigint"))
+    return whole - (value % F.lit(divisor) < 0).cast("int")
+
+
+def window_start(instant: Column, size_seconds: int) -> Column:
+    """The largest multiple of the window size that is not above the instant."""
+    return wrapping_subtract(instant, F.pmod(instant, F.lit(size_seconds).cast("bigint")))
 
 
 # Clocks a window can follow, as epoch seconds of each reading.
@@ -55,7 +61,7 @@ def tumbling_windows(
     last reading in arrival order.  Every reading counts, however late it
     arrives.
     """
-    start = floor_div(window_time(time), size_seconds) * size_seconds
+    start = window_start(window_time(time), size_seconds)
     return (
         readings.withColumn("window_start", start)
         .groupBy("id", "window_start")
@@ -67,7 +73,7 @@ def tumbling_windows(
         .select(
             "id",
             "window_start",
-            (F.col("window_start") + size_seconds).alias("window_end"),
+            wrapping_add(F.col("window_start"), F.lit(size_seconds).cast("bigint")).alias("window_end"),
             "min_temperature",
             "last_temperature",
             "readings",
@@ -84,7 +90,7 @@ def window_partials(
     arrival key, and the count.  ``merge_window_partials`` combines slices
     into exactly what ``tumbling_windows`` gives on all readings at once.
     """
-    start = floor_div(window_time(time), size_seconds) * size_seconds
+    start = window_start(window_time(time), size_seconds)
     last_key = F.struct(*order)
     return (
         readings.withColumn("window_start", start)
@@ -110,7 +116,7 @@ def merge_window_partials(partials: DataFrame, size_seconds: int = 10) -> DataFr
         .select(
             "id",
             "window_start",
-            (F.col("window_start") + size_seconds).alias("window_end"),
+            wrapping_add(F.col("window_start"), F.lit(size_seconds).cast("bigint")).alias("window_end"),
             "min_temperature",
             "last_temperature",
             "readings",

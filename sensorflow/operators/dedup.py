@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.functions.wrapping import wrapping_subtract
 from sensorflow.operators.ordered import ordered_scan
 from sensorflow.operators.readings import ARRIVAL_ORDER
 
@@ -114,7 +115,7 @@ def late_readings(
         sizing=sizing,
         copy_key=copy_key,
     )
-    late = scanned.filter(F.col("timestamp") < F.col("max_seen") - allowed_disorder)
+    late = scanned.filter(F.col("timestamp") + allowed_disorder < F.col("max_seen"))
     return late.select(
-        "partition", "offset", "id", "timestamp", "max_seen", (F.col("max_seen") - F.col("timestamp")).alias("behind")
+        "partition", "offset", "id", "timestamp", "max_seen", wrapping_subtract(F.col("max_seen"), F.col("timestamp")).alias("behind")
     )

@@ -215,7 +215,7 @@ def ordered_scan(
         F.col("_width").isNull(), F.lit(0)
     ).otherwise(
         F.least(
-            F.greatest(F.floor((order_number - F.col("_lo")) / F.col("_width")), F.lit(0)),
+            F.greatest(F.floor((order_number.cast("double") - F.col("_lo")) / F.col("_width")), F.lit(0)),
             F.col("_nblocks") - 1,
         )
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.functions.wrapping import wrapping_add
 from sensorflow.operators.ordered import ordered_scan
 from sensorflow.operators.readings import ARRIVAL_ORDER
 
@@ -42,7 +43,7 @@ def rolling_fold(
         copy_key=copy_key,
     )
     replaced = {
-        "timestamp": (F.col("_first_ts") + F.col("_n") - 1).alias("timestamp"),
+        "timestamp": wrapping_add(F.col("_first_ts"), F.col("_n").cast("bigint") - 1).alias("timestamp"),
         "temperature": F.when(F.col("_n") == 1, F.col("temperature"))
         .otherwise(F.col("temperature") + F.lit(increment))
         .alias("temperature"),

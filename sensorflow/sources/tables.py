@@ -54,13 +54,13 @@ def stream_table(
     New files dropped into ``source_dir`` are picked up by later micro-batches;
     the streaming checkpoint records which files were consumed, so a restart
     neither skips nor repeats a file.  Micro-batches are bounded by
-    ``max_files_per_trigger`` or else by bytes (see ``trigger_limit``).  ``name`` restricts the stream to files
-    called ``<name>.parquet`` or ``<name>-*.parquet``.
+    ``max_files_per_trigger`` or else by bytes (see ``trigger_limit``).  The table is
+    every file or folder of part files called ``<name>.parquet`` or
+    ``<name>-*.parquet``.
     """
     if name is None or name not in TABLES:
         raise ValueError(f"unknown table {name!r}; a stream needs a declared schema")
     prepare(spark)
     reader = spark.readStream.schema(TABLES[name])
-    reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     reader = reader.option(*trigger_limit(spark, max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(posixpath.join(source_dir, f"{name}{{.parquet,-*.parquet}}"))

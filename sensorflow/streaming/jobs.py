@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.functions.tokens import space_tokens
+from sensorflow.operators import alerts, rolling
 from sensorflow.operators.aggregates import merge_window_partials, window_partials
 from sensorflow.operators.readings import parse_lines
 from sensorflow.operators.routing import filter_id_prefix
@@ -128,19 +129,18 @@ def run(
     return query
 
 
-def distinct_feed(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+def distinct_feed(feed: DataFrame) -> DataFrame:
     """Streaming messages with redelivered copies (same partition and offset) dropped.
 
-    Deduplication state is keyed by (partition, offset) and evicted once the
-    arrival-time watermark is ``dedup_delay`` past a message; copies arrive
-    with the same broker time, so they always fall inside that horizon.
+    The state store keeps every message key, so a copy is found, and a new
+    message kept, however far it comes behind the others.
     """
-    return feed.withWatermark("arrived_at", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    return feed.dropDuplicates(["partition", "offset"])
 
 
-def stream_readings(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+def stream_readings(feed: DataFrame) -> DataFrame:
     """Valid readings of a streaming feed, with message key and arrival time."""
-    parsed = parse_lines(distinct_feed(feed, dedup_delay))
+    parsed = parse_lines(distinct_feed(feed))
     return parsed.filter(F.col("valid")).select("partition", "offset", "arrived_at", "id", "timestamp", "temperature")
 
 
@@ -156,11 +156,50 @@ def with_event_time(readings: DataFrame, allowed_disorder: str | None = "1 secon
     deduplication) already defines it.
     """
     ts = F.col("timestamp")
-    event_time = F.when(F.abs(ts) < F.lit(EVENT_TIME_LIMIT), F.timestamp_seconds(ts))
+    event_time = F.when(ts.between(1 - EVENT_TIME_LIMIT, EVENT_TIME_LIMIT - 1), F.timestamp_seconds(ts))
     timed = readings.withColumn("event_time", event_time)
     return timed if allowed_disorder is None else timed.withWatermark("event_time", allowed_disorder)
 
 
+def run_by_key(
+    stream: DataFrame,
+    key: str,
+    step: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    checkpoint_dir: str,
+    query_name: str,
+    echo: bool,
+    available_now: bool,
+) -> StreamingQuery:
+    """Keep an order-dependent result current, however the input falls into micro-batches.
+
+    Each micro-batch is added to ``<output_dir>/input``.  ``step`` then runs on
+    all rows so far of the keys in the batch, and its result replaces their
+    earlier one (see ``read_latest``), so rows that come late change what they
+    must.  A batch therefore costs as much as the history of its keys.
+    """
+    rows_root, keys_root, results_root = (posixpath.join(output_dir, part) for part in ("input", "keys", "results"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, BATCH_FOLDER.format(batch_id)
+        write_batch(batch, rows_root, batch_id)
+        write_batch(spark.read.parquet(posixpath.join(rows_root, folder)).select(key).distinct(), keys_root, batch_id)
+        touched = spark.read.parquet(posixpath.join(keys_root, folder))
+        write_batch(step(read_batches(spark, rows_root).join(touched, key, "left_semi")), results_root, batch_id)
+        if echo:
+            echo_rows(spark.read.parquet(posixpath.join(results_root, folder)), query_name)
+
+    return run(stream, handle, checkpoint_dir, available_now, query_name)
+
+
+def read_latest(spark: SparkSession, output_dir: str, key: str) -> DataFrame:
+    """The current result of a ``run_by_key`` job: for every key, that of the last batch that had it."""
+    keys = spark.read.parquet(posixpath.join(output_dir, "keys"))
+    latest = keys.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    results = spark.read.parquet(posixpath.join(output_dir, "results"))
+    return results.join(latest, [key, "batch_id"], "left_semi").drop("batch_id")
+
+
 # -- jobs ---------------------------------------------------------------------
 
 
@@ -170,7 +209,6 @@ def ingest_feed(
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Sensor feed -> table of parsed readings plus a quarantine of bad lines.
@@ -180,7 +218,7 @@ def ingest_feed(
     offset, arrived_at, line) for lines that do not parse, null ones included.
     """
     feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
-    parsed = parse_lines(distinct_feed(feed, dedup_delay))
+    parsed = parse_lines(distinct_feed(feed))
     readings_root = posixpath.join(output_dir, "readings")
     quarantine_root = posixpath.join(output_dir, "quarantine")
 
@@ -211,7 +249,6 @@ def consume_feed(
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = "1 hour",
     echo: bool = True,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -221,12 +258,16 @@ def consume_feed(
     after the last processed input.  Output: partition, offset, value.
     """
     feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
-    messages = distinct_feed(feed, dedup_delay).select("partition", "offset", F.col("line").alias("value"))
+    messages = distinct_feed(feed).select("partition", "offset", F.col("line").alias("value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if echo:
-            echo_rows(batch.select("value"))
-        write_batch(batch, output_dir, batch_id)
+        batch = batch.persist()
+        try:
+            if echo:
+                echo_rows(batch.select("value"))
+            write_batch(batch, output_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return run(messages, handle, checkpoint_dir, available_now, "sensor_source")
 
@@ -270,31 +311,16 @@ def change_alert_stream(
     echo: bool = True,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Temperature-change alerts from a sensor feed, each variant to its own output.
-
-    Each reading carries its event time; the stream's watermark is the
-    arrival-time one that bounds message deduplication, since a 1 s
-    event-time watermark would let Spark discard readings that arrive late.
-    State is each sensor's last temperature (no timeout), kept across
-    restarts, so no reading is dropped as late.  Outputs:
-    ``<output_dir>/with_default`` and ``<output_dir>/skip_first``.
+    """Temperature-change alerts from a sensor feed, in both variants of first-reading handling.
+
+    Each reading carries its event time; none is dropped as late.  Read the
+    current alerts with ``read_latest(spark, output_dir, "id")``.
     """
     feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
     readings = with_event_time(stream_readings(feed), allowed_disorder=None)
-    fired = state.change_alerts_stream(readings, threshold)
+    fired = lambda rows: alerts.change_alerts(rows, threshold)
+    return run_by_key(readings, "id", fired, output_dir, checkpoint_dir, "change_alerts", echo, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for variant in ("with_default", "skip_first"):
-                chosen = batch.filter(F.col("variant") == variant)
-                if echo:
-                    echo_rows(chosen, variant)
-                write_batch(chosen, posixpath.join(output_dir, variant), batch_id)
-        finally:
-            batch.unpersist()
-
-    return run(fired, handle, checkpoint_dir, available_now, "change_alerts")
 
 
 def window_stream(
@@ -350,18 +376,11 @@ def rolling_filter_stream(
 ) -> StreamingQuery:
     """Fold each sensor's readings as they stream in; print the folded rows of ``prefix`` ids."""
     feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
-    folded = state.rolling_fold_stream(filter_id_prefix(stream_readings(feed), prefix))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if echo:
-                echo_rows(batch)
-            write_batch(batch, output_dir, batch_id)
-        finally:
-            batch.unpersist()
+    readings = filter_id_prefix(stream_readings(feed), prefix)
+    return run_by_key(
+        readings, "id", rolling.rolling_fold, output_dir, checkpoint_dir, "rolling_filter", echo, available_now
+    )
 
-    return run(folded, handle, checkpoint_dir, available_now, "rolling_filter")
 
 
 def rolling_sum_stream(
@@ -373,19 +392,16 @@ def rolling_sum_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running temperature sum per sensor as readings stream in."""
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
-    summed = state.rolling_sum_stream(stream_readings(feed))
-    return run(summed, lambda b, i: write_batch(b, output_dir, i), checkpoint_dir, available_now, "rolling_sum")
+    readings = stream_readings(stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger))
+    return run_by_key(
+        readings, "id", rolling.rolling_sum, output_dir, checkpoint_dir, "rolling_sum", False, available_now
+    )
 
 
-def distinct_transactions_stream(transactions: DataFrame, dedup_delay: str = "2 hours") -> DataFrame:
-    """Transactions with redelivered copies (same ``txn_id``) dropped.
 
-    State is bounded by an event-time watermark on the millisecond
-    timestamp; copies are exact, so they carry the same event time.
-    """
-    with_time = transactions.withColumn("event_time", F.timestamp_millis(F.col("timestamp")))
-    return with_time.withWatermark("event_time", dedup_delay).dropDuplicatesWithinWatermark(["txn_id"])
+def distinct_transactions_stream(transactions: DataFrame) -> DataFrame:
+    """Transactions with redelivered copies (same ``txn_id``) dropped, however late they come."""
+    return transactions.dropDuplicates(["txn_id"])
 
 
 def fraud_stream(
@@ -422,20 +438,12 @@ def small_then_large_job(
     echo: bool = True,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Small-then-large transaction alerts with per-account state across batches and restarts."""
-    txns = stream_table(spark, source_dir, "card_transactions", max_files_per_trigger)
-    fired = state.small_then_large_stream(distinct_transactions_stream(txns))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if echo:
-                echo_rows(batch, "Alert")
-            write_batch(batch, output_dir, batch_id)
-        finally:
-            batch.unpersist()
+    """Small-then-large transaction alerts per account, in the order of ``txn_id``."""
+    txns = distinct_transactions_stream(stream_table(spark, source_dir, "card_transactions", max_files_per_trigger))
+    return run_by_key(
+        txns, "account_id", alerts.small_then_large, output_dir, checkpoint_dir, "small_then_large", echo, available_now
+    )
 
-    return run(fired, handle, checkpoint_dir, available_now, "small_then_large")
 
 
 def redis_hash_stream(

@@ -72,165 +72,13 @@ def _numeric_readings(readings: DataFrame, *columns: str) -> DataFrame:
     return readings.select(
         "id", F.unix_micros("arrived_at").alias("arrival_us"), "partition", "offset", *columns, *keep
     )
-FOLDED_OUTPUT = "partition int, offset long, id string, timestamp long, temperature double"
-FOLD_STATE = "first_ts long, seen long"
-SUM_STATE = "first_ts long, total double"
-
-
-def fold_state(increment: float = 10.0):
-    """State function: the n-th reading (n > 1) gets first timestamp + n - 1 and temperature + increment."""
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _ordered(chunks, ARRIVAL)
-        if state.exists:
-            first_ts, seen = int(state.get[0]), int(state.get[1])
-        else:
-            first_ts, seen = int(rows["timestamp"].iloc[0]), 0
-        n = seen + np.arange(1, len(rows) + 1, dtype="int64")
-        out = pd.DataFrame(
-            {
-                "partition": rows["partition"].astype("int32"),
-                "offset": rows["offset"].astype("int64"),
-                "id": key[0],
-                "timestamp": first_ts + n - 1,
-                "temperature": np.where(n == 1, rows["temperature"], rows["temperature"] + increment),
-            }
-        )
-        state.update((first_ts, seen + len(rows)))
-        yield out
-
-    return step
-
-
-def sum_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: running temperature sum, timestamp of the key's first reading."""
-    rows = _ordered(chunks, ARRIVAL)
-    if state.exists:
-        first_ts, total = int(state.get[0]), float(state.get[1])
-    else:
-        first_ts, total = int(rows["timestamp"].iloc[0]), 0.0
-    running = total + rows["temperature"].cumsum().to_numpy()
-    yield pd.DataFrame(
-        {
-            "partition": rows["partition"].astype("int32"),
-            "offset": rows["offset"].astype("int64"),
-            "id": key[0],
-            "timestamp": np.full(len(rows), first_ts, dtype="int64"),
-            "temperature": running,
-        }
-    )
-    state.update((first_ts, float(running[-1])))
-
-
-def rolling_fold_stream(readings: DataFrame, increment: float = 10.0) -> DataFrame:
-    """Streaming form of the rolling fold (one output row per reading)."""
-    return _numeric_readings(readings, "timestamp", "temperature").groupBy("id").applyInPandasWithState(
-        fold_state(increment), FOLDED_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def rolling_sum_stream(readings: DataFrame) -> DataFrame:
-    """Streaming form of the running temperature sum."""
-    return _numeric_readings(readings, "timestamp", "temperature").groupBy("id").applyInPandasWithState(
-        sum_state, FOLDED_OUTPUT, SUM_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
 
 # -- temperature change alerts ------------------------------------------------
 
-CHANGE_OUTPUT = (
-    "variant string, partition int, offset long, id string, last_temperature double, temperature double"
-)
-CHANGE_STATE = "last double"
-
-
-def change_state(threshold: float = 10.0, initial: float = 0.0):
-    """State function emitting both first-reading variants of the change alert."""
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _ordered(chunks, ARRIVAL)
-        temps = rows["temperature"].to_numpy(dtype="float64")
-        previous = np.empty(len(temps), dtype="float64")
-        previous[1:] = temps[:-1]
-        has_state = state.exists
-        previous[0] = float(state.get[0]) if has_state else np.nan
-        seeded = np.where(np.isnan(previous), initial, previous)
-        with_default = np.abs(temps - seeded) > threshold
-        skip_first = ~np.isnan(previous) & (np.abs(temps - np.nan_to_num(previous)) > threshold)
-        if not has_state:
-            # the very first reading has no previous value in the skip-first variant
-            skip_first[0] = False
-        state.update((float(temps[-1]),))
-        picks = np.concatenate([np.flatnonzero(with_default), np.flatnonzero(skip_first)])
-        if picks.size:
-            n_default = int(with_default.sum())
-            yield pd.DataFrame(
-                {
-                    "variant": np.where(np.arange(picks.size) < n_default, "with_default", "skip_first"),
-                    "partition": rows["partition"].to_numpy(dtype="int32")[picks],
-                    "offset": rows["offset"].to_numpy(dtype="int64")[picks],
-                    "id": key[0],
-                    "last_temperature": np.concatenate(
-                        [seeded[with_default], previous[skip_first]]
-                    ),
-                    "temperature": temps[picks],
-                }
-            )
-
-    return step
-
-
-def change_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Streaming change alerts, both variants; state is each sensor's last temperature."""
-    return _numeric_readings(readings, "temperature").groupBy("id").applyInPandasWithState(
-        change_state(threshold), CHANGE_OUTPUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
 
 # -- small transaction followed by a large one --------------------------------
 
-SMALL_LARGE_OUTPUT = "txn_id long, account_id long, amount double, small_txn_id long, small_amount double"
-SMALL_LARGE_STATE = "txn_id long, amount double, timestamp long"
-
-
-def small_then_large_state(small_below: float = 1.0, large_above: float = 500.0, within_ms: int = 60_000):
-    """State function: each account's previous transaction, in ``txn_id`` order."""
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _ordered(chunks, ["txn_id"])
-        prev_txn = rows["txn_id"].shift(1)
-        prev_amount = rows["amount"].shift(1)
-        prev_ts = rows["timestamp"].shift(1)
-        if state.exists:
-            prev_txn.iloc[0], prev_amount.iloc[0], prev_ts.iloc[0] = state.get
-        hit = (prev_amount < small_below) & (rows["amount"] > large_above) & (
-            (rows["timestamp"] - prev_ts) < within_ms
-        )
-        last = rows.iloc[-1]
-        state.update((int(last["txn_id"]), float(last["amount"]), int(last["timestamp"])))
-        if hit.any():
-            yield pd.DataFrame(
-                {
-                    "txn_id": rows["txn_id"][hit].astype("int64"),
-                    "account_id": rows["account_id"][hit].astype("int64"),
-                    "amount": rows["amount"][hit].astype("float64"),
-                    "small_txn_id": prev_txn[hit].astype("int64"),
-                    "small_amount": prev_amount[hit].astype("float64"),
-                }
-            )
-
-    return step
-
-
-def small_then_large_stream(transactions: DataFrame) -> DataFrame:
-    """Streaming small-then-large alerts keyed by account."""
-    return transactions.select("txn_id", "account_id", "timestamp", "amount").groupBy(
-        "account_id"
-    ).applyInPandasWithState(
-        small_then_large_state(), SMALL_LARGE_OUTPUT, SMALL_LARGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 
 # -- any user function with a state value -------------------------------------
 

@@ -14,8 +14,10 @@ from .compare import frames_match
 
 
 def split_table(source_path, folder, name, order, parts):
-    """Write a table as ``parts`` files in arrival order: <name>-000.parquet, ..."""
-    table = pq.read_table(source_path).sort_by([(c, "ascending") for c in order])
+    """Write a table as ``parts`` files, in its own row order if none is given: <name>-000.parquet, ..."""
+    table = pq.read_table(source_path)
+    if order:
+        table = table.sort_by([(c, "ascending") for c in order])
     size = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):
@@ -46,6 +48,43 @@ def same(actual, expected):
     assert ok, message
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_results_do_not_depend_on_the_files_order(spark, odd_dir, parts):
+    """The feed is not in arrival order; copies and late rows fall into any micro-batch."""
+    out = run_twice(spark, odd_dir, "sensor_feed", None, jobs.ingest_feed, parts)
+    readings = jobs.read_batches(spark, os.path.join(out, "readings"))
+    expected = sensor_jobs.ingested_readings(spark, odd_dir)
+    same(readings.select(*expected.columns), expected)
+    out = run_twice(spark, odd_dir, "sensor_feed", None, jobs.change_alert_stream, parts)
+    expected = sensor_jobs.change_alert_variants(spark, odd_dir)
+    same(jobs.read_latest(spark, out, "id").select(*expected.columns), expected)
+
+
+def test_table_stored_as_a_folder(spark, odd_dir, tmp_path):
+    folder = tmp_path / "sensor_feed.parquet"
+    folder.mkdir()
+    table = pq.read_table(os.path.join(odd_dir, "sensor_feed.parquet"))
+    pq.write_table(table, folder / "part-0.parquet")
+    pq.write_table(table.slice(0, 5), tmp_path / "sensor_feeds.parquet")  # another table
+    jobs.ingest_feed(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    expected = sensor_jobs.ingested_readings(spark, odd_dir)
+    same(jobs.read_batches(spark, str(tmp_path / "out" / "readings")).select(*expected.columns), expected)
+
+
+def test_extreme_timestamps_do_not_end_a_job(spark, tmp_path):
+    import datetime as dt
+
+    # made-up readings at both ends of the 64-bit range
+    rows = [(0, i, dt.datetime(2026, 3, 1), f"s, {t}, {20 + i % 3 * 15}") for i, t in enumerate([2**63 - 1, -(2**63), 5, 2**63 - 1])]
+    feed = spark.createDataFrame(rows, "partition int, offset long, arrived_at timestamp, line string")
+    feed.write.parquet(str(tmp_path / "sensor_feed.parquet"))
+    windows = {r.window_start: r.window_end for r in sensor_jobs.tumbling_window_stats(spark, str(tmp_path)).collect()}
+    assert windows == {2**63 - 8: -(2**63) + 2, 2**63 - 2: -(2**63) + 8, 0: 10}
+    for job in (sensor_jobs.daily_stats, sensor_jobs.sensors_per_hour, sensor_jobs.change_alerts_per_day, sensor_jobs.late,
+                sensor_jobs.routed_readings, sensor_jobs.rise_alerts):
+        job(spark, str(tmp_path)).collect()
+
+
 FEED_ORDER = ["arrived_at", "partition", "offset"]
 
 
@@ -65,9 +104,8 @@ def test_change_alerts_stream_equals_batch(spark, odd_dir):
         jobs.change_alert_stream(spark, source, out, ckpt, max_files_per_trigger=max_files_per_trigger, echo=False)
 
     out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
-    got = jobs.read_batches(spark, os.path.join(out, "with_default")).unionByName(
-        jobs.read_batches(spark, os.path.join(out, "skip_first")))
-    same(got, sensor_jobs.change_alert_variants(spark, odd_dir))
+    expected = sensor_jobs.change_alert_variants(spark, odd_dir)
+    same(jobs.read_latest(spark, out, "id").select(*expected.columns), expected)
 
 
 def test_rolling_filter_stream_equals_batch(spark, odd_dir):
@@ -75,13 +113,13 @@ def test_rolling_filter_stream_equals_batch(spark, odd_dir):
         jobs.rolling_filter_stream(spark, source, out, ckpt, max_files_per_trigger=max_files_per_trigger, echo=False)
 
     out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
-    got = jobs.read_batches(spark, out).select("partition", "offset", "id", "timestamp", "temperature")
+    got = jobs.read_latest(spark, out, "id").select("partition", "offset", "id", "timestamp", "temperature")
     same(got, sensor_jobs.rolling_filter(spark, odd_dir))
 
 
 def test_rolling_sum_stream_equals_batch(spark, odd_dir):
     out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, jobs.rolling_sum_stream)
-    got = jobs.read_batches(spark, out).select("partition", "offset", "id", "timestamp", "temperature")
+    got = jobs.read_latest(spark, out, "id").select("partition", "offset", "id", "timestamp", "temperature")
     same(got, sensor_jobs.running_temperature_sum(spark, odd_dir))
 
 
@@ -104,7 +142,8 @@ def test_transaction_streams_equal_batch(spark, odd_dir, kind):
     out = run_twice(spark, odd_dir, "card_transactions", ["txn_id"], job)
     expected = fraud_jobs.fraud_alerts(spark, odd_dir) if kind == "alerts" else fraud_jobs.small_then_large(
         spark, odd_dir)
-    same(jobs.read_batches(spark, out).select(*expected.columns), expected)
+    got = jobs.read_batches(spark, out) if kind == "alerts" else jobs.read_latest(spark, out, "account_id")
+    same(got.select(*expected.columns), expected)
 
 
 def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
@@ -227,7 +266,8 @@ def test_byte_bound_cuts_micro_batches_without_changing_results(spark, odd_dir):
     finally:
         spark.conf.unset("sensorflow.stream.maxBytesPerTrigger")
     assert sum(1 for p in query.recentProgress if p["numInputRows"] > 0) == 4
-    same(jobs.read_batches(spark, os.path.join(root, "out")), sensor_jobs.running_temperature_sum(spark, odd_dir))
+    got = jobs.read_latest(spark, os.path.join(root, "out"), "id")
+    same(got.select("partition", "offset", "id", "timestamp", "temperature"), sensor_jobs.running_temperature_sum(spark, odd_dir))
 
 
 def test_stream_settings_keep_the_sessions_own_state_provider(spark):
