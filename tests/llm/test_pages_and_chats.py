@@ -76,8 +76,7 @@ def test_layouts_become_the_same_turns(spark):
         '{"id": 6, "prompt": "q", "answer": "a"}',
         '{"id": 7, "instruction": "q", "input": "i", "output": "a"}',
     ]
-    rows = {r.id: r for r in canonical_turns(spark.read.json(spark.createDataFrame([(r,) for r in records], "value string"))).collect()} \
-        if False else {r.id: r for r in canonical_turns(_json(spark, records)).collect()}
+    rows = {r.id: r for r in canonical_turns(_json(spark, records)).collect()}
     for key in range(1, 6):
         assert [tuple(t) for t in rows[key].turns] == [("user", "q"), ("assistant", "a")]
     assert rows[6].layout is None and rows[6].turns == []
