@@ -5,10 +5,9 @@ all need each key's rows in order.  A plain ``Window.partitionBy(key)`` puts
 every row of a key into one task, which stalls when one key holds a large
 share of the data.  ``ordered_scan`` splits such keys:
 
-1. A bounded top-k query finds keys with more than ``rows_per_block`` rows
-   (at most ``max_split_keys`` of them, so the table is small by
-   construction).  Each is cut into sub-blocks of consecutive order ranges
-   of its first order column; every other key is one block.
+1. ``key_cuts`` finds where to cut every key that holds more than
+   ``rows_per_block`` rows, so that its blocks are consecutive in order and
+   hold about equally many rows, however unevenly the order values lie.
 2. A window over ``(key, block)`` computes block-local values in one
    balanced shuffle.
 3. Per-block totals (count, sum, max, last, first) are aggregated map-side,
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,77 +30,75 @@ from pyspark.sql import types as T
 
 ROWS_PER_BLOCK_CONF = "sensorflow.ordered.rowsPerBlock"
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
-DEFAULT_MAX_SPLIT_KEYS = 1000
+# Blocks over all keys: beyond this many, blocks grow, so the broadcast cuts stay at a few megabytes.
+MAX_BLOCKS = 100_000
+# Sampled order values per block; the sample only places the cuts.
+SAMPLES_PER_BLOCK = 64
 
 _CONST_KEY = "_scan_key"
 _SUB = "_scan_block"
 _COPY = "_scan_copy"
+_AT = "_scan_at"
 
 
-def _order_number(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name)).cast("bigint")
-    return F.col(name).cast("bigint")
+class KeyCuts(NamedTuple):
+    """Where heavy keys are cut: key columns and ``_cuts``, sorted order values (None if no key is heavy)."""
 
+    table: DataFrame | None
+    most: int
 
-def _rows_per_block(df: DataFrame, rows_per_block: int | None) -> int:
-    if rows_per_block is not None:
-        return int(rows_per_block)
-    return int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(DEFAULT_ROWS_PER_BLOCK)))
 
+def _order_value(df: DataFrame, order: Sequence[str]) -> Column:
+    """The order columns as one comparable struct, instants as numbers."""
+    parts = []
+    for i, name in enumerate(order):
+        part = F.col(name)
+        if isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType)):
+            part = F.unix_micros(part.cast("timestamp"))
+        elif isinstance(df.schema[name].dataType, T.DateType):
+            part = F.unix_date(part)
+        parts.append(part.alias(f"o{i}"))
+    return F.struct(*parts)
 
-def heavy_key_blocks(
-    df: DataFrame, keys: Sequence[str], order_number: Column, rows_per_block: int, max_split_keys: int
-) -> DataFrame | None:
-    """Block layout of the keys holding more than ``rows_per_block`` rows.
 
-    Returns a table of at most ``max_split_keys`` rows (the heaviest keys):
-    the key, the low end of its order range, the block width and the number
-    of blocks; or None when no key is that heavy.  Keys past the cap are not
-    dropped: they are computed exactly as a single block each.  Counting is combined
-    map-side and only the bounded top-k reaches the driver; edges are then
-    computed for those keys alone.
+def key_cuts(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_block: int | None = None
+) -> KeyCuts:
+    """Cut every key with more than about ``rows_per_block`` rows into blocks of that size.
+
+    The cuts are taken at equal steps of a sample of each key's order values,
+    so a burst of rows is cut as finely as it is dense.  A table of at most
+    ``rows_per_block`` rows has no such key and is only counted.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.filter(F.col("_n") > rows_per_block).orderBy(F.desc("_n")).limit(max_split_keys).collect()
-    if not top:
-        return None
-    spark = df.sparkSession
-    key_fields = [df.schema[k] for k in keys]
-    key_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields])
-    heavy = spark.createDataFrame([tuple(row[k] for k in keys) for row in top], key_schema)
-    # Block edges come from approximate quantiles of the order column, so a
-    # few far outliers (say, millisecond timestamps among seconds) do not
-    # stretch the blocks; rows beyond the edges join the first or last block.
-    edges = (
-        df.join(F.broadcast(heavy.select(*[F.col(k).alias(f"_h_{k}") for k in keys])),
-                _eq_null_safe(df, keys, "_h_"), "left_semi")
+    if rows_per_block is None:
+        rows_per_block = int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(DEFAULT_ROWS_PER_BLOCK)))
+    total = df.count()
+    if total <= rows_per_block:
+        return KeyCuts(None, 0)
+    rows_per_block = max(rows_per_block, math.ceil(total / MAX_BLOCKS))
+    share = min(1.0, SAMPLES_PER_BLOCK / rows_per_block)
+    step = max(1, round(rows_per_block * share))
+    values = df.select(*keys, _order_value(df, order).alias(_AT))
+    if share < 1:
+        values = values.sample(share, seed=1)
+    numbered = values.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(_AT)))
+    cuts = (
+        numbered.filter(F.col("_n") % step == 0)
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(order_number, [0.001, 0.999], 1000).alias("_e"))
-        .collect()
-    )
-    schema = T.StructType(
-        list(key_schema.fields)
-        + [
-            T.StructField("_lo", T.LongType()),
-            T.StructField("_width", T.DoubleType()),
-            T.StructField("_nblocks", T.IntegerType()),
-        ]
+        .agg(F.sort_array(F.collect_set(_AT)).alias("_cuts"))
     )
-    rows = []
-    for row in edges:
-        if row["_e"] is None or None in row["_e"]:
-            continue  # no order values to cut on; the key stays one block
-        nblocks = int(math.ceil(row["_n"] / rows_per_block))
-        lo, hi = row["_e"]
-        width = (hi - lo + 1) / nblocks
-        rows.append(tuple(row[k] for k in keys) + (lo, float(width), nblocks))
+    rows = cuts.collect()  # at most about MAX_BLOCKS order values in all
     if not rows:
-        return None
-    return spark.createDataFrame(rows, schema)
+        return KeyCuts(None, 0)
+    return KeyCuts(df.sparkSession.createDataFrame(rows, cuts.schema), max(len(row["_cuts"]) for row in rows))
+
+
+def _block(at: Column, cuts: Column, most: int) -> Column:
+    """How many of the sorted ``cuts`` are not above ``at``, by binary search; 0 where there are none."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda found, step: F.when(F.get(cuts, found + step - 1) <= at, found + step).otherwise(found)
+    )
 
 
 def _non_null(col: Column, dtype: T.DataType) -> Column:
@@ -143,8 +141,8 @@ def ordered_scan(
     lags: Mapping[str, str] | None = None,
     firsts: Mapping[str, str] | None = None,
     rows_per_block: int | None = None,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
     sizing: DataFrame | None = None,
+    cuts: KeyCuts | None = None,
     copy_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append running values computed over each key's rows in ``order``.
@@ -160,10 +158,11 @@ def ordered_scan(
     - ``lags[name] = col``: ``col`` of the previous row (null for the first)
     - ``firsts[name] = col``: ``col`` of the key's first row
 
-    ``sizing`` optionally gives a cheaper table with the same keys and first
-    order column (for instance, rows before exact copies are removed); it is
-    only used to find heavy keys and their block edges, where approximate
-    counts suffice.
+    ``sizing`` optionally gives a cheaper table with the same keys and order
+    columns (for instance, rows before exact copies are removed); it is only
+    used to find where heavy keys are cut, where approximate counts suffice.
+    ``cuts`` passes on what ``key_cuts`` found before for the same keys and
+    order, so that several scans size their input once.
 
     ``copy_key`` names columns whose equal values mark copies of one row (a
     redelivered message, say); copies must also agree on ``keys`` and
@@ -181,20 +180,14 @@ def ordered_scan(
     if not keys:
         df = df.withColumn(_CONST_KEY, F.lit(0))
         keys = [_CONST_KEY]
-    limit = _rows_per_block(df, rows_per_block)
-    order_number = _order_number(df, order[0])
-    if sizing is None:
-        layout = heavy_key_blocks(df, keys, order_number, limit, max_split_keys)
-    elif sizing.count() <= limit:
-        # no key can hold more rows than the whole input (a scan-only count)
-        layout = None
-    else:
+    if cuts is None:
+        sized = df if sizing is None else sizing
         if keys == [_CONST_KEY]:
-            sizing = sizing.withColumn(_CONST_KEY, F.lit(0))
-        layout = heavy_key_blocks(sizing, keys, _order_number(sizing, order[0]), limit, max_split_keys)
+            sized = sized.withColumn(_CONST_KEY, F.lit(0))
+        cuts = key_cuts(sized, keys, order, rows_per_block)
 
     upto = Window.unboundedPreceding, Window.currentRow
-    if layout is None:
+    if cuts.table is None:
         if copy_key:
             df = _drop_copies(df.repartition(*keys), keys, copy_key, order)
         w = Window.partitionBy(*keys).orderBy(*order)
@@ -210,15 +203,7 @@ def ordered_scan(
         return df.select(*base_columns, *extra)
 
     # Heavy keys present: block-local window plus per-block prefixes.
-    layout = layout.select(*[F.col(k).alias(f"_layout_{k}") for k in keys], "_lo", "_width", "_nblocks")
-    sub = F.when(
-        F.col("_width").isNull(), F.lit(0)
-    ).otherwise(
-        F.least(
-            F.greatest(F.floor((order_number.cast("double") - F.col("_lo")) / F.col("_width")), F.lit(0)),
-            F.col("_nblocks") - 1,
-        )
-    )
+    layout = cuts.table.select(*[F.col(k).alias(f"_layout_{k}") for k in keys], "_cuts")
     # Non-null stand-ins for the keys: the window, the block totals and the
     # join then all use plain equality on the same columns, so the join
     # reuses the window's partitioning instead of shuffling the rows again.
@@ -229,8 +214,8 @@ def ordered_scan(
     parts = [*stand_ins, _SUB]
     blocked = (
         df.join(F.broadcast(layout), _eq_null_safe(df, keys, "_layout_"), "left")
-        .withColumn(_SUB, sub.cast("int"))
-        .drop(*[f"_layout_{k}" for k in keys], "_lo", "_width", "_nblocks")
+        .withColumn(_SUB, _block(_order_value(df, order), F.col("_cuts"), cuts.most))
+        .drop(*[f"_layout_{k}" for k in keys], "_cuts")
         .withColumns(stand_ins)
     )
     if copy_key:

@@ -115,7 +115,7 @@ def reading_sizes(feed: DataFrame) -> DataFrame:
     to split hot sensors.
     """
     parsed = parse_lines(feed.select("partition", "offset", "arrived_at", "line"))
-    return parsed.select("id", "arrived_at", "timestamp")
+    return parsed.select("id", "timestamp", *ARRIVAL_ORDER)
 
 
 # Why a line is set aside, in the order the checks apply.

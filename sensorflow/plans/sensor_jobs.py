@@ -35,42 +35,17 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(_feed(spark, data_dir))
 
 
-# Session setting: where order-dependent jobs drop redelivered copies.
-# "auto" (default) decides by the feed's input splits; "true" always drops them
-# inside the per-sensor scan; "false" always in a shuffle of their own.
+# Session setting: whether order-dependent jobs drop redelivered copies inside
+# the per-sensor scan.  "true" saves a shuffle of the feed, and lines are parsed
+# by the tasks that read them: right for feeds of many input splits.  "false"
+# (default) drops copies in a shuffle of their own, which spreads the parsing.
 COPIES_IN_SCAN_CONF = "sensorflow.copies.inScan"
 
 
-def _input_splits(df: DataFrame) -> int | None:
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect)
-        return None
-
-
-def _copies_in_scan(spark: SparkSession, feed: DataFrame) -> bool:
-    """Whether to parse map-side and drop copies inside the ordered scan's shuffle.
-
-    That saves a full shuffle of the feed, but the parsing then runs on the
-    scan's tasks.  A feed read as fewer splits than the session's parallelism
-    (one small file, say) would parse on those few tasks, so there copies are
-    removed by a shuffle of their own, which also spreads the parsing.
-    """
-    mode = spark.conf.get(COPIES_IN_SCAN_CONF, "auto").lower()
-    if mode in ("true", "false"):
-        return mode == "true"
-    splits = _input_splits(feed)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext
-        cores = None
-    return splits is None or cores is None or splits >= cores
-
-
 def _ordered_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple[str, ...] | None]:
     """Readings for order-dependent jobs, and the key of the copies still in them (or None)."""
     feed = _feed(spark, data_dir)
-    if _copies_in_scan(spark, feed):
+    if spark.conf.get(COPIES_IN_SCAN_CONF, "false").lower() == "true":
         return readings_with_copies(feed), MESSAGE_KEY
     return valid_readings(feed), None
 

@@ -1,9 +1,12 @@
 """The ordered scan against a row-by-row model, with and without split keys."""
 
+import bisect
+from collections import Counter
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from sensorflow.operators.ordered import ordered_scan
+from sensorflow.operators.ordered import key_cuts, ordered_scan
 
 rows_strategy = st.lists(
     st.tuples(
@@ -74,3 +77,24 @@ def test_copies_dropped_inside_the_scan_match_the_model(spark, rows, rows_per_bl
     assert len(collected) == len(data)
     got = {r["i"]: (r["pos"], r["s"], r["m"], r["p"], r["f"]) for r in collected}
     assert got == model(rows)
+
+
+def block_sizes(cuts, rows):
+    """Rows per (key, block) when ``rows`` of (key, order value) are cut at ``cuts``."""
+    edges = {r["k"]: [c[0] for c in r["_cuts"]] for r in cuts.table.collect()}
+    return Counter((key, bisect.bisect_right(edges.get(key, []), at)) for key, at in rows)
+
+
+def test_every_heavy_key_is_cut(spark):
+    rows = [(f"k{key}", at) for key in range(1500) for at in range(30)]
+    cuts = key_cuts(spark.createDataFrame(rows, "k string, o long"), ["k"], ["o"], rows_per_block=10)
+    assert cuts.table.count() == 1500
+    assert max(block_sizes(cuts, rows).values()) <= 10
+
+
+def test_a_burst_is_cut_as_finely_as_it_is_dense(spark):
+    """Half of the rows lie within a thousandth of the order range."""
+    rows = [("k", at * 1000) for at in range(20_000)] + [("k", 5_000_000 + at) for at in range(20_000)]
+    cuts = key_cuts(spark.createDataFrame(rows, "k string, o long"), ["k"], ["o"], rows_per_block=2000)
+    sizes = block_sizes(cuts, rows)
+    assert len(sizes) >= 15 and max(sizes.values()) <= 4000
