@@ -37,6 +37,24 @@ def word_count(tokens: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return tokens.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_index(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """For every word, the lines that hold it and its positions there, counted from 1.
+
+    Empty tokens have a position but no row.  A row gathers the positions of
+    one word in one line, so a frequent word spreads over all tasks.
+
+    Columns: word, line_id, file, line_no, positions.
+    """
+    tokens = lines.filter(F.col(line_col).isNotNull()).select(
+        "line_id", "file", "line_no", F.posexplode(space_tokens(F.col(line_col))).alias("_at", "word")
+    )
+    return (
+        tokens.filter(F.col("word") != "")
+        .groupBy("word", "line_id", "file", "line_no")
+        .agg(F.sort_array(F.collect_list(F.col("_at") + 1)).alias("positions"))
+    )
+
+
 def running_word_count(tokens: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Every running count: a word seen k times yields rows 1, 2, ..., k.
 

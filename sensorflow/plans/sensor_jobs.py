@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.operators import aggregates, alerts, dedup, rolling, routing
+from sensorflow.operators import aggregates, alerts, clean, dedup, rolling, routing
 from sensorflow.operators.readings import (
+    ARRIVAL_ORDER,
     MESSAGE_KEY,
     feed_quality,
     invalid_lines,
@@ -20,10 +21,12 @@ from sensorflow.operators.readings import (
     readings_with_copies,
     valid_readings,
 )
+from sensorflow.session import new_run_dir
 from sensorflow.sinks.jdbc import upserted_table
 from sensorflow.sinks.kafka import reading_text_messages
 from sensorflow.sinks.redis import latest_hash_fields
 from sensorflow.sinks.search import reading_documents
+from sensorflow.sinks.tables import load_clean_readings, read_clean_readings
 from sensorflow.sources.tables import read_table
 
 
@@ -259,3 +262,30 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: messages, valid readings and counts of each kind of bad line."""
     return feed_quality(_feed(spark, data_dir))
+
+
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into a new clean readings table and return the table."""
+    table = new_run_dir(spark, "clean_readings")
+    load_clean_readings(_readings(spark, data_dir), table, "feed")
+    return read_clean_readings(spark, table)
+
+
+def freezing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, unbroken runs of clean readings below 32.0, and when each thawed."""
+    return clean.freezing_episodes(clean.clean_readings(_readings(spark, data_dir)))
+
+
+def silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the longest time in which nothing arrived, up to the end of the feed."""
+    feed = _feed(spark, data_dir)
+    spelled = lambda rows: rows.select(clean.clean_id(F.col("id")).alias("sensor_id"), *ARRIVAL_ORDER)
+    feed_end = F.timestamp_micros(F.lit(feed.agg(F.max(F.unix_micros("arrived_at"))).first()[0]).cast("bigint"))
+    return clean.longest_silence(spelled(valid_readings(feed)), feed_end, sizing=spelled(reading_sizes(feed)))
+
+
+def temperature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored temperatures are current, stale, missing or of sensors no longer heard from."""
+    last = F.max_by(F.struct("temperature", "arrived_at"), F.struct(*ARRIVAL_ORDER)).alias("_last")
+    latest = _readings(spark, data_dir).groupBy("id").agg(last).select("id", "_last.*")
+    return clean.audit_latest(latest, read_table(spark, data_dir, "sensor_temperatures"))

@@ -270,3 +270,68 @@ SELECT "partition", count(*) AS messages,
        count(*) FILTER (WHERE problem = 'bad temperature') AS bad_temperature
 FROM problems GROUP BY "partition"
 """
+
+# One spelling per sensor, event time in milliseconds, the first of equal readings.
+CLEAN_READINGS_CTE = PARSED_FEED_CTE + r""", spelled AS (
+    SELECT "partition", "offset", arrived_at, temperature,
+           translate(regexp_replace(id, '^[\x00-\x20\x{A0}]+|[\x00-\x20\x{A0}]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS sensor_id,
+           CASE WHEN "timestamp" > -100000000000 AND "timestamp" < 100000000000 THEN "timestamp" * 1000
+                ELSE "timestamp" END AS event_ms
+    FROM readings
+), clean AS (
+    SELECT "partition", "offset", arrived_at, sensor_id, event_ms, temperature FROM spelled
+    QUALIFY row_number() OVER (PARTITION BY sensor_id, event_ms, temperature + 0.0
+                               ORDER BY arrived_at, "partition", "offset") = 1
+)
+"""
+
+CLEAN_TABLE_SQL = CLEAN_READINGS_CTE + """
+SELECT "partition", "offset", arrived_at, sensor_id, event_ms, temperature FROM clean
+"""
+
+FREEZING_EPISODES_SQL = CLEAN_READINGS_CTE + """, marked AS (
+    SELECT *, temperature < 32 AS cold,
+           lag(temperature < 32, 1, false) OVER w AS was_cold,
+           min(CASE WHEN temperature >= 32 THEN event_ms END)
+               OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_warm_ms
+    FROM clean WINDOW w AS (PARTITION BY sensor_id ORDER BY event_ms, arrived_at, "partition", "offset")
+), numbered AS (
+    SELECT *, sum(CASE WHEN cold AND NOT was_cold THEN 1 ELSE 0 END)
+        OVER (PARTITION BY sensor_id ORDER BY event_ms, arrived_at, "partition", "offset") AS episode
+    FROM marked
+)
+SELECT arg_min("partition", (event_ms, arrived_at, "partition", "offset")) AS "partition",
+       arg_min("offset", (event_ms, arrived_at, "partition", "offset")) AS "offset",
+       sensor_id, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS readings,
+       min(temperature) AS min_temperature, min(next_warm_ms) AS thaw_ms
+FROM numbered WHERE cold GROUP BY sensor_id, episode
+"""
+
+SILENCES_SQL = CLEAN_READINGS_CTE + """, arrivals AS (
+    SELECT sensor_id, arrived_at, false AS is_end FROM spelled
+    UNION ALL
+    SELECT DISTINCT sensor_id, (SELECT max(arrived_at) FROM sensor_feed), true FROM spelled
+), gaps AS (
+    SELECT sensor_id, lag(arrived_at) OVER w AS silent_from, arrived_at AS silent_to, is_end AS ongoing,
+           row_number() OVER w AS n
+    FROM arrivals WINDOW w AS (PARTITION BY sensor_id ORDER BY arrived_at, is_end)
+), longest AS (
+    SELECT * FROM gaps WHERE silent_from IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY silent_to - silent_from DESC, n) = 1
+), totals AS (
+    SELECT sensor_id, count(*) AS readings, max(arrived_at) AS last_arrived FROM spelled GROUP BY sensor_id
+)
+SELECT sensor_id, readings, last_arrived, silent_from, silent_to, ongoing FROM totals JOIN longest USING (sensor_id)
+"""
+
+TEMPERATURE_AUDIT_SQL = PARSED_FEED_CTE + """, latest AS (
+    SELECT id, temperature, arrived_at FROM readings
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT coalesce(s.sensor_id, l.id) AS sensor_id,
+       CASE WHEN s.sensor_id IS NULL THEN 'missing' WHEN l.id IS NULL THEN 'unseen'
+            WHEN s.temperature = l.temperature THEN 'current' ELSE 'stale' END AS status,
+       s.temperature AS stored_temperature, l.temperature AS latest_temperature, l.arrived_at AS last_arrived
+FROM sensor_temperatures s FULL JOIN latest l ON s.sensor_id = l.id
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import words
+from sensorflow.session import new_run_dir
+from sensorflow.sinks.tables import write_word_index
 from sensorflow.sources.tables import read_table
 
 
@@ -60,3 +62,10 @@ def heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, null, empty and blank lines, and tokens."""
     return words.line_quality(_lines(spark, data_dir))
+
+
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the index of the text feed's words, ordered for look-ups, and return it."""
+    path = new_run_dir(spark, "word_index")
+    write_word_index(words.word_index(_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)

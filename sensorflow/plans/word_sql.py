@@ -55,3 +55,13 @@ SELECT file, count(*) AS lines,
                          ELSE len(string_split(rtrim(line, ' '), ' ')) END), 0) AS tokens
 FROM text_lines GROUP BY file
 """
+
+WORD_INDEX_SQL = """
+WITH split AS (
+    SELECT line_id, file, line_no, string_split(line, ' ') AS tokens FROM text_lines WHERE line IS NOT NULL
+), tokens AS (
+    SELECT line_id, file, line_no, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS place FROM split
+)
+SELECT word, line_id, file, line_no, list(CAST(place AS INTEGER) ORDER BY place) AS positions
+FROM tokens WHERE word <> '' GROUP BY word, line_id, file, line_no
+"""

@@ -32,6 +32,11 @@ MERGE_STATEMENT = (
     "WHEN MATCHED THEN UPDATE SET temperature = s.temperature "
     "WHEN NOT MATCHED THEN INSERT (sensor_id, temperature) VALUES (s.sensor_id, s.temperature)"
 )
+# The same for MySQL, which needs a unique key on sensor_id.
+MYSQL_UPSERT_STATEMENT = (
+    "INSERT INTO {table} (sensor_id, temperature) SELECT s.sensor_id, s.temperature FROM {staging} s "
+    "ON DUPLICATE KEY UPDATE temperature = s.temperature"
+)
 
 
 def write_jdbc_upsert(
@@ -41,16 +46,18 @@ def write_jdbc_upsert(
     table: str = "temperatures",
     staging: str = "temperatures_staging",
     properties: dict[str, str] | None = None,
+    statement: str = MERGE_STATEMENT,
 ) -> None:
     """Stage the latest temperature per id, then merge it into ``table`` in one statement.
 
     The staging table is overwritten from Spark (parallel JDBC inserts, one
-    connection per partition) and ``execute`` runs the MERGE once on the
-    database through the caller's client (for MySQL, an
-    ``INSERT ... ON DUPLICATE KEY UPDATE`` with a unique key on sensor_id).
+    connection per partition) and ``execute`` runs ``statement`` once on
+    the database through the caller's client (``MYSQL_UPSERT_STATEMENT`` for
+    MySQL).
     Replaying a batch stages the same rows and merges them again, which
     changes nothing.  Needs the database's JDBC driver on the classpath.
     """
     latest = latest_by_key(readings).select(F.col("id").alias("sensor_id"), "temperature")
-    latest.write.jdbc(url, staging, mode="overwrite", properties=dict(properties or {}))
-    execute(MERGE_STATEMENT.format(table=table, staging=staging))
+    writer = latest.write.option("createTableColumnTypes", "sensor_id VARCHAR(255)")
+    writer.jdbc(url, staging, mode="overwrite", properties=dict(properties or {}))
+    execute(statement.format(table=table, staging=staging))

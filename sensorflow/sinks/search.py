@@ -44,9 +44,9 @@ class BulkIndexClient:
         actions = [
             {
                 "_index": self._index,
+                "_type": self._type,
                 "_id": row["doc_id"],
-                "_source": {"sensor_id": row["sensor_id"], "temperature": row["temperature"], "ts": row["ts"],
-                            "type": self._type},
+                "_source": {"sensor_id": row["sensor_id"], "temperature": row["temperature"], "ts": row["ts"]},
             }
             for row in rows
         ]

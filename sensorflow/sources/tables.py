@@ -45,22 +45,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a folder of Parquet files as an unbounded stream.
 
-    New files dropped into ``source_dir`` are picked up by later micro-batches;
+    A ``source`` that is a streaming DataFrame with the table's columns, such
+    as ``sources.kafka.kafka_stream``, is taken as it is.
+
+    New files dropped into the folder are picked up by later micro-batches;
     the streaming checkpoint records which files were consumed, so a restart
     neither skips nor repeats a file.  Micro-batches are bounded by
     ``max_files_per_trigger`` or else by bytes (see ``trigger_limit``).  The table is
     every file or folder of part files called ``<name>.parquet`` or
     ``<name>-*.parquet``.
     """
+    if isinstance(source, DataFrame):
+        prepare(spark)
+        return source
     if name is None or name not in TABLES:
         raise ValueError(f"unknown table {name!r}; a stream needs a declared schema")
     prepare(spark)
     reader = spark.readStream.schema(TABLES[name])
     reader = reader.option(*trigger_limit(spark, max_files_per_trigger))
-    return reader.parquet(posixpath.join(source_dir, f"{name}{{.parquet,-*.parquet}}"))
+    return reader.parquet(posixpath.join(source, f"{name}{{.parquet,-*.parquet}}"))

@@ -20,9 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorflow.functions.tokens import space_tokens
 from sensorflow.operators import alerts, rolling
 from sensorflow.operators.aggregates import merge_window_partials, window_partials
-from sensorflow.operators.readings import parse_lines
+from sensorflow.operators.readings import ARRIVAL_ORDER, parse_lines
 from sensorflow.operators.routing import filter_id_prefix
 from sensorflow.sinks.files import echo_rows
+from sensorflow.sinks.jdbc import MERGE_STATEMENT, write_jdbc_upsert
+from sensorflow.sinks.kafka import json_tag_messages, reading_text_messages
 from sensorflow.sinks.redis import latest_hash_fields
 from sensorflow.sinks.search import reading_documents
 from sensorflow.sinks.partitions import write_partitions
@@ -90,6 +92,7 @@ def run(
     available_now: bool = True,
     query_name: str | None = None,
     no_data_batches: bool = False,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a ``foreachBatch`` query; with ``available_now`` wait until the input is drained.
 
@@ -111,7 +114,8 @@ def run(
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
     try:
@@ -205,7 +209,7 @@ def read_latest(spark: SparkSession, output_dir: str, key: str) -> DataFrame:
 
 def ingest_feed(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -217,7 +221,7 @@ def ingest_feed(
     timestamp, temperature) and ``<output_dir>/quarantine`` (partition,
     offset, arrived_at, line) for lines that do not parse, null ones included.
     """
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
     parsed = parse_lines(distinct_feed(feed))
     readings_root = posixpath.join(output_dir, "readings")
     quarantine_root = posixpath.join(output_dir, "quarantine")
@@ -245,7 +249,7 @@ def ingest_feed(
 
 def consume_feed(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -257,7 +261,7 @@ def consume_feed(
     Progress per source is kept in the checkpoint, so a restart resumes
     after the last processed input.  Output: partition, offset, value.
     """
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
     messages = distinct_feed(feed).select("partition", "offset", F.col("line").alias("value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -274,7 +278,7 @@ def consume_feed(
 
 def word_count_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -285,7 +289,7 @@ def word_count_stream(
 
     CSV files have no header: ``word,count``.
     """
-    lines = stream_table(spark, source_dir, "text_lines", max_files_per_trigger)
+    lines = stream_table(spark, source, "text_lines", max_files_per_trigger)
     tokens = lines.filter(F.col("line").isNotNull()).select(F.explode(space_tokens(F.col("line"))).alias("word"))
     updates = state.running_word_counts(tokens)
 
@@ -303,7 +307,7 @@ def word_count_stream(
 
 def change_alert_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     threshold: float = 10.0,
@@ -316,16 +320,15 @@ def change_alert_stream(
     Each reading carries its event time; none is dropped as late.  Read the
     current alerts with ``read_latest(spark, output_dir, "id")``.
     """
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
     readings = with_event_time(stream_readings(feed), allowed_disorder=None)
     fired = lambda rows: alerts.change_alerts(rows, threshold)
     return run_by_key(readings, "id", fired, output_dir, checkpoint_dir, "change_alerts", echo, available_now)
 
 
-
 def window_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     size_seconds: int = 10,
@@ -344,7 +347,7 @@ def window_stream(
     result.  No window state is kept in the stream, so however late a
     reading arrives it still counts.
     """
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
     readings = with_event_time(stream_readings(feed), allowed_disorder=None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -366,7 +369,7 @@ def read_windows(spark: SparkSession, output_dir: str, size_seconds: int = 10) -
 
 def rolling_filter_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     prefix: str = "sensor_1",
@@ -375,30 +378,28 @@ def rolling_filter_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Fold each sensor's readings as they stream in; print the folded rows of ``prefix`` ids."""
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
     readings = filter_id_prefix(stream_readings(feed), prefix)
     return run_by_key(
         readings, "id", rolling.rolling_fold, output_dir, checkpoint_dir, "rolling_filter", echo, available_now
     )
 
 
-
 def rolling_sum_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running temperature sum per sensor as readings stream in."""
-    readings = stream_readings(stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger))
+    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
     return run_by_key(
         readings, "id", rolling.rolling_sum, output_dir, checkpoint_dir, "rolling_sum", False, available_now
     )
 
 
-
 def distinct_transactions_stream(transactions: DataFrame) -> DataFrame:
     """Transactions with redelivered copies (same ``txn_id``) dropped, however late they come."""
     return transactions.dropDuplicates(["txn_id"])
@@ -406,7 +407,7 @@ def distinct_transactions_stream(transactions: DataFrame) -> DataFrame:
 
 def fraud_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -414,7 +415,7 @@ def fraud_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Key transactions by account and emit (and log) one alert per transaction."""
-    txns = stream_table(spark, source_dir, "card_transactions", max_files_per_trigger)
+    txns = stream_table(spark, source, "card_transactions", max_files_per_trigger)
     alerts = distinct_transactions_stream(txns).select("txn_id", F.col("account_id").alias("id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -431,7 +432,7 @@ def fraud_stream(
 
 def small_then_large_job(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -439,16 +440,66 @@ def small_then_large_job(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Small-then-large transaction alerts per account, in the order of ``txn_id``."""
-    txns = distinct_transactions_stream(stream_table(spark, source_dir, "card_transactions", max_files_per_trigger))
+    txns = distinct_transactions_stream(stream_table(spark, source, "card_transactions", max_files_per_trigger))
     return run_by_key(
         txns, "account_id", alerts.small_then_large, output_dir, checkpoint_dir, "small_then_large", echo, available_now
     )
 
 
+def latest_readings(feed: DataFrame) -> DataFrame:
+    """Streaming latest reading per sensor, to be run in update mode.
+
+    The state store keeps each sensor's last reading in arrival order, so an
+    older one that comes in a later micro-batch never replaces it.
+    Redelivered copies change nothing and are left in.
+    """
+    parsed = parse_lines(feed).filter(F.col("valid"))
+    return parsed.groupBy("id").agg(F.max(F.struct(*ARRIVAL_ORDER, "temperature")).alias("_last")).select("id", "_last.*")
+
+
+def publish_readings(
+    spark: SparkSession,
+    source: str | DataFrame,
+    checkpoint_dir: str,
+    send: Callable[..., None],
+    topic: str = "sinkTest",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Send each reading's text to a topic with a null key, at least once.
+
+    ``send(payload, topic=...)`` delivers a table's ``value`` column, for
+    instance ``functools.partial(write_kafka, bootstrap_servers="...")``.
+    """
+    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        send(reading_text_messages(batch), topic=topic)
+
+    return run(readings, handle, checkpoint_dir, available_now, "publish_readings")
+
+
+def publish_tags(
+    spark: SparkSession,
+    source: str | DataFrame,
+    checkpoint_dir: str,
+    send: Callable[..., None],
+    topic: str = "metric",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Send each metric event's tags as a JSON object to a topic; ``send`` as in ``publish_readings``."""
+    metrics = stream_table(spark, source, "metric_tags", max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        send(json_tag_messages(batch), topic=topic)
+
+    return run(metrics, handle, checkpoint_dir, available_now, "publish_tags")
+
 
 def redis_hash_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     checkpoint_dir: str,
     client_factory: Callable[[], object],
     hash_name: str = "sensor_temperature",
@@ -457,28 +508,27 @@ def redis_hash_stream(
 ) -> StreamingQuery:
     """Keep each sensor's latest temperature in a hash as readings stream in.
 
-    Each micro-batch is reduced to its last reading per sensor before it is
-    sent, so a sensor costs one ``HSET`` per batch; a replayed batch writes
-    the same values again.
+    A sensor costs one ``HSET`` per micro-batch that has readings of it; a
+    replayed batch writes the same values again.
     """
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_partitions(latest_hash_fields(batch, hash_name), client_factory)
 
-    return run(stream_readings(feed), handle, checkpoint_dir, available_now, "redis_hash")
+    return run(latest_readings(feed), handle, checkpoint_dir, available_now, "redis_hash", output_mode="update")
 
 
 def search_index_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     checkpoint_dir: str,
     client_factory: Callable[[], object],
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Index one document per reading; document ids make replayed batches idempotent."""
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_partitions(reading_documents(batch), client_factory)
@@ -488,66 +538,60 @@ def search_index_stream(
 
 def jdbc_upsert_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     checkpoint_dir: str,
     url: str,
     execute: Callable[[str], None],
     properties: dict[str, str] | None = None,
+    statement: str = MERGE_STATEMENT,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Upsert each sensor's latest temperature into a JDBC table, one MERGE per micro-batch."""
-    from sensorflow.sinks.jdbc import write_jdbc_upsert
+    """Upsert each sensor's latest temperature into a JDBC table, one ``statement`` per micro-batch."""
 
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_jdbc_upsert(batch, url, execute, properties=properties)
+        write_jdbc_upsert(batch, url, execute, properties=properties, statement=statement)
 
-    return run(stream_readings(feed), handle, checkpoint_dir, available_now, "jdbc_upsert")
+    return run(latest_readings(feed), handle, checkpoint_dir, available_now, "jdbc_upsert", output_mode="update")
 
 
 def rise_alert_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     duration: int = 1,
-    lateness: str = "1 second",
     max_files_per_trigger: int | None = None,
-    echo: bool = True,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Rise alerts with per-sensor timers kept across micro-batches and restarts.
+    """Rise alerts in order of event time; read them with ``read_rise_alerts``.
 
-    The watermark is event time minus ``lateness``; readings later than that
-    are dropped, as a timer that already fired cannot be taken back.  With
-    a lateness that covers the feed's disorder, the alerts equal the batch
-    job's, except that readings whose timestamps lie beyond the event-time
-    range (far-future values) wait until event time reaches them.
+    A reading that comes late still adds, moves or withdraws its sensor's
+    alerts, and timers outlast a restart.
     """
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
-    parsed = parse_lines(feed).filter(F.col("valid"))
-    readings = with_event_time(
-        parsed.select("partition", "offset", "arrived_at", "id", "timestamp", "temperature"), lateness
-    ).dropDuplicatesWithinWatermark(["partition", "offset"])
-    fired = state.rise_alerts_stream(readings, duration)
+    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
+    fired = lambda rows: alerts.rise_alerts(rows, duration)
+    return run_by_key(readings, "id", fired, output_dir, checkpoint_dir, "rise_alerts", False, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if echo:
-                echo_rows(batch, "rise")
-            write_batch(batch, output_dir, batch_id)
-        finally:
-            batch.unpersist()
 
-    return run(fired, handle, checkpoint_dir, available_now, "rise_alerts", no_data_batches=True)
+def read_rise_alerts(spark: SparkSession, output_dir: str, ended: bool, allowed_disorder: int = 1) -> DataFrame:
+    """The current rise alerts.  Once the feed has ``ended``, every armed timer has fired.
+
+    Until then a timer fires when event time, which is the latest timestamp
+    seen less ``allowed_disorder`` seconds, has passed it.
+    """
+    fired = read_latest(spark, output_dir, "id").select("partition", "offset", "id", "armed_at", "fire_at")
+    if ended:
+        return fired
+    seen = read_batches(spark, posixpath.join(output_dir, "input")).agg(F.max("timestamp")).first()[0]
+    return fired.filter(F.col("fire_at") < F.lit(seen).cast("decimal(20,0)") - allowed_disorder)
 
 
 def rise_alert_clock_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     duration_ms: int = 1000,
@@ -563,7 +607,7 @@ def rise_alert_clock_stream(
     fire while the feed is quiet; an ``availableNow`` run fires only the
     deadlines that passed before its micro-batches ran.
     """
-    feed = stream_table(spark, source_dir, "sensor_feed", max_files_per_trigger)
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
     fired = state.rise_alerts_clock_stream(stream_readings(feed), duration_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

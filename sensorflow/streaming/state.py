@@ -60,26 +60,6 @@ def running_word_counts(tokens: DataFrame) -> DataFrame:
     )
 
 
-# -- rolling fold and running sum of readings ---------------------------------
-
-# Arrival order, as plain numbers: rows cross into Python as numeric Arrow
-# columns only (the key travels once per group, not once per row).
-ARRIVAL = ["arrival_us", "partition", "offset"]
-
-
-def _numeric_readings(readings: DataFrame, *columns: str) -> DataFrame:
-    keep = [c for c in ("event_time",) if c in readings.columns]
-    return readings.select(
-        "id", F.unix_micros("arrived_at").alias("arrival_us"), "partition", "offset", *columns, *keep
-    )
-
-
-# -- temperature change alerts ------------------------------------------------
-
-
-# -- small transaction followed by a large one --------------------------------
-
-
 # -- any user function with a state value -------------------------------------
 
 
@@ -114,98 +94,12 @@ def keyed_process_stream(
     )
 
 
-# -- rise alerts with event-time timers ---------------------------------------
-
-RISE_OUTPUT = "partition int, offset long, id string, armed_at long, fire_at long"
-RISE_STATE = (
-    "prev double, run_armed boolean, armed boolean, armed_partition int, armed_offset long, armed_at long, "
-    "buf_ts array<long>, buf_arrival array<long>, buf_partition array<int>, buf_offset array<long>, "
-    "buf_temp array<double>"
-)
-# Largest timeout (ms) handed to Spark; later deadlines simply never fire.
-_MAX_TIMEOUT_MS = 2**62
-
-
-def rise_state(duration: int = 1):
-    """State function: rise timers per sensor, in event-time order.
-
-    Readings wait in state until the watermark makes their order final (no
-    reading at or before their second can still arrive); then they run
-    through the timer rules one by one: a fall cancels the armed timer and
-    starts a new run, the first rise of a run arms ``armed_at + duration``,
-    and a timer fires once event time passes its deadline with no fall at or
-    before it.  An event-time timeout wakes the sensor when the next buffered
-    reading or deadline becomes final, so silent sensors still fire.
-    """
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            prev, run_armed, armed, a_part, a_off, a_at, b_ts, b_arr, b_part, b_off, b_temp = state.get
-        else:
-            prev, run_armed, armed, a_part, a_off, a_at = None, False, False, None, None, None
-            b_ts = b_arr = b_part = b_off = b_temp = []
-        pending = [pd.DataFrame({"timestamp": list(b_ts or []), "arrival_us": list(b_arr or []),
-                                 "partition": list(b_part or []), "offset": list(b_off or []),
-                                 "temperature": list(b_temp or [])})]
-        pending += [c[["timestamp", "arrival_us", "partition", "offset", "temperature"]] for c in chunks]
-        rows = pd.concat(pending, ignore_index=True)
-        watermark_ms = state.getCurrentWatermarkMs()
-        final_upto = (watermark_ms - 1) // 1000 if watermark_ms > 0 else None
-        ready_mask = (rows["timestamp"] <= final_upto) if final_upto is not None else pd.Series(False, index=rows.index)
-        ready = rows[ready_mask]
-        ready = ready.take(np.lexsort([ready[c].to_numpy() for c in ("offset", "partition", "arrival_us", "timestamp")]))
-        fired = []
-        for ts, part, off, temp in zip(ready["timestamp"].tolist(), ready["partition"].tolist(),
-                                       ready["offset"].tolist(), ready["temperature"].tolist()):
-            if armed and ts > a_at + duration:  # the deadline passed before this reading
-                fired.append((a_part, a_off, a_at))
-                armed = False
-            if prev is None:
-                prev = temp
-                continue
-            if temp < prev:
-                armed, run_armed = False, False
-            elif temp > prev and not run_armed:
-                armed, run_armed, a_part, a_off, a_at = True, True, int(part), int(off), int(ts)
-            prev = temp
-        if armed and final_upto is not None and a_at + duration <= final_upto:
-            fired.append((a_part, a_off, a_at))
-            armed = False
-        rest = rows[~ready_mask]
-        state.update(
-            (
-                prev, run_armed, armed, a_part, a_off, a_at,
-                rest["timestamp"].astype("int64").tolist(), rest["arrival_us"].astype("int64").tolist(),
-                rest["partition"].astype("int32").tolist(), rest["offset"].astype("int64").tolist(),
-                rest["temperature"].astype("float64").tolist(),
-            )
-        )
-        deadlines = rest["timestamp"].tolist() + ([a_at + duration] if armed else [])
-        if deadlines:
-            state.setTimeoutTimestamp(min(max(min(deadlines) * 1000, watermark_ms + 1), _MAX_TIMEOUT_MS))
-        if fired:
-            yield pd.DataFrame(
-                {
-                    "partition": np.array([f[0] for f in fired], dtype="int32"),
-                    "offset": np.array([f[1] for f in fired], dtype="int64"),
-                    "id": key[0],
-                    "armed_at": np.array([f[2] for f in fired], dtype="int64"),
-                    "fire_at": np.array([f[2] + duration for f in fired], dtype="int64"),
-                }
-            )
-
-    return step
-
-
-def rise_alerts_stream(readings: DataFrame, duration: int = 1) -> DataFrame:
-    """Streaming rise alerts; ``readings`` must carry an event-time watermark."""
-    return _numeric_readings(readings, "timestamp", "temperature").groupBy("id").applyInPandasWithState(
-        rise_state(duration), RISE_OUTPUT, RISE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
 # -- rise alerts with processing-time timers ----------------------------------
 
+# Arrival order, as plain numbers: rows cross into Python as numeric Arrow
+# columns only (the key travels once per group, not once per row).
+ARRIVAL = ["arrival_us", "partition", "offset"]
+
 RISE_CLOCK_OUTPUT = "partition int, offset long, id string, armed_at_ms long, fired_at_ms long"
 RISE_CLOCK_STATE = (
     "prev double, run_armed boolean, armed boolean, armed_partition int, armed_offset long, "
@@ -267,7 +161,8 @@ def rise_clock_state(duration_ms: int = 1000):
 
 def rise_alerts_clock_stream(readings: DataFrame, duration_ms: int = 1000) -> DataFrame:
     """Streaming rise alerts on processing-time timers."""
-    return _numeric_readings(readings, "temperature").groupBy("id").applyInPandasWithState(
+    rows = readings.select("id", F.unix_micros("arrived_at").alias("arrival_us"), "partition", "offset", "temperature")
+    return rows.groupBy("id").applyInPandasWithState(
         rise_clock_state(duration_ms), RISE_CLOCK_OUTPUT, RISE_CLOCK_STATE, "append",
         GroupStateTimeout.ProcessingTimeTimeout,
     )

@@ -43,6 +43,10 @@ PAIRS = {
     "feed_validation_sensors": (sensor_jobs.feed_validation, sensor_sql.FEED_VALIDATION_SQL),
     "quarantined_lines": (sensor_jobs.quarantined_lines, sensor_sql.QUARANTINED_LINES_SQL),
     "jdbc_upsert_result": (sensor_jobs.jdbc_upsert_result, sensor_sql.JDBC_UPSERT_SQL),
+    "clean_table": (sensor_jobs.clean_table, sensor_sql.CLEAN_TABLE_SQL),
+    "freezing_episodes": (sensor_jobs.freezing_episodes, sensor_sql.FREEZING_EPISODES_SQL),
+    "silences": (sensor_jobs.silences, sensor_sql.SILENCES_SQL),
+    "temperature_table_audit": (sensor_jobs.temperature_table_audit, sensor_sql.TEMPERATURE_AUDIT_SQL),
     "word_count": (word_jobs.word_count, word_sql.WORD_COUNT_SQL),
     "running_word_count": (word_jobs.running_word_count, word_sql.RUNNING_WORD_COUNT_SQL),
     "word_count_per_file": (word_jobs.word_count_per_file, word_sql.WORD_COUNT_PER_FILE_SQL),
@@ -58,7 +62,7 @@ PAIRS = {
 
 # Jobs built on ordered scans: also checked with every sensor split into blocks.
 ORDERED = ["rolling_filter", "routed_readings", "running_temperature_sum", "change_alert_variants",
-           "rise_alerts", "late", "small_then_large"]
+           "rise_alerts", "late", "small_then_large", "freezing_episodes", "silences"]
 
 
 def check(spark, name, folder):

@@ -6,6 +6,7 @@ import os
 import time
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.plans import metric_jobs, sensor_jobs
@@ -91,7 +92,8 @@ def test_upsert_keeps_rows_without_readings(spark, odd_dir):
     assert result.count() == result.select("sensor_id").distinct().count()
 
 
-def test_hash_stream_across_restart_equals_final_content(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("late_first", [False, True])
+def test_hash_stream_across_restart_equals_final_content(spark, odd_dir, tmp_path, late_first):
     from sensorflow.streaming import jobs
 
     from .test_streaming import FEED_ORDER, split_table
@@ -102,6 +104,8 @@ def test_hash_stream_across_restart_equals_final_content(spark, odd_dir, tmp_pat
     store = tmp_path / "store"
     store.mkdir()
     files = split_table(os.path.join(odd_dir, "sensor_feed.parquet"), str(source), "sensor_feed", FEED_ORDER, 4)
+    if late_first:
+        files.reverse()
     ckpt = str(tmp_path / "ckpt")
     folder = str(store)
     for batch in (files[:2], files[2:]):

@@ -1,5 +1,6 @@
 """Stream jobs over several files, with a stop and restart, equal the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.plans import fraud_jobs, sensor_jobs, word_jobs
+from sensorflow.plans import fraud_jobs, metric_jobs, sensor_jobs, word_jobs
 from sensorflow.streaming import jobs
 
 from .compare import frames_match
@@ -72,8 +73,6 @@ def test_table_stored_as_a_folder(spark, odd_dir, tmp_path):
 
 
 def test_extreme_timestamps_do_not_end_a_job(spark, tmp_path):
-    import datetime as dt
-
     # made-up readings at both ends of the 64-bit range
     rows = [(0, i, dt.datetime(2026, 3, 1), f"s, {t}, {20 + i % 3 * 15}") for i, t in enumerate([2**63 - 1, -(2**63), 5, 2**63 - 1])]
     feed = spark.createDataFrame(rows, "partition int, offset long, arrived_at timestamp, line string")
@@ -215,41 +214,36 @@ def test_processing_time_windows_follow_the_batch_clock(spark, odd_dir):
     assert got.sort_index().to_dict() == per_sensor.sort_index().to_dict()
 
 
-def test_rise_alert_stream_equals_batch_within_event_time_range(spark, odd_dir):
-    import pyarrow as pa
+@pytest.mark.parametrize("order", [None, FEED_ORDER])
+def test_rise_alert_stream_equals_batch(spark, odd_dir, order):
+    out = run_twice(spark, odd_dir, "sensor_feed", order, jobs.rise_alert_stream)
+    same(jobs.read_rise_alerts(spark, out, ended=True), sensor_jobs.rise_alerts(spark, odd_dir))
 
-    from sensorflow.operators import alerts
-    from sensorflow.operators.readings import valid_readings
-    from sensorflow.sources.tables import read_table
 
-    root = tempfile.mkdtemp(prefix="run-")
-    source = os.path.join(root, "source")
-    os.makedirs(source)
-    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
-    files = split_table(os.path.join(odd_dir, "sensor_feed.parquet"), source, "sensor_feed", FEED_ORDER, 4)
+def test_rise_timers_wait_for_event_time_and_late_falls_withdraw_alerts(spark, tmp_path):
+    source, out, ckpt = (str(tmp_path / part) for part in ("source", "out", "checkpoint"))
 
-    def job():
-        jobs.rise_alert_stream(spark, source, out, ckpt, lateness="60 days", max_files_per_trigger=1, echo=False)
+    def arrive(part, *lines):
+        # readings made up for the test
+        rows = [(part, i, dt.datetime(2026, 3, 1, 0, part, i), line) for i, line in enumerate(lines)]
+        feed = spark.createDataFrame(rows, "partition int, offset long, arrived_at timestamp, line string")
+        feed.coalesce(1).write.parquet(f"{source}/sensor_feed-{part}.parquet")
+        jobs.rise_alert_stream(spark, source, out, ckpt)
+        return [[r["armed_at"] for r in jobs.read_rise_alerts(spark, out, ended).collect()] for ended in (False, True)]
 
-    for path, piece in files[:2]:
-        pq.write_table(piece, path)
-    job()
-    for path, piece in files[2:]:
-        pq.write_table(piece, path)
-    # a made-up reading far in the future moves event time past every real reading
-    last = files[-1][1]
-    sentinel = pa.table(
-        {"partition": pa.array([0], pa.int32()), "offset": pa.array([10**12], pa.int64()),
-         "arrived_at": pa.array([last.column("arrived_at")[last.num_rows - 1].as_py()], last.schema.field("arrived_at").type),
-         "line": pa.array(["sentinel_0, 8900000000, 0.0"])})
-    pq.write_table(sentinel.cast(last.schema), os.path.join(source, "sensor_feed-999.parquet"))
-    job()
-
-    got = jobs.read_batches(spark, out).filter(F.col("id") != "sentinel_0")
-    readings = valid_readings(read_table(spark, odd_dir, "sensor_feed")).filter(
-        F.abs(F.col("timestamp")) < jobs.EVENT_TIME_LIMIT)
-    expected = alerts.rise_alerts(readings, 1).select("partition", "offset", "id", "armed_at", "fire_at")
-    same(got.select(*expected.columns), expected)
+    assert arrive(0, "a, 100, 1", "a, 101, 2") == [[], [101]]
+    assert arrive(1, "b, 104, 1") == [[101], [101]]
+    assert arrive(2, "a, 102, 0") == [[], []]
+
+
+def test_messages_go_to_their_topics_once_per_row(spark, odd_dir, tmp_path):
+    sent = str(tmp_path / "sent")
+    send = lambda payload, topic: payload.select("value").write.mode("append").parquet(f"{sent}/{topic}")
+    feed = jobs.stream_table(spark, odd_dir, "sensor_feed")  # any stream with these columns will do
+    jobs.publish_readings(spark, feed, str(tmp_path / "readings"), send)
+    same(spark.read.parquet(f"{sent}/sinkTest"), sensor_jobs.kafka_text_payload(spark, odd_dir).select("value"))
+    jobs.publish_tags(spark, odd_dir, str(tmp_path / "tags"), send)
+    same(spark.read.parquet(f"{sent}/metric"), metric_jobs.tag_messages(spark, odd_dir).select("value"))
 
 
 def test_byte_bound_cuts_micro_batches_without_changing_results(spark, odd_dir):
@@ -285,7 +279,6 @@ def test_stream_settings_keep_the_sessions_own_state_provider(spark):
 
 
 def test_wall_clock_rise_timer_fires_after_its_deadline(spark):
-    import datetime as dt
     import time
 
     import pyarrow as pa
