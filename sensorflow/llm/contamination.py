@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.text_arrays import (
     ALPHANUMERIC,
-    ASCII_LOWER,
     span_hashes,
     text_chunks,
     text_of,
@@ -32,8 +31,8 @@ _K1, _B = 1.2, 0.75  # the usual BM25 constants
 
 
 def _words(text: str | None) -> np.ndarray:
-    """Hashes of the lower-cased words of one text."""
-    data = ASCII_LOWER[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
+    """Hashes of the words of one text."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     starts, ends, _ = word_spans(data, np.array([0, len(data)]), ALPHANUMERIC)
     return span_hashes(data, starts, ends)
 
@@ -143,7 +142,6 @@ class ItemIndex:
 
 def _search(index: ItemIndex, data: np.ndarray, offsets: np.ndarray, threshold: float, overlap: float) -> Iterator[tuple]:
     """``(text, item, score, question share, answer share, first word)`` for every verified match of a chunk."""
-    data = ASCII_LOWER[data]
     starts, ends, begins = word_spans(data, offsets, ALPHANUMERIC)
     if not len(starts):
         return
@@ -194,9 +192,9 @@ def contaminated_documents(
     A passage is retrieved for an item if the words they share carry at least
     ``threshold`` of the item's BM25 weight, and counts if it also holds at
     least ``overlap`` of the question's five-word shingles and, where there is
-    an answer, of the answer's.  Case and punctuation do not matter.  Returns
-    ``id_col``, ``item_col``, ``score``, ``question_overlap``,
-    ``answer_overlap`` and ``passage_word`` (where the best passage begins).
+    an answer, of the answer's.  Punctuation and case, in any script, do not
+    matter.  Returns ``id_col``, ``item_col``, ``score``,
+    ``question_overlap``, ``answer_overlap`` and ``passage_word`` (where the best passage begins).
 
     The index goes to every task.  Items beyond ``index_bytes`` of text are
     searched in several passes, each with an index within that bound and with
@@ -210,8 +208,8 @@ def contaminated_documents(
     prepare(spark)
     wanted = items.select(
         F.col(item_col).alias("item"),
-        F.col(question_col).alias("question"),
-        (F.col(answer_col) if answer_col else F.lit(None).cast("string")).alias("answer"),
+        F.lower(question_col).alias("question"),
+        (F.lower(answer_col) if answer_col else F.lit(None).cast("string")).alias("answer"),
     )
     size = wanted.agg(F.sum(F.length(F.concat_ws("", "question", "answer")))).first()[0] or 0
     passes = 1 + size // index_bytes
@@ -242,7 +240,7 @@ def contaminated_documents(
                         ["id", "item", "score", "question", "answer", "word"],
                     )
 
-        return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
+        return docs.select(F.col(id_col), F.lower(text_col)).mapInArrow(run, schema)
 
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -82,7 +82,7 @@ def test_license_phrases_and_notices(spark):
 
 
 def test_benchmark_items_are_found_in_any_case_and_place(spark):
-    item = "Which river flows through the old town of Exampleton and where does it meet the sea"
+    item = "Which river flows through the old town of Éxampleñon and où does it reach the émeraude sea"
     filler = "some other words that say nothing of interest at all " * 30
     docs = [
         (1, filler + item.upper() + "! " + filler), (2, filler), (3, None), (4, ""), (5, item), (5, item),
