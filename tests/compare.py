@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 PROJECT_TABLES = ("sensor_feed", "text_lines", "card_transactions", "metric_tags", "sensor_temperatures")
@@ -44,7 +45,9 @@ def _normalize(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _plain(value):
-    """Dates as epoch microseconds at midnight UTC, pandas NA as None."""
+    """Dates as epoch microseconds at midnight UTC, arrays as lists, pandas NA as None."""
+    if isinstance(value, np.ndarray):
+        return value.tolist()
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, datetime.datetime):
