@@ -11,11 +11,17 @@ unique drop out, the others go on to a greater length:
 2. The windows around the kept positions are named at full length, and Spark
    sorts them again.  Each window that an earlier document also holds is
    covered.
+
+A passage may stand in a large share of all documents.  Each task therefore
+sends on only what other tasks must know of a string, and windows around very
+common strings are dealt out by their own names, not by the string's.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,9 @@ from sensorflow.llm.text_arrays import mix, text_chunks, window_hashes
 from sensorflow.session import prepare
 
 SEED_BYTES = 16
+COMMON_SHARE = 20_000  # a string is common if it has over one in so many picked positions ...
+LEAST_COMMON = 50  # ... and is met this often in the sample
+_SAMPLE_ROWS = 5_000
 _FLUSH_ROWS = 500_000
 _NO_ID = -(1 << 63)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -36,7 +45,7 @@ _POSITION = np.uint64(0xFFFFFFFF)
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress integers plane by plane; high bytes that repeat cost little."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes).tobytes())
 
 
@@ -85,28 +94,44 @@ def _by_bucket(names: np.ndarray, count: int) -> tuple[np.ndarray, Iterator[tupl
     return order, ((b, slice(edges[b], edges[b + 1])) for b in range(count) if edges[b] < edges[b + 1])
 
 
+def _proven(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which rows need no further proof that their string is shared; rows are sorted by name and id.
+
+    Where a name has two ids, its first and last row prove that to every other task.
+    """
+    change = names[1:] != names[:-1]
+    first, last = np.r_[True, change], np.r_[change, True]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+    return np.repeat(ids[starts] < ids[ends], ends - starts + 1) & ~first & ~last
+
+
 def _shared_positions(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """``(id, places)``: the picked positions whose string occurs in two documents or more."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
+        def packed(bucket: int | None, names: np.ndarray | None, ids: np.ndarray, places: np.ndarray) -> tuple:
+            owners, owner = np.unique(ids, return_inverse=True)
+            return (
+                zlib.crc32(owners) % buckets if bucket is None else bucket,
+                None if names is None else _pack(np.diff(names, prepend=np.uint64(0))),
+                _pack(owners),
+                _pack(owner.astype(np.uint32)),
+                _pack(places),
+            )
+
         def flush() -> Iterator[pa.RecordBatch]:
             names, ids, places = (np.concatenate(parts) for parts in zip(*held, strict=True))
             held.clear()
+            order = np.lexsort((ids, names))
+            names, ids, places = names[order], ids[order], places[order]
+            proven = _proven(names, ids)
+            rows = [packed(None, None, ids[proven], places[proven])] if proven.any() else []
+            names, ids, places = names[~proven], ids[~proven], places[~proven]
             order, parts = _by_bucket(names, buckets)
-            owners, owner = np.unique(ids, return_inverse=True)
-            names, owner, places = names[order], owner[order].astype(np.uint32), places[order]
-            rows = []
-            for b, part in parts:
-                local, index = np.unique(owner[part], return_inverse=True)
-                rows.append((
-                    b,
-                    _pack(np.diff(names[part], prepend=np.uint64(0))),
-                    _pack(owners[local]),
-                    _pack(index.astype(np.uint32)),
-                    _pack(places[part]),
-                ))
+            names, ids, places = names[order], ids[order], places[order]
+            rows += [packed(b, names[part], ids[part], places[part]) for b, part in parts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
                 ["bucket", "names", "ids", "owner", "places"],
@@ -132,12 +157,12 @@ def _shared_positions(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         held = []
         for batch in batches:
             for row in batch.to_pylist():
-                ids = _unpack(row["ids"], np.int64)
-                held.append((
-                    np.cumsum(_unpack(row["names"], np.uint64), dtype=np.uint64),
-                    ids[_unpack(row["owner"], np.uint32)],
-                    _unpack(row["places"], np.uint64),
-                ))
+                ids = _unpack(row["ids"], np.int64)[_unpack(row["owner"], np.uint32)]
+                places = _unpack(row["places"], np.uint64)
+                if row["names"] is None:  # known to be shared
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places.view(np.int64))], ["id", "place"])
+                else:
+                    held.append((np.cumsum(_unpack(row["names"], np.uint64), dtype=np.uint64), ids, places))
         if not held:
             return
         names, ids, places = (np.concatenate(parts) for parts in zip(*held, strict=True))
@@ -159,23 +184,77 @@ def _shared_positions(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     )
 
 
-def _gram_names(raw: bytes, at: np.ndarray) -> np.ndarray:
+def _gram_names(raw: bytes | np.ndarray, at: np.ndarray) -> np.ndarray:
     """A name for each ``SEED_BYTES``-byte string of ``raw`` at the given positions."""
+    if not len(at):
+        return np.zeros(0, np.uint64)
     grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), SEED_BYTES)[at]
     halves = np.ascontiguousarray(grams).view(np.uint64)
     return mix(mix(halves[:, 0].copy()) + halves[:, 1])
 
 
-def _merge(owner: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join the windows ``start`` to ``start + length`` of each owner that touch; both are sorted."""
-    new = np.r_[True, (owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + length)]
-    first = np.flatnonzero(new)
-    last = np.r_[first[1:], len(start)] - 1
-    return owner[first], start[first], start[last] + length
+def _common_strings(docs: DataFrame, length: int) -> np.ndarray:
+    """Names of very common strings, estimated on a sample; at most ``COMMON_SHARE``.
+
+    They only decide how windows are dealt out, not what is found.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_chunks(batch.column(0)):
+                at = picked_positions(data, offsets, length, SEED_BYTES)[1]
+                names, counts = np.unique(_gram_names(data, at), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], ["name", "n"])
+
+    some = docs.select("text").sample(min(1.0, _SAMPLE_ROWS / max(1, docs.count())), seed=1)
+    picked = some.mapInArrow(pick, "name long, n long").checkpoint()
+    total = picked.agg(F.sum("n")).first()[0] or 0
+    common = picked.groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") > max(LEAST_COMMON, total / COMMON_SHARE))
+    return np.sort(np.array([row["name"] for row in common.collect()], np.int64).view(np.uint64))
+
+
+def _windows(content: bytes, sizes: np.ndarray, ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``(name, id, start)`` of every window of joined pieces."""
+    windows = sizes - length + 1
+    piece = np.repeat(np.arange(len(sizes)), windows)
+    within = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = np.repeat(np.cumsum(sizes) - sizes, windows) + within
+    return window_hashes(_BYTES[np.frombuffer(content, np.uint8)], length)[at], ids[piece], starts[piece] + within
+
+
+def _held_earlier(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows a smaller id has as well."""
+    order = np.argsort(names)
+    change = names[order][1:] != names[order][:-1]
+    groups = np.flatnonzero(np.r_[True, change]) if len(names) else np.zeros(0, np.int64)
+    found = np.zeros(len(names), dtype=bool)
+    if len(names):
+        earliest = np.repeat(np.minimum.reduceat(ids[order], groups), np.diff(np.r_[groups, len(names)]))
+        found[order] = ids[order] > earliest
+    return found
+
+
+def _spans(ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(id, start, stop)`` of the windows at ``starts``, joined where they touch."""
+    order = np.lexsort((starts, ids))
+    ids, starts = ids[order], starts[order]
+    first = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + length)]) if len(ids) else order
+    last = np.r_[first[1:], len(ids)] - 1 if len(ids) else order
+    return ids[first], starts[first], starts[last] + length
 
 
 def _covered(docs: DataFrame, shared: DataFrame, length: int, buckets: int) -> DataFrame:
     """``(id, start, stop)``: byte ranges of windows that an earlier document holds too."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_strings(docs, length))  # at most COMMON_SHARE names
+    columns = ["bucket", "ids", "starts", "sizes", "content", "names"]
+
+    def row(bucket: int, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, content: bytes = b"",
+            names: np.ndarray | None = None) -> pa.RecordBatch:
+        """Whole pieces, then windows by ``names``; without names, spans that are known to be covered."""
+        packed = zstandard.ZstdCompressor(level=1).compress(content)
+        values = (bucket, _pack(ids), _pack(starts), _pack(sizes), packed, None if names is None else _pack(names))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([v], t) for v, t in zip(values, (pa.int32(), *[pa.binary()] * 5), strict=True)], columns
+        )
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]] = []
@@ -184,17 +263,31 @@ def _covered(docs: DataFrame, shared: DataFrame, length: int, buckets: int) -> D
             names, ids, starts = (np.concatenate([h[i] for h in held]) for i in range(3))
             pieces = [piece for h in held for piece in h[3]]
             held.clear()
-            order, parts = _by_bucket(names, buckets)
-            for b, part in parts:
-                here = order[part]
-                chosen = [pieces[i] for i in here.tolist()]
-                sizes = np.fromiter(map(len, chosen), np.int64, len(chosen))
-                content = zstandard.ZstdCompressor(level=1).compress(b"".join(chosen))
-                row = (b, _pack(ids[here]), _pack(starts[here]), _pack(sizes), content)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v], t) for v, t in zip(row, (pa.int32(), *[pa.binary()] * 4), strict=True)],
-                    ["bucket", "ids", "starts", "sizes", "content"],
-                )
+            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+            often = np.isin(names, common.value)
+            again = _windows(b"".join(compress(pieces, often.tolist())), sizes[often], ids[often], starts[often], length)
+            known = _held_earlier(*again[:2])  # covered, whatever other tasks hold
+            if known.any():
+                owner, start, stop = _spans(again[1][known], again[2][known], length)
+                yield row(zlib.crc32(owner) % buckets, owner, start, stop - start)
+            again_names, again_ids, again_starts = (column[~known] for column in again)
+            rare = np.flatnonzero(~often)
+            rare = rare[np.argsort(names[rare])]
+            which = _buckets(again_names, buckets)
+            order = np.argsort(which, kind="stable")  # neighbours stay together, which packs well
+            bounds = np.arange(buckets + 1, dtype=np.uint64)
+            rare_at, again_at = np.searchsorted(_buckets(names[rare], buckets), bounds), np.searchsorted(which[order], bounds)
+            for b in range(buckets):
+                here, there = rare[rare_at[b] : rare_at[b + 1]], order[again_at[b] : again_at[b + 1]]
+                if len(here) or len(there):
+                    yield row(
+                        b,
+                        np.r_[ids[here], again_ids[there]],
+                        np.r_[starts[here], again_starts[there]],
+                        sizes[here],
+                        b"".join([pieces[i] for i in here.tolist()]),
+                        again_names[there],
+                    )
 
         size = 0
         for batch in batches:
@@ -218,35 +311,27 @@ def _covered(docs: DataFrame, shared: DataFrame, length: int, buckets: int) -> D
             yield from flush()
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, ids, starts = [], [], []
+        held = []
         for batch in batches:
-            for row in batch.to_pylist():
-                sizes = _unpack(row["sizes"], np.int64)
-                data = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["content"]), np.uint8)
-                windows = sizes - length + 1
-                piece = np.repeat(np.arange(len(sizes)), windows)
-                within = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-                at = np.repeat(np.cumsum(sizes) - sizes, windows) + within
-                names.append(window_hashes(_BYTES[data], length)[at])
-                ids.append(_unpack(row["ids"], np.int64)[piece])
-                starts.append(_unpack(row["starts"], np.int64)[piece] + within)
-        if not names:
+            for part in batch.to_pylist():
+                ids, starts = _unpack(part["ids"], np.int64), _unpack(part["starts"], np.int64)
+                sizes = _unpack(part["sizes"], np.int64)
+                if part["names"] is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, starts, starts + sizes)], ["id", "start", "stop"])
+                    continue
+                content, whole = zstandard.ZstdDecompressor().decompress(part["content"]), len(sizes)
+                held.append(_windows(content, sizes, ids[:whole], starts[:whole], length))
+                held.append((_unpack(part["names"], np.uint64), ids[whole:], starts[whole:]))
+        if not held:
             return
-        name, owner, start = np.concatenate(names), np.concatenate(ids), np.concatenate(starts)
-        names.clear(), ids.clear(), starts.clear()
-        order = np.argsort(name)
-        groups = np.flatnonzero(np.r_[True, name[order][1:] != name[order][:-1]])
-        earliest = np.repeat(np.minimum.reduceat(owner[order], groups), np.diff(np.r_[groups, len(name)]))
-        later = order[owner[order] > earliest]
-        owner, start = owner[later], start[later]
-        order = np.lexsort((start, owner))
-        if len(order):
-            columns = _merge(owner[order], start[order], length)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "start", "stop"])
+        names, ids, starts = (np.concatenate(parts) for parts in zip(*held, strict=True))
+        held.clear()
+        later = _held_earlier(names, ids)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in _spans(ids[later], starts[later], length)], ["id", "start", "stop"])
 
     return (
         docs.join(shared, "id")  # all columns, so that the texts' shuffle also serves the last join
-        .mapInArrow(around, "bucket int, ids binary, starts binary, sizes binary, content binary")
+        .mapInArrow(around, "bucket int, ids binary, starts binary, sizes binary, content binary, names binary")
         .repartitionById(buckets, "bucket")
         .mapInArrow(cover, "id long, start long, stop long")
     )

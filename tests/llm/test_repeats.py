@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from sensorflow.llm import repeats
 from sensorflow.llm.repeats import remove_repeats
 
 
@@ -30,7 +33,11 @@ def test_odd_texts(odd_docs):
     check(odd_docs.where("length(text) < 10000 or text is null"))
 
 
-def test_shared_passages_of_all_lengths(spark):
+@pytest.mark.parametrize("common", [0, 10**9])
+def test_shared_passages_of_all_lengths(spark, monkeypatch, common):
+    """With every repeated string taken as very common, and with none."""
+    monkeypatch.setattr(repeats, "LEAST_COMMON", common)
+    monkeypatch.setattr(repeats, "_FLUSH_ROWS", 400)
     dice = random.Random(3)
     prose = lambda n: "".join(dice.choice("abcdeé \n") for _ in range(n))
     passages = [prose(n) for n in (30, 49, 50, 51, 80, 400)] + ["ab" * 60, "x" * 200]
