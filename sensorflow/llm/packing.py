@@ -6,6 +6,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,41 +20,52 @@ from sensorflow.session import prepare
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def difference(sizes: list[int], windows: int) -> tuple[np.ndarray, list[list[int]]]:
-    """Deal the sizes into ``windows`` near-equal sums; return the sums and each window's items.
+def difference(sizes: list[int], windows: int) -> list[tuple[int, object]]:
+    """Deal the sizes into ``windows`` near-equal sums; return ``(sum, items)`` of each filled one, fullest first.
 
     Every item starts as a partial partition with one filled window.  The two
     partitions with the largest imbalances are merged over and over, the
-    fullest window of one with the emptiest of the other.
+    fullest window of one with the emptiest of the other.  Items of merged
+    windows are nested pairs; ``leaves`` lists them.
     """
-    if not sizes:
-        return np.zeros(windows, np.int64), [[] for _ in range(windows)]
-    heap = []
-    for item, size in enumerate(sizes):
-        sums = np.zeros(windows, np.int64)
-        sums[0] = size
-        heap.append((-size, item, sums, [[item], *([] for _ in range(windows - 1))]))
+    heap = [(-size, item, [(size, item)]) for item, size in enumerate(sizes)]
     heapq.heapify(heap)
     made = len(heap)
     while len(heap) > 1:
-        _, _, sums, held = heapq.heappop(heap)
-        _, _, others, theirs = heapq.heappop(heap)
-        sums = sums + others[::-1]
-        held = [a + b for a, b in zip(held, reversed(theirs), strict=True)]
-        order = np.argsort(-sums, kind="stable")
-        sums, held = sums[order], [held[i] for i in order]
-        heapq.heappush(heap, (-int(sums[0] - sums[-1]), made, sums, held))
+        _, _, ours = heapq.heappop(heap)
+        _, _, theirs = heap[0]
+        # Only so many windows of either side meet a filled one.
+        shared = max(0, len(ours) + len(theirs) - windows)
+        alone, others = len(ours) - shared, len(theirs) - shared
+        merged = [(a + b, (x, y)) for (a, x), (b, y) in zip(ours[alone:], reversed(theirs[others:]), strict=True)]
+        merged += ours[:alone]
+        merged += theirs[:others]
+        merged.sort(key=itemgetter(0), reverse=True)
+        emptiest = merged[-1][0] if len(merged) == windows else 0
+        heapq.heapreplace(heap, (emptiest - merged[0][0], made, merged))
         made += 1
-    return heap[0][2], heap[0][3]
+    return heap[0][2] if heap else []
+
+
+def leaves(nested: object) -> list[int]:
+    """The items of nested pairs, of any depth."""
+    found, waiting = [], [nested]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, tuple):
+            waiting.extend(node)
+        else:
+            found.append(node)
+    return found
 
 
 def pack_windows(sizes: list[int], capacity: int) -> list[list[int]]:
     """Items of each window; the window count rises until no sum exceeds the capacity."""
     windows = max(1, -(-sum(sizes) // capacity))
     while True:
-        sums, held = difference(sizes, windows)
-        if sums.max(initial=0) <= capacity:
-            return [items for items in held if items]
+        dealt = difference(sizes, windows)
+        if not dealt or dealt[0][0] <= capacity:
+            return [leaves(items) for _, items in dealt]
         windows += 1
 
 

@@ -85,7 +85,8 @@ class BatchTokenizer:
         ends = np.r_[starts[1:], len(data)] if len(starts) else starts
         names, example, index = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         keys = names.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+        coded = list(map(self.known.get, keys))
+        new = [i for i, ids in enumerate(coded) if ids is None]
         if new:
             raw = data.tobytes()
             if len(self.known) + len(new) > self.most_words:
@@ -94,7 +95,7 @@ class BatchTokenizer:
             at = example[new]
             words = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
             self._learn([keys[i] for i in new], words)
-        coded = [self.known[key] for key in keys]
+            coded = [self.known[key] for key in keys]
         if not coded:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
