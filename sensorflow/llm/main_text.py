@@ -33,7 +33,9 @@ BLOCKS = frozenset(
     "td tfoot th thead tr ul".split()
 )
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote dd dt td th figcaption summary".split())
-NEVER_TEXT = frozenset("aside button dialog fieldset footer form head menu nav search".split())
+NEVER_TEXT = frozenset("aside button dialog footer head menu nav search".split())
+FORMS = frozenset("fieldset form".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag in the key's place ends an open element named in the value.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 _SCOPES = frozenset("ul ol menu dl table".split())
@@ -47,41 +49,51 @@ OTHER_PARTS = frozenset(
 )
 OTHER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 _NEGATIONS = frozenset("has with no without".split())
+# Texts beside an article that may well be longer than it.
+BESIDE_ARTICLES = frozenset("comment comments commentlist disqus recommended related replies reply respond".split())
+LEAST_PROSE = 25  # characters; shorter texts are often labels
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "inside", "score", "size", "linked", "links", "kept")
+    __slots__ = (
+        "tag", "parent", "dropped", "doubts", "inside", "score", "size", "linked", "links", "kept",
+        "prose", "free", "free_marked", "marks",
+    )
 
-    def __init__(self, tag: str, parent: _Element | None, other: bool, inside: bool) -> None:
-        self.tag, self.parent, self.inside = tag, parent, inside
+    def __init__(self, tag: str, parent: _Element | None, other: bool, doubts: frozenset[str], inside: bool) -> None:
+        self.tag, self.parent, self.doubts, self.inside = tag, parent, doubts, inside
         self.dropped = other or (parent is not None and parent.dropped)
         self.score, self.size, self.linked, self.links, self.kept = 0.0, 0, 0, 0, False
+        self.prose, self.free, self.free_marked, self.marks = 0.0, 0.0, 0.0, ""
 
 
-def _is_other_part(tag: str, more: str, inside: bool) -> tuple[bool, bool]:
-    """Whether an element's tag and attributes rule it out, and whether they mark the article."""
+def _is_other_part(tag: str, more: str, inside: bool) -> tuple[bool, frozenset[str], bool]:
+    """Whether an element is ruled out, words that speak against it, and whether it is marked as the article."""
+    none = frozenset()
     if tag in NEVER_TEXT or (tag == "header" and not inside):
-        return True, False
+        return True, none, False
+    doubts = frozenset(["form"]) if tag in FORMS else none
     if "=" not in more and "hidden" not in more:
-        return False, False
+        return False, doubts, False
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(more)}
     role = found.get("role", "").lower()
     hidden = re.search(r"(?:^|\s)hidden(?:\s|$)", _ATTRIBUTE.sub(" ", more)) is not None
     hidden = hidden or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
     if tag in ("html", "body", "article", "main"):
-        return hidden and tag in ("article", "main"), role == "main"
+        return hidden and tag in ("article", "main"), none, role == "main"
     for name in f"{found.get('class', '')} {found.get('id', '')}".split():
         words = set(re.split(r"[-_:]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
-        if words & OTHER_PARTS and not words & _NEGATIONS:
-            return True, False
-        if "header" in words and not inside and not words & _NEGATIONS:
-            return True, False
-    return hidden or role in OTHER_ROLES, role == "main"
+        if not words & _NEGATIONS:
+            doubts |= words & OTHER_PARTS
+            doubts |= {"header"} & words if not inside else none
+    if role == "form":
+        doubts |= {"form"}
+    return hidden or (role in OTHER_ROLES and role != "form"), doubts, role == "main"
 
 
 def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
     """The page's block elements and its text blocks ``(text, element, link characters)``, in page order."""
-    root = _Element("html", None, False, False)
+    root = _Element("html", None, False, frozenset(), False)
     elements, stack, blocks = [root], [root], []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -128,15 +140,17 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
                 in_link = False
                 leave({tag})
         else:
-            other, article = _is_other_part(tag, token["more"], stack[-1].inside)
-            if tag not in BLOCKS and (not other or token["more"].endswith("/")):
+            if tag in VOID:
+                continue
+            other, doubts, article = _is_other_part(tag, token["more"], stack[-1].inside)
+            if tag not in BLOCKS and (not (other or doubts) or token["more"].endswith("/")):
                 continue
             flush()
             if tag in BLOCKS and stack[-1].tag == "p":
                 stack.pop()
             if tag in _ENDS:
                 leave(set(_ENDS[tag].split()), _SCOPES)
-            element = _Element(tag, stack[-1], other, stack[-1].inside or article or tag in ("article", "main"))
+            element = _Element(tag, stack[-1], other, doubts, stack[-1].inside or article or tag in ("article", "main"))
             if article:
                 element.tag = "main"
             elements.append(element)
@@ -147,22 +161,81 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
     return elements, blocks
 
 
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+
+
+def _settle_doubts(elements: list[_Element], blocks: list[tuple[str, _Element, int]]) -> None:
+    """Drop the elements that their names or forms speak against, unless they hold the article.
+
+    Themes name wrappers of whole pages after a part inside, page builders call
+    every paragraph a widget, and some servers put each page in one form.
+    """
+    if not any(element.doubts for element in elements):
+        return
+    for text, element, linked in blocks:
+        if not element.dropped and (element.inside or len(text) >= LEAST_PROSE):
+            points = _points(text, linked)
+            element.prose += points
+            element.free += points
+            element.free_marked += points * element.inside
+    widgets = 0.0
+    for element in reversed(elements):
+        if element.dropped:
+            continue
+        if element.tag in ("article", "main") and element.marks != "main":
+            element.marks = element.tag
+        parent = element.parent
+        if parent is None:
+            continue
+        parent.prose += element.prose
+        if element.marks == "main" or not parent.marks:
+            parent.marks = element.marks
+        if not element.doubts:
+            parent.free += element.free
+            parent.free_marked += element.free_marked
+        elif element.doubts == {"widget"}:
+            widgets += element.free
+    # Text that nothing speaks against, and its part in a marked article.
+    free, free_marked, most = elements[0].free, elements[0].free_marked, elements[0].prose / 2
+    for element in elements[1:]:
+        element.dropped = element.dropped or element.parent.dropped
+        if element.dropped or not element.doubts:
+            continue
+        much = element.prose > most or (element.doubts == {"widget"} and widgets > most)
+        if element.marks == "main":
+            holds = True
+        elif element.doubts & BESIDE_ARTICLES:
+            holds = much and not free
+        elif element.marks:
+            holds = much or not free_marked
+        else:
+            holds = much and (element.inside or not free_marked)
+        if holds:
+            free += element.free
+            free_marked += element.free_marked
+        else:
+            element.dropped = True
+
+
 def main_text(html: str | None) -> str:
     """The article of one page as plain text; empty if there is none.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out.  White space inside a block becomes one
+    and reader comments are left out.  An element that only its name or a form
+    speaks against stays if it holds the article.  White space inside a block becomes one
     space, and blocks are joined by one space in page order.
     """
     if not html:
         return ""
     elements, blocks = _parse(html)
+    _settle_doubts(elements, blocks)
     for text, element, linked in blocks:
         element.size += len(text)
         element.linked += linked
         if element.dropped:
             continue
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+        points = _points(text, linked)
         around = element.parent if element.tag in PARAGRAPHS and element.parent else element
         level = 0
         while around is not None and level < 6:

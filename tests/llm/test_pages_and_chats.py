@@ -36,6 +36,22 @@ def test_main_text_of_odd_pages():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+PROSE = "<h1>Title</h1><p>First paragraph, long enough, with commas.</p><p>Second one, also of some length.</p>"
+PROSE_TEXT = "Title First paragraph, long enough, with commas. Second one, also of some length."
+
+
+def test_wrappers_named_after_other_parts_keep_their_article():
+    side = '<div class="sidebar"><p>Side text, which is of some length.</p></div>'
+    comments = f'<div class="comments"><p>{"A reader says, at length, much. " * 20}</p></div>'
+    assert main_text(f'<div class="content-sidebar-wrap"><main>{PROSE}</main>{side}</div>') == PROSE_TEXT
+    assert main_text(f'<div class="elementor-widget-container">{PROSE}</div>') == PROSE_TEXT
+    assert main_text(f'<form action="x"><input type="hidden" class="menu"><nav>n</nav><div>{PROSE}</div>{side}</form>') == PROSE_TEXT
+    assert main_text(f'<div class="comments-open">{PROSE}{comments}</div>') == PROSE_TEXT
+    assert main_text(f"<article>{PROSE}</article>{comments}") == main_text(f"<div>{PROSE}</div>{comments}") == PROSE_TEXT
+    assert main_text("<form><label>User</label><input><label>Password</label></form>") == ""
+    assert main_text('<article>one <img class="banner" src="x"> two</article>') == "one two"
+
+
 def test_pages_keep_id_and_url(spark):
     pages = spark.createDataFrame([(1, "u", BLOG, "x"), (2, None, None, None)], "page_id long, url string, html string, text string")
     rows = {r.page_id: r for r in extract_main_text(pages).collect()}
