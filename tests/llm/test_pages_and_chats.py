@@ -52,6 +52,12 @@ def test_wrappers_named_after_other_parts_keep_their_article():
     assert main_text('<article>one <img class="banner" src="x"> two</article>') == "one two"
 
 
+def test_text_after_drawings_and_custom_elements_stays():
+    for tag in ('<svg class="i" aria-label="a > b"/>', "<math />", "<svg-icon></svg-icon>", "<title-bar>", "<select-box x='1'>"):
+        assert main_text(f"<article><p>one {tag} two</p><p>three</p></article>") == "one two three"
+    assert main_text("<article>one <svg><text>no</text></svg> two <SELECT\n><option>no</select> three</article>") == "one two three"
+
+
 def test_pages_keep_id_and_url(spark):
     pages = spark.createDataFrame([(1, "u", BLOG, "x"), (2, None, None, None)], "page_id long, url string, html string, text string")
     rows = {r.page_id: r for r in extract_main_text(pages).collect()}
