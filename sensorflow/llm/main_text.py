@@ -1,8 +1,9 @@
 """The main text of web pages, found by scoring the page tree.
 
 Every paragraph gives points for its length and commas, less its share of link
-text, to the elements around it.  The best element is the article; siblings
-that score well belong to it.
+text, to the elements around it.  The best element is the article, or lies in
+it.  Where no element is marked as the article, all text around the best one
+belongs to it that is not ruled out as another part of the page.
 """
 
 from __future__ import annotations
@@ -254,20 +255,33 @@ def main_text(html: str | None) -> str:
     if not candidates:
         return ""
     best = max(candidates, key=lambda e: e.score * (1 - e.linked / max(e.size, 1)))
-    around = best
+    holders, around = {best: None}, best.parent  # from the inside out
     while around is not None:
-        if around.tag in ("article", "main"):
-            best = around
-            break
+        holders[around] = None
         around = around.parent
+    marked = next((e for e in holders if e.tag in ("article", "main")), None)
+    best = marked or best
+    widgets = any(e.doubts == {"widget"} for e in holders)
+    within = {best}
+    for element in elements[1:]:
+        if element.parent in within:
+            within.add(element)
+        elif element.doubts and element not in holders and not (widgets and element.doubts == {"widget"}):
+            element.dropped = True  # the best element lies elsewhere
+        element.dropped = element.dropped or element.parent.dropped
     for element in elements:
         sibling = (
-            element.parent is best.parent
+            marked is not None
+            and element.parent is marked.parent
             and element.parent is not None
-            and (element.score >= max(3, 0.2 * best.score) or (element.tag in PARAGRAPHS and element.size > 80))
+            and (
+                element.parent.inside
+                or element.score >= max(3, 0.2 * marked.score)
+                or (element.tag in PARAGRAPHS and element.size > 80)
+            )
         )
         element.kept = not element.dropped and (
-            element is best or sibling or (element.parent is not None and element.parent.kept)
+            marked is None or element is marked or sibling or (element.parent is not None and element.parent.kept)
         )
     return " ".join(text for text, element, _ in blocks if element.kept)
 

@@ -52,6 +52,17 @@ def test_wrappers_named_after_other_parts_keep_their_article():
     assert main_text('<article>one <img class="banner" src="x"> two</article>') == "one two"
 
 
+def test_short_parts_beside_the_best_element_stay():
+    body = "".join(f"<p>Paragraph {i}, long enough, with commas.</p>" for i in range(4))
+    text = " ".join(f"Paragraph {i}, long enough, with commas." for i in range(4))
+    links = "<ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul>"
+    page = f'<div id="content"><h1>Title</h1>By the way<div class="body">{body}</div><p>The end.</p>{links}</div>'
+    assert main_text(page) == f"Title By the way {text} The end."
+    assert main_text(f"<main><h1>Title</h1><article>{body}</article></main>") == f"Title {text}"
+    widgets = "".join(f'<div class="widget"><div class="widget-container"><p>Part {i}, with some more words.</p></div></div>' for i in range(4))
+    assert main_text(f"<div>{widgets}</div>") == " ".join(f"Part {i}, with some more words." for i in range(4))
+
+
 def test_text_after_drawings_and_custom_elements_stays():
     for tag in ('<svg class="i" aria-label="a > b"/>', "<math />", "<svg-icon></svg-icon>", "<title-bar>", "<select-box x='1'>"):
         assert main_text(f"<article><p>one {tag} two</p><p>three</p></article>") == "one two three"
