@@ -4,11 +4,15 @@ Every run of three words that a template also has is a vote for the template
 at the diagonal *text position minus template position*.  Votes of an intact
 copy share one diagonal; a few added or missing words move it a little, so
 neighbouring diagonals are merged.
+
+Licenses of one family differ in a word or two.  So a notice must also agree
+with its template in the words that tell licenses apart (``telling_words``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -61,6 +65,37 @@ NOTICES = (
 )
 
 
+# Words that change which license a notice names; some are written as two.
+_TELLING = {
+    "affero": "affero", "agpl": "affero", "lesser": "lesser", "lgpl": "lesser", "gnu library": "lesser",
+    "noncommercial": "noncommercial", "non commercial": "noncommercial",
+    "sharealike": "sharealike", "share alike": "sharealike",
+    "noderivatives": "noderivatives", "no derivatives": "noderivatives",
+    "noderivs": "noderivatives", "no derivs": "noderivatives",
+    "attribution nc": "noncommercial", "attribution sa": "sharealike", "attribution nd": "noderivatives",
+    "nc sa": "sharealike", "nc nd": "noderivatives",
+}
+_NUMBER = re.compile(r"v?(\d{1,2})")
+_BEFORE_NUMBER = frozenset("license v version".split())
+
+
+def telling_words(words: Sequence[str]) -> list[tuple[int, str | None, int | None]]:
+    """``(place, word, version)`` of the words that tell licenses apart; either word or version is null.
+
+    Only the first number of a version counts: 2 and 2.0 are the same.
+    """
+    found = []
+    for i, word in enumerate(words):
+        before = words[i - 1] if i else ""
+        told = _TELLING.get(word) or _TELLING.get(f"{before} {word}")
+        number = _NUMBER.fullmatch(word)
+        if told:
+            found.append((i, told, None))
+        elif number and (word[0] == "v" or before in _BEFORE_NUMBER):
+            found.append((i, None, int(number[1])))
+    return found
+
+
 def _scan(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word bounds and the hashes and first words of all runs of three inside one text."""
     starts, ends, begins = word_spans(data, offsets, ALPHANUMERIC)
@@ -72,26 +107,31 @@ def _scan(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, ends, begins, runs[first], first
 
 
-def _runs_of(text: str) -> tuple[np.ndarray, list[str]]:
-    """Hashes and words of a template's runs."""
+def _runs_of(text: str) -> tuple[np.ndarray, list[str], list[str]]:
+    """Hashes and words of a template's runs, and all its words."""
     raw = text.encode().lower()
     data = np.frombuffer(raw, np.uint8)
     starts, ends, _, runs, first = _scan(data, np.array([0, len(data)]))
     words = [raw[a:b].decode() for a, b in zip(starts, ends, strict=True)]
-    return runs, [" ".join(words[i : i + RUN]) for i in first]
+    return runs, [" ".join(words[i : i + RUN]) for i in first], words
 
 
-def _template_table(spark: SparkSession, templates: tuple[Template, ...]) -> tuple[np.ndarray, DataFrame]:
-    rows, hashes = [], []
+def _template_table(spark: SparkSession, templates: tuple[Template, ...]) -> tuple[np.ndarray, int, DataFrame]:
+    """Hashes of all runs, the words of the longest template, and a row per run."""
+    rows, hashes, longest = [], [], 0
     for number, template in enumerate(templates):
-        runs, words = _runs_of(template.text)
+        runs, texts, words = _runs_of(template.text)
         hashes.append(runs)
+        longest = max(longest, len(words))
+        telling = telling_words(words)
+        told = sorted({word for _, word, _ in telling if word})
+        version = next((version for _, _, version in telling if version is not None), None)
         rows += [
-            (number, template.label, template.exact, len(runs), at, int(run), text)
-            for at, (run, text) in enumerate(zip(runs.view(np.int64), words, strict=True))
+            (number, template.label, template.exact, len(runs), len(words), told, version, at, int(run), text)
+            for at, (run, text) in enumerate(zip(runs.view(np.int64), texts, strict=True))
         ]
-    schema = "template int, label string, exact boolean, runs int, at int, run long, words string"
-    return np.unique(np.concatenate(hashes)), spark.createDataFrame(rows, schema)
+    schema = "template int, label string, exact boolean, runs int, size int, told array<string>, version int, at int, run long, words string"
+    return np.unique(np.concatenate(hashes)), longest, spark.createDataFrame(rows, schema)
 
 
 def scan_licenses(
@@ -108,7 +148,9 @@ def scan_licenses(
     Texts are lower-cased (A to Z) and cut into words of digits, letters and
     non-ASCII characters.  A phrase counts at each place where its words stand
     in a row.  A notice is found where at least ``least_share`` of its runs vote
-    for diagonals no more than ``slack`` words apart.
+    for diagonals no more than ``slack`` words apart, and where the words that
+    tell licenses apart are the template's: "lesser", "noncommercial" and the
+    like, and the version if the template has one.
 
     Returns ``id_col``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (their smallest and largest start, or
@@ -122,7 +164,8 @@ def scan_licenses(
     """
     spark = docs.sparkSession
     prepare(spark)
-    wanted, templates = _template_table(spark, phrases + notices)
+    wanted, longest, templates = _template_table(spark, phrases + notices)
+    reach = longest + slack + 1
     low = np.zeros(1 << 16, dtype=bool)
     low[(wanted & np.uint64(0xFFFF)).astype(np.int64)] = True
     key = docs.schema[id_col].dataType.simpleString()
@@ -140,6 +183,19 @@ def scan_licenses(
                     " ".join(data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace") for i in range(a, a + RUN))
                     for a in at.tolist()
                 ]
+                # Telling words near the hits; a gap between two stretches of text parts their words.
+                telling = []
+                stretch = np.flatnonzero(np.r_[True, (np.diff(at) > 2 * reach) | (np.diff(owner) > 0)]) if len(at) else at
+                for a, b in zip(stretch.tolist(), [*stretch[1:].tolist(), len(at)], strict=False):
+                    begin, end = int(begins[owner[a]]), int(begins[owner[a] + 1])
+                    low_at, high_at = max(begin, int(at[a]) - reach), min(end, int(at[b - 1]) + reach)
+                    near_words = [
+                        data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace") for i in range(low_at, high_at)
+                    ]
+                    told = [(low_at - begin + i, word, version) for i, word, version in telling_words(near_words)]
+                    places = np.array([place for place, _, _ in told], np.int64)
+                    for here in (at[a:b] - begin).tolist():
+                        telling.append(told[np.searchsorted(places, here - reach) : np.searchsorted(places, here + reach)])
                 texts = np.arange(last_text - first_text)
                 rows = pa.array(np.r_[texts, owner] + first_text)
                 none = [None] * len(texts)
@@ -150,12 +206,18 @@ def scan_licenses(
                         pa.array(none + (at - begins[owner]).tolist(), pa.int64()),
                         pa.array(none + runs[hit].view(np.int64).tolist(), pa.int64()),
                         pa.array(none + words, pa.string()),
+                        pa.array(
+                            none + [[dict(zip(("place", "word", "version"), t, strict=True)) for t in some] for some in telling],
+                            pa.list_(pa.struct({"place": pa.int64(), "word": pa.string(), "version": pa.int32()})),
+                        ),
                     ],
-                    ["id", "n_words", "position", "run", "words"],
+                    ["id", "n_words", "position", "run", "words", "telling"],
                 )
 
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        votes, f"id {key}, n_words long, position long, run long, words string"
+        votes,
+        f"id {key}, n_words long, position long, run long, words string, "
+        "telling array<struct<place:long,word:string,version:int>>",
     )
     cast = found.join(F.broadcast(templates), ["run", "words"], "left")  # a few hundred rows
     diagonals = (
@@ -165,7 +227,11 @@ def scan_licenses(
             F.first("label").alias("label"),
             F.first("exact").alias("exact"),
             F.first("runs").alias("runs"),
+            F.first("size").alias("size"),
+            F.first("told").alias("told"),
+            F.first("version").alias("version"),
             F.collect_set("at").alias("votes"),
+            F.array_distinct(F.flatten(F.collect_set("telling"))).alias("telling"),
         )
     )
     along = Window.partitionBy("id", "template").orderBy("diagonal")
@@ -179,11 +245,21 @@ def scan_licenses(
             F.first("label").alias("label"),
             F.first("exact").alias("exact"),
             F.min("diagonal").alias("start"),
+            (F.max("diagonal") + F.first("size")).alias("stop"),
+            F.first("told").alias("told"),
+            F.first("version").alias("version"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("telling")))).alias("telling"),
             (F.size(F.array_distinct(F.flatten(F.collect_list("votes")))) / F.first("runs")).alias("share"),
         )
     )
     place = F.col("exact") & (F.col("share") == 1)
-    notice = ~F.col("exact") & (F.col("share") >= least_share)
+    inside = F.filter("telling", lambda t: t.word.isNotNull() & (t.place >= F.col("start")) & (t.place < F.col("stop")))
+    versions = F.filter(  # a few words may stand before the version
+        "telling", lambda t: t.version.isNotNull() & (t.place >= F.col("start")) & (t.place < F.col("stop") + slack)
+    )
+    same_words = F.array_sort(F.array_distinct(F.transform(inside, lambda t: t.word))) == F.col("told")
+    same_version = F.col("version").isNull() | F.coalesce(F.get(versions, F.lit(0)).version == F.col("version"), F.lit(False))
+    notice = ~F.col("exact") & (F.col("share") >= least_share) & same_words & same_version
     joined = lambda condition: F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
     return spans.groupBy("id").agg(
         F.max("n_words").alias("n_words"),

@@ -81,6 +81,27 @@ def test_license_phrases_and_notices(spark):
     assert rows[5].labels == "bsd" and 0.5 < rows[5].score < 1
 
 
+def test_notices_of_one_license_family_are_told_apart(spark):
+    gnu, cc = "licensed under the GNU {}General Public License{}", "licensed under a Creative Commons Attribution{} International License"
+    texts = {
+        gnu.format("", ", version 3"): "gpl-3",
+        gnu.format("", " v3"): "gpl-3",
+        gnu.format("", " (GPL), version 3.0"): "gpl-3",
+        gnu.format("", ", version 2"): "",
+        gnu.format("", ""): "",
+        gnu.format("Lesser ", ", version 3"): "",
+        cc.format(" 4.0"): "cc-by",
+        cc.format("-NonCommercial 4.0"): "cc-by-nc",
+        cc.format("-ShareAlike 4.0"): "",
+        cc.format("-NonCommercial-NoDerivatives 4.0"): "",
+        cc.format("-Non-Commercial 4.0"): "",
+        f"{cc.format(' 4.0')}. The data is {cc.format('-NonCommercial 4.0')}": "cc-by,cc-by-nc",
+    }
+    docs = [(i, f"This work is {text}. Other words follow here, and more of them.") for i, text in enumerate(texts)]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
 def test_benchmark_items_are_found_in_any_case_and_place(spark):
     item = "Which river flows through the old town of Éxampleñon and où does it reach the émeraude sea"
     filler = "some other words that say nothing of interest at all " * 30
