@@ -80,7 +80,8 @@ def picked_positions(data: np.ndarray, offsets: np.ndarray, length: int, seed: i
     at = (order[windows] & _POSITION).astype(np.int64)
     change = np.flatnonzero((at[1:] != at[:-1]) | (windows[1:] != windows[:-1] + 1)) + 1
     starts, ends = np.r_[0, change], np.r_[change, len(at)] - 1
-    return names[at[starts]], at[starts], windows[starts], windows[ends]
+    # Least names are small ones; mixed again, they spread evenly over the buckets.
+    return mix(names[at[starts]]), at[starts], windows[starts], windows[ends]
 
 
 def _buckets(names: np.ndarray, count: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from sensorflow.llm import repeats
@@ -50,6 +51,13 @@ def test_shared_passages_of_all_lengths(spark, monkeypatch, common):
     check(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), length=20)
 
 
+def test_picked_strings_spread_evenly_over_buckets():
+    data = np.random.default_rng(5).integers(0, 256, 200_000).astype(np.uint8)
+    names = repeats.picked_positions(data, np.array([0, len(data)]), 50, repeats.SEED_BYTES)[0]
+    counts = np.bincount(repeats._buckets(names, 50).astype(np.int64), minlength=50)
+    assert counts.max() < 1.5 * counts.mean() and counts.min() > 0.5 * counts.mean()
+
+
 def test_carried_columns_and_whole_characters(spark):
     shared = "é" * 40
     docs = spark.createDataFrame([(1, shared, "a"), (2, "x" + shared[:26] + "y", "b"), (None, None, None)], "doc_id long, text string, kept_by string")
