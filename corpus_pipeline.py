@@ -4,6 +4,9 @@ Each stage takes the documents its predecessor kept and returns what it keeps,
 with the same columns; the last returns token pieces.  ``run`` writes every
 stage as Parquet below ``spark.checkpoint.dir`` and reads it back, so a lost
 executor costs at most one stage's tasks.
+
+Ids may be null or shared: stages that keep or drop documents judge every row
+by its own text.
 """
 
 from __future__ import annotations
@@ -22,28 +25,48 @@ from sensorflow.session import new_run_dir
 from sensorflow.sources.tables import read_table
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, equal only for rows with the same id, null or not, and the same text."""
+    return docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return docs.join(quality_scores(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    keyed = _with_row_key(docs)
+    good = quality_scores(keyed, id_col="row_key").where("kept").select("row_key")
+    return keyed.join(good, "row_key", "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    A null id counts as the smallest.  Rows with the same id and text are one
+    document and stay together.
+    """
+    keyed = _with_row_key(docs)
+    groups = simhash_groups(keyed, id_col="row_key", shingle=4, max_bits=4)
+    first = groups.where("row_key = component_id").select("row_key")
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that an earlier document holds too."""
+    """Cut passages of 50 bytes or more that an earlier document holds too.
+
+    Documents without an id come first, each on its own.  Other rows that share
+    an id are taken as copies of one document.
+    """
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeats(docs, length=50, carry=others, as_text=True)
+    own = F.lit(-(1 << 62)) - F.shiftrightunsigned(F.xxhash64("text"), 2)  # below any usual id
+    numbered = docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", own))
+    cut = remove_repeats(numbered, length=50, carry=[*others, "given_id"], as_text=True).withColumn("doc_id", F.col("given_id"))
     return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(docs.columns)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = contaminated_documents(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_row_key(docs)
+    leaks = contaminated_documents(keyed, read_table(spark, data_dir, "benchmark"), id_col="row_key")
+    return keyed.join(leaks.select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
