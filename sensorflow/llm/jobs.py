@@ -11,7 +11,9 @@ from sensorflow.llm.licenses import scan_licenses
 from sensorflow.llm.main_text import extract_main_text
 from sensorflow.llm.packing import pack_documents
 from sensorflow.llm.quality import quality_scores
+from sensorflow.llm.ranking import search_documents
 from sensorflow.llm.repeats import remove_repeats
+from sensorflow.llm.shingle_join import similar_documents
 from sensorflow.llm.simhash import simhash_groups
 from sensorflow.llm.warc import archive_round_trip
 from sensorflow.session import new_run_dir
@@ -67,3 +69,13 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: bytes removed because an earlier document holds the same 50 bytes, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its distinct 3-word shingles and its group at 90% of them in common."""
+    return similar_documents(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top=20)
