@@ -41,8 +41,8 @@ from sensorflow.llm.text_arrays import (
 )
 from sensorflow.session import prepare
 
-# Hash groups of a count vector.
-GROUPS = 32
+# Hash groups of a count vector, and the count that stands for itself and all larger ones.
+GROUPS, MOST_COUNTED = 128, 65_535
 # Independent ways to deal shingles into parts, tried until few parts are empty.
 DEALS = 4
 # Texts to verify are found with a broadcast of their hashes up to this many; beyond it, with a shuffle.
@@ -131,7 +131,8 @@ def _points(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Count vectors: how many shingles of each set fall into each hash group."""
     sets = len(bounds) - 1
     group = (mix(shingles) % np.uint64(GROUPS)).astype(np.int64)
-    return np.bincount(text_of(bounds) * GROUPS + group, minlength=sets * GROUPS).reshape(sets, GROUPS).astype(np.int32)
+    counts = np.bincount(text_of(bounds) * GROUPS + group, minlength=sets * GROUPS).reshape(sets, GROUPS)
+    return np.minimum(counts, MOST_COUNTED).astype(np.uint16)
 
 
 def _described(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
@@ -186,7 +187,8 @@ def _candidates(members: DataFrame, percent: int, labelled: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sets, sizes, labels, packed in whole_groups(batches, 1, 50_000):
-            points = np.frombuffer(b"".join(packed), np.int32).reshape(len(keys), GROUPS)
+            points = np.frombuffer(b"".join(packed), np.uint16).reshape(len(keys), GROUPS).astype(np.int32)
+            points[points == MOST_COUNTED] = 1 << 24  # may be any number, so it never lowers a bound
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             lengths = np.diff(np.r_[starts, len(keys)])
             left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
