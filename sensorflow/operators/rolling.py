@@ -42,13 +42,18 @@ def rolling_fold(
         sizing=sizing,
         copy_key=copy_key,
     )
+    return folded(scanned, readings.columns, increment)
+
+
+def folded(scanned: DataFrame, columns: Sequence[str], increment: float = 10.0) -> DataFrame:
+    """The folded rows, from each row's position ``_n`` and its key's first timestamp ``_first_ts``."""
     replaced = {
         "timestamp": wrapping_add(F.col("_first_ts"), F.col("_n").cast("bigint") - 1).alias("timestamp"),
         "temperature": F.when(F.col("_n") == 1, F.col("temperature"))
         .otherwise(F.col("temperature") + F.lit(increment))
         .alias("temperature"),
     }
-    return scanned.select(*[replaced.get(c, F.col(c)) for c in readings.columns])
+    return scanned.select(*[replaced.get(c, F.col(c)) for c in columns])
 
 
 def rolling_sum(
@@ -79,8 +84,13 @@ def rolling_sum(
         sizing=sizing,
         copy_key=copy_key,
     )
+    return summed(scanned, readings.columns, value)
+
+
+def summed(scanned: DataFrame, columns: Sequence[str], value: str = "temperature") -> DataFrame:
+    """The running sums, from each row's ``_running`` sum and its key's first timestamp ``_first_ts``."""
     replaced = {"timestamp": F.col("_first_ts").alias("timestamp"), value: F.col("_running").alias(value)}
-    return scanned.select(*[replaced.get(c, F.col(c)) for c in readings.columns])
+    return scanned.select(*[replaced.get(c, F.col(c)) for c in columns])
 
 
 def running_counts(readings: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:

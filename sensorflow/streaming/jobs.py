@@ -30,7 +30,10 @@ from sensorflow.sinks.search import reading_documents
 from sensorflow.sinks.partitions import write_partitions
 from sensorflow.sources.tables import stream_table
 from sensorflow.streaming import state
+from sensorflow.streaming.blocks import RunningScan, add_batch, read_scanned
+from sensorflow.streaming.copies import drop_copies
 
+READING = ["partition", "offset", "arrived_at", "id", "timestamp", "temperature"]
 BATCH_FOLDER = "batch_id={:012d}"
 # Event times are kept to epoch seconds below this (about year 2255).
 EVENT_TIME_LIMIT = 9_000_000_000
@@ -133,19 +136,21 @@ def run(
     return query
 
 
-def distinct_feed(feed: DataFrame) -> DataFrame:
+def distinct_feed(feed: DataFrame, more_state: bool = False) -> DataFrame:
     """Streaming messages with redelivered copies (same partition and offset) dropped.
 
-    The state store keeps every message key, so a copy is found, and a new
-    message kept, however far it comes behind the others.
+    The state store keeps one bit per message, so a copy is found, and a new
+    message kept, however far it comes behind the others.  Spark allows one Python
+    state function per stream: with ``more_state`` another may follow, and the
+    state store keeps every message key instead.
     """
-    return feed.dropDuplicates(["partition", "offset"])
+    return feed.dropDuplicates(["partition", "offset"]) if more_state else drop_copies(feed, "offset", ["partition"])
 
 
-def stream_readings(feed: DataFrame) -> DataFrame:
-    """Valid readings of a streaming feed, with message key and arrival time."""
-    parsed = parse_lines(distinct_feed(feed))
-    return parsed.filter(F.col("valid")).select("partition", "offset", "arrived_at", "id", "timestamp", "temperature")
+def stream_readings(feed: DataFrame, more_state: bool = True) -> DataFrame:
+    """Valid readings of a streaming feed, with message key and arrival time; see ``distinct_feed``."""
+    parsed = parse_lines(distinct_feed(feed, more_state))
+    return parsed.filter(F.col("valid")).select(*READING)
 
 
 def with_event_time(readings: DataFrame, allowed_disorder: str | None = "1 second") -> DataFrame:
@@ -165,43 +170,45 @@ def with_event_time(readings: DataFrame, allowed_disorder: str | None = "1 secon
     return timed if allowed_disorder is None else timed.withWatermark("event_time", allowed_disorder)
 
 
-def run_by_key(
+def run_scan(
     stream: DataFrame,
-    key: str,
-    step: Callable[[DataFrame], DataFrame],
+    scan: RunningScan,
     output_dir: str,
     checkpoint_dir: str,
     query_name: str,
-    echo: bool,
     available_now: bool,
+    printed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Keep an order-dependent result current, however the input falls into micro-batches.
+    """Keep running values per key, however the input falls into micro-batches (see ``streaming.blocks``).
 
-    Each micro-batch is added to ``<output_dir>/input``.  ``step`` then runs on
-    all rows so far of the keys in the batch, and its result replaces their
-    earlier one (see ``read_latest``), so rows that come late change what they
-    must.  A batch therefore costs as much as the history of its keys.
+    ``printed`` turns the scanned rows that a micro-batch stored into the rows to print.
     """
-    rows_root, keys_root, results_root = (posixpath.join(output_dir, part) for part in ("input", "keys", "results"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, folder = batch.sparkSession, BATCH_FOLDER.format(batch_id)
-        write_batch(batch, rows_root, batch_id)
-        write_batch(spark.read.parquet(posixpath.join(rows_root, folder)).select(key).distinct(), keys_root, batch_id)
-        touched = spark.read.parquet(posixpath.join(keys_root, folder))
-        write_batch(step(read_batches(spark, rows_root).join(touched, key, "left_semi")), results_root, batch_id)
-        if echo:
-            echo_rows(spark.read.parquet(posixpath.join(results_root, folder)), query_name)
+        batch = batch.persist()
+        try:
+            add_batch(batch, batch_id, scan, output_dir)
+            if printed and not batch.isEmpty():
+                echo_rows(printed(read_scanned(batch.sparkSession, output_dir, scan, batch_id)), query_name)
+        finally:
+            batch.unpersist()
 
     return run(stream, handle, checkpoint_dir, available_now, query_name)
 
 
-def read_latest(spark: SparkSession, output_dir: str, key: str) -> DataFrame:
-    """The current result of a ``run_by_key`` job: for every key, that of the last batch that had it."""
-    keys = spark.read.parquet(posixpath.join(output_dir, "keys"))
-    latest = keys.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    results = spark.read.parquet(posixpath.join(output_dir, "results"))
-    return results.join(latest, [key, "batch_id"], "left_semi").drop("batch_id")
+# What each order-dependent job keeps per key.  A block is a day of arrivals or of event time, or a million transactions.
+_ARRIVAL_DAY = "unix_seconds(arrived_at) div 86400"
+_EVENT_DAY = f"greatest(-{EVENT_TIME_LIMIT}, least({EVENT_TIME_LIMIT}, timestamp)) div 86400"
+POSITION = RunningScan("id", ARRIVAL_ORDER, _ARRIVAL_DAY, firsts={"_first_ts": "timestamp"})
+TEMPERATURE_SUM = RunningScan(
+    "id", ARRIVAL_ORDER, _ARRIVAL_DAY, sums={"_running": "temperature"}, firsts={"_first_ts": "timestamp"}
+)
+PREVIOUS_TEMPERATURE = RunningScan("id", ARRIVAL_ORDER, _ARRIVAL_DAY, lags={"_previous": "temperature"})
+BY_EVENT_TIME = RunningScan("id", ["timestamp", *ARRIVAL_ORDER], _EVENT_DAY, lags={"_previous": "temperature"})
+PREVIOUS_TRANSACTION = RunningScan(
+    "account_id", ["txn_id"], "txn_id div 1000000",
+    lags={"_p_txn": "txn_id", "_p_amount": "amount", "_p_ts": "timestamp"},
+)
 
 
 # -- jobs ---------------------------------------------------------------------
@@ -317,13 +324,16 @@ def change_alert_stream(
 ) -> StreamingQuery:
     """Temperature-change alerts from a sensor feed, in both variants of first-reading handling.
 
-    Each reading carries its event time; none is dropped as late.  Read the
-    current alerts with ``read_latest(spark, output_dir, "id")``.
+    No reading is dropped as late.  Read the current alerts with ``read_change_alerts``.
     """
-    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
-    readings = with_event_time(stream_readings(feed), allowed_disorder=None)
-    fired = lambda rows: alerts.change_alerts(rows, threshold)
-    return run_by_key(readings, "id", fired, output_dir, checkpoint_dir, "change_alerts", echo, available_now)
+    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger), more_state=False)
+    printed = (lambda rows: alerts.changed(rows, READING, threshold)) if echo else None
+    return run_scan(readings, PREVIOUS_TEMPERATURE, output_dir, checkpoint_dir, "change_alerts", available_now, printed)
+
+
+def read_change_alerts(spark: SparkSession, output_dir: str, threshold: float = 10.0) -> DataFrame:
+    """The change alerts so far, in both variants."""
+    return alerts.changed(read_scanned(spark, output_dir, PREVIOUS_TEMPERATURE), READING, threshold)
 
 
 def window_stream(
@@ -348,7 +358,7 @@ def window_stream(
     reading arrives it still counts.
     """
     feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
-    readings = with_event_time(stream_readings(feed), allowed_disorder=None)
+    readings = with_event_time(stream_readings(feed, more_state=False), allowed_disorder=None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partials = window_partials(batch, size_seconds, time=time).persist()
@@ -379,10 +389,14 @@ def rolling_filter_stream(
 ) -> StreamingQuery:
     """Fold each sensor's readings as they stream in; print the folded rows of ``prefix`` ids."""
     feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
-    readings = filter_id_prefix(stream_readings(feed), prefix)
-    return run_by_key(
-        readings, "id", rolling.rolling_fold, output_dir, checkpoint_dir, "rolling_filter", echo, available_now
-    )
+    readings = filter_id_prefix(stream_readings(feed, more_state=False), prefix)
+    printed = (lambda rows: rolling.folded(rows, READING)) if echo else None
+    return run_scan(readings, POSITION, output_dir, checkpoint_dir, "rolling_filter", available_now, printed)
+
+
+def read_folded(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The folded readings so far."""
+    return rolling.folded(read_scanned(spark, output_dir, POSITION), READING)
 
 
 def rolling_sum_stream(
@@ -394,15 +408,18 @@ def rolling_sum_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running temperature sum per sensor as readings stream in."""
-    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
-    return run_by_key(
-        readings, "id", rolling.rolling_sum, output_dir, checkpoint_dir, "rolling_sum", False, available_now
-    )
+    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger), more_state=False)
+    return run_scan(readings, TEMPERATURE_SUM, output_dir, checkpoint_dir, "rolling_sum", available_now)
+
+
+def read_sums(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The running sums so far."""
+    return rolling.summed(read_scanned(spark, output_dir, TEMPERATURE_SUM), READING)
 
 
 def distinct_transactions_stream(transactions: DataFrame) -> DataFrame:
     """Transactions with redelivered copies (same ``txn_id``) dropped, however late they come."""
-    return transactions.dropDuplicates(["txn_id"])
+    return drop_copies(transactions, "txn_id")
 
 
 def fraud_stream(
@@ -441,9 +458,13 @@ def small_then_large_job(
 ) -> StreamingQuery:
     """Small-then-large transaction alerts per account, in the order of ``txn_id``."""
     txns = distinct_transactions_stream(stream_table(spark, source, "card_transactions", max_files_per_trigger))
-    return run_by_key(
-        txns, "account_id", alerts.small_then_large, output_dir, checkpoint_dir, "small_then_large", echo, available_now
-    )
+    printed = alerts.large_after_small if echo else None
+    return run_scan(txns, PREVIOUS_TRANSACTION, output_dir, checkpoint_dir, "small_then_large", available_now, printed)
+
+
+def read_small_then_large(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The small-then-large alerts so far."""
+    return alerts.large_after_small(read_scanned(spark, output_dir, PREVIOUS_TRANSACTION))
 
 
 def latest_readings(feed: DataFrame) -> DataFrame:
@@ -471,7 +492,7 @@ def publish_readings(
     ``send(payload, topic=...)`` delivers a table's ``value`` column, for
     instance ``functools.partial(write_kafka, bootstrap_servers="...")``.
     """
-    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
+    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger), more_state=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         send(reading_text_messages(batch), topic=topic)
@@ -533,7 +554,7 @@ def search_index_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_partitions(reading_documents(batch), client_factory)
 
-    return run(stream_readings(feed), handle, checkpoint_dir, available_now, "search_index")
+    return run(stream_readings(feed, more_state=False), handle, checkpoint_dir, available_now, "search_index")
 
 
 def jdbc_upsert_stream(
@@ -562,7 +583,6 @@ def rise_alert_stream(
     source: str | DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    duration: int = 1,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -571,21 +591,23 @@ def rise_alert_stream(
     A reading that comes late still adds, moves or withdraws its sensor's
     alerts, and timers outlast a restart.
     """
-    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
-    fired = lambda rows: alerts.rise_alerts(rows, duration)
-    return run_by_key(readings, "id", fired, output_dir, checkpoint_dir, "rise_alerts", False, available_now)
+    readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger), more_state=False)
+    return run_scan(readings, BY_EVENT_TIME, output_dir, checkpoint_dir, "rise_alerts", available_now)
 
 
-def read_rise_alerts(spark: SparkSession, output_dir: str, ended: bool, allowed_disorder: int = 1) -> DataFrame:
+def read_rise_alerts(
+    spark: SparkSession, output_dir: str, ended: bool, allowed_disorder: int = 1, duration: int = 1
+) -> DataFrame:
     """The current rise alerts.  Once the feed has ``ended``, every armed timer has fired.
 
     Until then a timer fires when event time, which is the latest timestamp
     seen less ``allowed_disorder`` seconds, has passed it.
     """
-    fired = read_latest(spark, output_dir, "id").select("partition", "offset", "id", "armed_at", "fire_at")
+    rows = read_scanned(spark, output_dir, BY_EVENT_TIME)
+    fired = alerts.risen(rows, READING, duration).select("partition", "offset", "id", "armed_at", "fire_at")
     if ended:
         return fired
-    seen = read_batches(spark, posixpath.join(output_dir, "input")).agg(F.max("timestamp")).first()[0]
+    seen = rows.agg(F.max("timestamp")).first()[0]
     return fired.filter(F.col("fire_at") < F.lit(seen).cast("decimal(20,0)") - allowed_disorder)
 
 

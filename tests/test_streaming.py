@@ -58,7 +58,7 @@ def test_results_do_not_depend_on_the_files_order(spark, odd_dir, parts):
     same(readings.select(*expected.columns), expected)
     out = run_twice(spark, odd_dir, "sensor_feed", None, jobs.change_alert_stream, parts)
     expected = sensor_jobs.change_alert_variants(spark, odd_dir)
-    same(jobs.read_latest(spark, out, "id").select(*expected.columns), expected)
+    same(jobs.read_change_alerts(spark, out).select(*expected.columns), expected)
 
 
 def test_table_stored_as_a_folder(spark, odd_dir, tmp_path):
@@ -104,7 +104,7 @@ def test_change_alerts_stream_equals_batch(spark, odd_dir):
 
     out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
     expected = sensor_jobs.change_alert_variants(spark, odd_dir)
-    same(jobs.read_latest(spark, out, "id").select(*expected.columns), expected)
+    same(jobs.read_change_alerts(spark, out).select(*expected.columns), expected)
 
 
 def test_rolling_filter_stream_equals_batch(spark, odd_dir):
@@ -112,13 +112,13 @@ def test_rolling_filter_stream_equals_batch(spark, odd_dir):
         jobs.rolling_filter_stream(spark, source, out, ckpt, max_files_per_trigger=max_files_per_trigger, echo=False)
 
     out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
-    got = jobs.read_latest(spark, out, "id").select("partition", "offset", "id", "timestamp", "temperature")
+    got = jobs.read_folded(spark, out).select("partition", "offset", "id", "timestamp", "temperature")
     same(got, sensor_jobs.rolling_filter(spark, odd_dir))
 
 
 def test_rolling_sum_stream_equals_batch(spark, odd_dir):
     out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, jobs.rolling_sum_stream)
-    got = jobs.read_latest(spark, out, "id").select("partition", "offset", "id", "timestamp", "temperature")
+    got = jobs.read_sums(spark, out).select("partition", "offset", "id", "timestamp", "temperature")
     same(got, sensor_jobs.running_temperature_sum(spark, odd_dir))
 
 
@@ -141,7 +141,7 @@ def test_transaction_streams_equal_batch(spark, odd_dir, kind):
     out = run_twice(spark, odd_dir, "card_transactions", ["txn_id"], job)
     expected = fraud_jobs.fraud_alerts(spark, odd_dir) if kind == "alerts" else fraud_jobs.small_then_large(
         spark, odd_dir)
-    got = jobs.read_batches(spark, out) if kind == "alerts" else jobs.read_latest(spark, out, "account_id")
+    got = jobs.read_batches(spark, out) if kind == "alerts" else jobs.read_small_then_large(spark, out)
     same(got.select(*expected.columns), expected)
 
 
@@ -260,10 +260,55 @@ def test_byte_bound_cuts_micro_batches_without_changing_results(spark, odd_dir):
     finally:
         spark.conf.unset("sensorflow.stream.maxBytesPerTrigger")
     assert sum(1 for p in query.recentProgress if p["numInputRows"] > 0) == 4
-    got = jobs.read_latest(spark, os.path.join(root, "out"), "id")
+    got = jobs.read_sums(spark, os.path.join(root, "out"))
     same(got.select("partition", "offset", "id", "timestamp", "temperature"), sensor_jobs.running_temperature_sum(spark, odd_dir))
 
 
+def test_rows_are_written_about_once(spark, odd_dir, tmp_path):
+    """12 files in order of arrival: later batches leave the rows of earlier ones alone."""
+    source, out = tmp_path / "source", str(tmp_path / "out")
+    source.mkdir()
+    for path, piece in split_table(os.path.join(odd_dir, "sensor_feed.parquet"), str(source), "sensor_feed", FEED_ORDER, 12):
+        pq.write_table(piece, path)
+    jobs.rolling_sum_stream(spark, str(source), out, str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    result = jobs.read_sums(spark, out).select("partition", "offset", "id", "timestamp", "temperature")
+    same(result, sensor_jobs.running_temperature_sum(spark, odd_dir))
+    assert spark.read.parquet(f"{out}/rows").count() <= 1.2 * result.count()
+
+
+def test_copies_cost_one_bit_per_message(spark, odd_dir, tmp_path):
+    feed = jobs.stream_table(spark, odd_dir, "sensor_feed")
+    query = jobs.run(jobs.distinct_feed(feed), lambda b, i: jobs.write_batch(b, str(tmp_path / "out"), i), str(tmp_path / "ckpt"))
+    source = spark.read.parquet(f"{odd_dir}/sensor_feed.parquet")
+    messages = source.dropDuplicates(["partition", "offset"])
+    same(jobs.read_batches(spark, str(tmp_path / "out")).select(*messages.columns), messages)
+    ranges = source.selectExpr("partition", "offset div 65536").distinct().count()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == ranges < messages.count() / 1000
+
+
+def test_copies_are_found_in_any_range_of_numbers():
+    import numpy as np
+    import pandas as pd
+
+    from sensorflow.streaming.copies import first_arrivals
+
+    class Kept:  # stands in for Spark's state of one key
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, come = Kept(), set()
+    dice = np.random.default_rng(1)
+    for _ in range(30):
+        numbers = dice.integers(-65_536, 0, 400)
+        new = [n for n in dict.fromkeys(numbers.tolist()) if n not in come]
+        come.update(new)
+        got = [n for rows in first_arrivals("n")((), iter([pd.DataFrame({"n": numbers})]), state) for n in rows["n"]]
+        assert got == new
+    assert len(state.get[0]) <= 65_536 // 8 + 100
+
+
 def test_stream_settings_keep_the_sessions_own_state_provider(spark):
     chosen = jobs._query_settings(spark, no_data_batches=False)
     assert chosen[jobs.STATE_PROVIDER] == jobs.ROCKSDB_PROVIDER
