@@ -118,6 +118,23 @@ SELECT id, window_start, window_start + 10 AS window_end,
 FROM windowed GROUP BY id, window_start
 """
 
+# A reading is late once another, earlier in order of arrival, is a second past the end of its window.
+FINAL_WINDOWS_SQL = PARSED_FEED_CTE + """
+, seen AS (
+    SELECT *, "timestamp" - ((("timestamp" % 10) + 10) % 10) AS window_start,
+           max(CASE WHEN "timestamp" <= epoch_us(arrived_at) // 1000000 THEN "timestamp" END)
+               OVER (ORDER BY arrived_at, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+    FROM readings
+), marked AS (
+    SELECT *, coalesce(window_start + 10 <= max_seen - 1, false) AS late, [epoch_us(arrived_at), "partition", "offset"] AS arrival FROM seen
+)
+SELECT id, window_start, min(temperature) FILTER (WHERE NOT late) AS final_min,
+       arg_max(temperature, arrival) FILTER (WHERE NOT late) AS final_last, count(*) FILTER (WHERE NOT late) AS final_readings,
+       count(*) FILTER (WHERE late) AS late_readings, min(temperature) AS min_temperature,
+       arg_max(temperature, arrival) AS last_temperature, count(*) AS readings
+FROM marked GROUP BY id, window_start
+"""
+
 ARRIVAL_WINDOWS_SQL = PARSED_FEED_CTE + """
 , windowed AS (
     SELECT *, (epoch_us(arrived_at) // 10000000) * 10 AS window_start FROM readings

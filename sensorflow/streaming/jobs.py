@@ -28,6 +28,7 @@ from sensorflow.sinks.kafka import json_tag_messages, reading_text_messages
 from sensorflow.sinks.redis import latest_hash_fields
 from sensorflow.sinks.search import reading_documents
 from sensorflow.sinks.partitions import write_partitions
+from sensorflow.sources.growing import stream_growing_files
 from sensorflow.sources.tables import stream_table
 from sensorflow.streaming import state
 from sensorflow.streaming.blocks import RunningScan, add_batch, read_scanned
@@ -312,6 +313,14 @@ def word_count_stream(
     return run(updates, handle, checkpoint_dir, available_now, "word_count")
 
 
+def follow_files(
+    spark: SparkSession, folder: str, output_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Deliver every line appended to the files of ``folder`` once: file, position, line."""
+    lines = stream_growing_files(spark, folder)
+    return run(lines, lambda batch, n: write_batch(batch, output_dir, n), checkpoint_dir, available_now, "growing_files")
+
+
 def change_alert_stream(
     spark: SparkSession,
     source: str | DataFrame,

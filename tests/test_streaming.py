@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.plans import fraud_jobs, metric_jobs, sensor_jobs, word_jobs
-from sensorflow.streaming import jobs
+from sensorflow.plans import fraud_jobs, metric_jobs, sensor_jobs, sensor_sql, word_jobs
+from sensorflow.streaming import final_windows, jobs
 
-from .compare import frames_match
+from .compare import duckdb_frame, frames_match
 
 
 def split_table(source_path, folder, name, order, parts):
@@ -189,6 +189,16 @@ def test_arrival_window_stream_equals_batch(spark, odd_dir):
     same(jobs.read_windows(spark, out), sensor_jobs.arrival_windows(spark, odd_dir))
 
 
+def test_windows_close_once_and_late_readings_correct_them(spark, odd_dir):
+    job = lambda *args, **options: final_windows.final_window_stream(*args, **options, echo=False)
+    out = run_twice(spark, odd_dir, "sensor_feed", FEED_ORDER, job)
+    final_windows.close_windows(spark, out, echo=False)
+    closed = spark.read.parquet(f"{out}/final")
+    assert closed.groupBy("id", "window_start").count().where("count > 1").isEmpty()
+    ok, message = frames_match(final_windows.read_final_windows(spark, out).toPandas(), duckdb_frame(sensor_sql.FINAL_WINDOWS_SQL, odd_dir))
+    assert ok, message
+
+
 def test_processing_time_windows_follow_the_batch_clock(spark, odd_dir):
     """Each micro-batch's readings fall in windows of the wall clock while it runs."""
     import time
