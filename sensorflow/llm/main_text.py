@@ -9,6 +9,7 @@ belongs to it that is not ruled out as another part of the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -18,17 +19,18 @@ from pyspark.sql import functions as F
 
 from sensorflow.session import prepare
 
+# What follows a tag's name.  A quote opens only after an equals sign, and a tag never runs into the next one.
+_REST = r"(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?:svg|math)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(?:svg|math)(?=[\s/>]){_REST}(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|textarea|select|title)(?=[\s/>])[^>]*+>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|</?[a-z][^>]*>"
-    r"|<[!?/][^>]*>",
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>{_REST})>"
+    r"|<[a-z!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"(?<![a-z-])([a-z-]++)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 BLOCKS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -59,19 +61,23 @@ LEAST_PROSE = 25  # characters; shorter texts are often labels
 
 class _Element:
     __slots__ = (
-        "tag", "parent", "dropped", "doubts", "inside", "score", "size", "linked", "links", "kept",
+        "tag", "parent", "dropped", "menu", "doubts", "inside", "score", "size", "linked", "links", "kept",
         "prose", "free", "free_marked", "marks",
     )
 
     def __init__(self, tag: str, parent: _Element | None, other: bool, doubts: frozenset[str], inside: bool) -> None:
         self.tag, self.parent, self.doubts, self.inside = tag, parent, doubts, inside
         self.dropped = other or (parent is not None and parent.dropped)
-        self.score, self.size, self.linked, self.links, self.kept = 0.0, 0, 0, 0, False
+        self.score, self.size, self.linked, self.links, self.kept, self.menu = 0.0, 0, 0, 0, False, False
         self.prose, self.free, self.free_marked, self.marks = 0.0, 0.0, 0.0, ""
 
 
 def _is_other_part(tag: str, more: str, inside: bool) -> tuple[bool, frozenset[str], bool]:
-    """Whether an element is ruled out, words that speak against it, and whether it is marked as the article."""
+    """Whether an element is ruled out, words that speak against it, and whether it is marked as the article.
+
+    Within a marked article, ids name its sections, and classes of headings,
+    paragraphs and inline elements say how these look, so neither counts there.
+    """
     none = frozenset()
     if tag in NEVER_TEXT or (tag == "header" and not inside):
         return True, none, False
@@ -84,7 +90,8 @@ def _is_other_part(tag: str, more: str, inside: bool) -> tuple[bool, frozenset[s
     hidden = hidden or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
     if tag in ("html", "body", "article", "main"):
         return hidden and tag in ("article", "main"), none, role == "main"
-    for name in f"{found.get('class', '')} {found.get('id', '')}".split():
+    named = not inside or (tag in BLOCKS and tag not in PARAGRAPHS)
+    for name in f"{found.get('class', '')} {'' if inside else found.get('id', '')}".split() if named else ():
         words = set(re.split(r"[-_:]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
         if not words & _NEGATIONS:
             doubts |= words & OTHER_PARTS
@@ -99,6 +106,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
     root = _Element("html", None, False, frozenset(), False)
     elements, stack, blocks = [root], [root], []
     parts: list[str] = []
+    opened = Counter(["html"])  # how many elements of each name are open
     linked, in_link, at = 0, False, 0
 
     def flush() -> None:
@@ -111,8 +119,11 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
         linked = 0
 
     def leave(names: frozenset[str] | set[str], scopes: frozenset[str] = frozenset()) -> None:
+        if not any(opened[name] for name in names):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in names:
+                opened.subtract(element.tag for element in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth].tag in scopes:
@@ -150,7 +161,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
                 continue
             flush()
             if tag in BLOCKS and stack[-1].tag == "p":
-                stack.pop()
+                leave({"p"})
             if tag in _ENDS:
                 leave(set(_ENDS[tag].split()), _SCOPES)
             element = _Element(tag, stack[-1], other, doubts, stack[-1].inside or article or tag in ("article", "main"))
@@ -158,6 +169,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
                 element.tag = "main"
             elements.append(element)
             stack.append(element)
+            opened[element.tag] += 1
     if at < len(html):
         read(html[at:])
     flush()
@@ -249,8 +261,8 @@ def main_text(html: str | None) -> str:
         element.parent.linked += element.linked
         element.parent.links += element.links
     for element in elements[1:]:
-        menu = element.links >= 3 and element.linked > 0.6 * element.size and element.tag not in ("body", "article", "main")
-        element.dropped = element.dropped or menu or element.parent.dropped
+        element.menu = element.links >= 3 and element.linked > 0.6 * element.size and element.tag not in ("body", "article", "main")
+        element.dropped = element.dropped or (element.menu and not element.inside) or element.parent.dropped
     candidates = [e for e in elements if not e.dropped and e.score > 0]
     if not candidates:
         return ""
@@ -268,7 +280,8 @@ def main_text(html: str | None) -> str:
             within.add(element)
         elif element.doubts and element not in holders and not (widgets and element.doubts == {"widget"}):
             element.dropped = True  # the best element lies elsewhere
-        element.dropped = element.dropped or element.parent.dropped
+        # A marked article may hold lists of links; around it they are menus.
+        element.dropped = element.dropped or element.parent.dropped or (element.menu and not (marked and element in within))
     for element in elements:
         sibling = (
             marked is not None

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import time
 
 import zstandard
 from pyspark.sql import functions as F
@@ -69,6 +70,33 @@ def test_text_after_drawings_and_custom_elements_stays():
     assert main_text("<article>one <svg><text>no</text></svg> two <SELECT\n><option>no</select> three</article>") == "one two three"
 
 
+def test_marked_articles_keep_all_their_text():
+    links = "<li><a>A. Author</a><li><a>B. Author</a><li><a>C. Author</a>"
+    parts = {
+        '<pre><span class="token comment"># how</span> code <i class="hljs-comment">// why</i></pre>': "# how code // why",
+        '<h2 id="related-work">Related work</h2><h2 id="menu-options" class="share">Options</h2>': "Related work Options",
+        '<section id="related-work"><p>One.</p></section><div id="copyright-law">Two.</div>': "One. Two.",
+        f"<ul>{links}</ul><p><a>x</a> <a>y</a> <a>z</a></p>": "A. Author B. Author C. Author x y z",
+        "<p don't>it isn't</p><p title=\"a > b\">so</p><p a='>' b = '>'>it</p>": "it isn't so it",
+        "one<!--> two <!---> three <!-- no --> four<!-- no --!> five": "one two three four five",
+        '<p class="alert">Mind this.</p>': "Mind this.",
+    }
+    for tag in ("article", "main"):
+        for html, text in parts.items():
+            assert main_text(f"<nav><a>n</a></nav><{tag}>{PROSE}{html}</{tag}><div>{links}</div>") == f"{PROSE_TEXT} {text}"
+        assert main_text(f'<{tag}>{PROSE}<div class="share-buttons">Tell all</div></{tag}>') == PROSE_TEXT
+
+
+def test_broken_pages_take_linear_time():
+    """Made-up pages of about a megabyte that never close what they open."""
+    units = ["<a ", '<a x="', "<a x='>\"", '<a x=">"', "<div>", "<div></p>", "<li>", "</li>", "<!--", "a=", "<p aaaa", "<svg ", "<b class=a ", "<script"]
+    started = time.perf_counter()
+    for unit in units:
+        main_text("<p>text</p>" + unit * (1_000_000 // len(unit)))
+        main_text("<p " + unit * (1_000_000 // len(unit)) + ">text")
+    assert time.perf_counter() - started < 2 * 3 * len(units)
+
+
 def test_pages_keep_id_and_url(spark):
     pages = spark.createDataFrame([(1, "u", BLOG, "x"), (2, None, None, None)], "page_id long, url string, html string, text string")
     rows = {r.page_id: r for r in extract_main_text(pages).collect()}
