@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,6 @@ from sensorflow.llm.text_arrays import mix
 from sensorflow.session import prepare
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 4096  # buckets per row while counts are summed
 
 
@@ -100,7 +98,7 @@ def train_languages(
 
 def classify(model: LanguageModel, text: str | None) -> tuple[str, float]:
     """The most probable language of a whole text and its posterior probability."""
-    if not text or not model.languages or _LETTER.search(text) is None:
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     logs = model.weights[gram_buckets(text, model.grams, len(model.weights))].sum(axis=0, dtype=np.float64)
     best = int(logs.argmax())

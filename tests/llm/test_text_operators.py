@@ -168,7 +168,7 @@ def test_languages_on_held_out_texts(spark):
     model = train_languages(docs.where("doc_id < 80"))
     held_out = identify_languages(docs.where("doc_id >= 80"), model).join(docs, "doc_id").collect()
     assert all(r.lang == r.lang_pred and 0.5 < r.score <= 1 for r in held_out)
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "中")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !? ½ 10² ①"), (4, "中")], "doc_id long, text string")
     assert [r.lang_pred for r in identify_languages(odd, model).orderBy("doc_id").collect()][:3] == ["und"] * 3
     untrained = train_languages(docs.limit(0))
     assert {r.lang_pred for r in identify_languages(docs, untrained).collect()} == {"und"}
