@@ -44,17 +44,18 @@ def java_double_text(value: Column) -> Column:
     ``30.0`` gives ``30.0``, ``-2.3`` gives ``-2.3``, ``1e7`` gives
     ``1.0E7`` and ``9.9e-4`` gives ``9.9E-4``.  The JVM's own rendering is
     used when it has at most 15 significant digits, where it is the shortest.
-    Older JVMs sometimes print 17 digits where fewer read back exactly
-    (``2e23`` as ``1.9999999999999998E23``); then the 16-digit form is
-    tried and, when it reads back to the same value, re-laid without its
-    trailing zeros.
+    Older JVMs sometimes print more digits than are needed to read the same
+    value back (``2e23`` as ``1.9999999999999998E23``); then 15 digits are
+    tried, then 16 and 17, and re-laid without trailing zeros.
     """
     native = value.cast("string")
     mantissa = F.regexp_replace(F.regexp_extract(native, r"^-?([0-9.]*)", 1), r"[.]", "")
     significant = F.length(F.regexp_replace(F.regexp_replace(mantissa, r"^0+", ""), r"0+$", ""))
-    candidate = F.format_string("%.15e", value)
-    fits = candidate.try_cast("double") == value
-    return F.when(significant <= 15, native).when(fits, _layout_scientific(candidate)).otherwise(native)
+    text = F.when(significant <= 15, native)
+    for digits in (15, 16, 17):
+        candidate = F.format_string(f"%.{digits - 1}e", value)
+        text = text.when(candidate.try_cast("double") == value, _layout_scientific(candidate))
+    return text.otherwise(native)
 
 
 def reading_text(id_col: Column, timestamp: Column, temperature: Column) -> Column:

@@ -81,3 +81,16 @@ def java_layout(x: float) -> str:
 def test_double_text_matches_jvm_layout_of_shortest_digits(spark, value):
     got = spark.createDataFrame([(value,)], "x double").select(java_double_text(F.col("x"))).first()[0]
     assert got == java_layout(value)
+
+
+def test_number_text_has_no_needless_digits(spark):
+    import random
+    import struct
+
+    dice = random.Random(1)
+    values = [7.6e22, 2e23, 1e23, -5e-324, 0.1 + 0.2] + [struct.unpack("<d", dice.randbytes(8))[0] for _ in range(20_000)]
+    values = [v for v in values if v == v and abs(v) < float("inf")]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", java_double_text(F.col("v")).alias("text")).collect()
+    digits = lambda text: len(text.lower().split("e")[0].replace(".", "").strip("-0"))
+    for value, text in rows:
+        assert float(text) == value and digits(text) <= max(2, digits(repr(value))), (value, text)
