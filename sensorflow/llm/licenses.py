@@ -56,14 +56,50 @@ NOTICES = (
              "provided that the following conditions are met"),
     Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
              "is hereby granted"),
-    Template("gpl-3", "licensed under the GNU General Public License, version 3"),
-    Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-             "published by the Free Software Foundation"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    Template("epl-2", "made available under the terms of the Eclipse Public License v2.0"),
+    Template("epl-2", "made available under the terms of the Eclipse Public License 2.0"),
+    Template("epl-1", "made available under the terms of the Eclipse Public License v1.0"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    Template("public-domain", "dedicated to the public domain"),
+    Template("public-domain", "released into the public domain"),
+    Template("cc0", "Creative Commons CC0 1.0 Universal"),
+    # Opening lines of the licenses themselves.
+    Template("apache-2", "Apache License Version 2.0, January 2004"),
+    Template("gpl-2", "GNU General Public License Version 2, June 1991"),
+    Template("gpl-3", "GNU General Public License Version 3, 29 June 2007"),
+    Template("lgpl-3", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    Template("agpl-3", "GNU Affero General Public License Version 3, 19 November 2007"),
 )
 
+# Licenses that come in kinds: label and full name.
+GNU = {"gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License", "agpl": "GNU Affero General Public License"}
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution", "cc-by-sa": "Attribution-ShareAlike", "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial", "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+# Identifiers of the SPDX list, as source files name them.
+SPDX = {
+    "MIT": "mit", "Apache-2.0": "apache-2", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "ISC": "isc", "MPL-2.0": "mpl-2",
+    "EPL-1.0": "epl-1", "EPL-2.0": "epl-2", "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "LGPL-2.1": "lgpl-2", "LGPL-3.0": "lgpl-3",
+    "AGPL-3.0": "agpl-3", "CC0-1.0": "cc0", "Unlicense": "unlicense",
+    **{f"{label.upper()}-4.0": label for label in CREATIVE_COMMONS},
+}
+NOTICES += tuple(
+    Template(label, f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation")
+    for label, name in GNU.items()
+)
+NOTICES += tuple(
+    Template(f"{label}-{version}", text)
+    for label, name in GNU.items() for version in (2, 3)
+    for text in (f"licensed under the {name}, version {version}", f"under the {label}v{version}", f"under the {label} v{version}")
+)
+NOTICES += tuple(
+    Template(label, f"licensed under a Creative Commons {name} 4.0 International License") for label, name in CREATIVE_COMMONS.items()
+)
+NOTICES += tuple(Template(label, f"SPDX-License-Identifier: {name}") for name, label in SPDX.items())
+
 
 # Words that change which license a notice names; some are written as two.
 _TELLING = {

@@ -87,13 +87,14 @@ def test_notices_of_one_license_family_are_told_apart(spark):
         gnu.format("", ", version 3"): "gpl-3",
         gnu.format("", " v3"): "gpl-3",
         gnu.format("", " (GPL), version 3.0"): "gpl-3",
-        gnu.format("", ", version 2"): "",
+        gnu.format("", ", version 2"): "gpl-2",
         gnu.format("", ""): "",
-        gnu.format("Lesser ", ", version 3"): "",
+        gnu.format("Lesser ", ", version 3"): "lgpl-3",
+        gnu.format("", ", version 1"): "",
         cc.format(" 4.0"): "cc-by",
         cc.format("-NonCommercial 4.0"): "cc-by-nc",
-        cc.format("-ShareAlike 4.0"): "",
-        cc.format("-NonCommercial-NoDerivatives 4.0"): "",
+        cc.format("-ShareAlike 4.0"): "cc-by-sa",
+        cc.format("-NonCommercial-NoDerivatives 4.0"): "cc-by-nc-nd",
         cc.format("-Non-Commercial 4.0"): "",
         f"{cc.format(' 4.0')}. The data is {cc.format('-NonCommercial 4.0')}": "cc-by,cc-by-nc",
     }
@@ -102,6 +103,30 @@ def test_notices_of_one_license_family_are_told_apart(spark):
     assert {text: found[i] for i, text in enumerate(texts)} == texts
 
 
+def test_common_notices_and_near_misses(spark):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    texts = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by-nc,cc-by-nc-sa",  # the phrase cc by nc stands in it
+        "SPDX-License-Identifier: Proprietary": "",
+        "Released under the GPLv3.": "gpl-3",
+        "Released under the LGPL v3.": "lgpl-3",
+        free.format("General Public License"): "gpl",
+        free.format("Lesser General Public License"): "lgpl",
+        free.format("Affero General Public License"): "agpl",
+        "To the extent possible, all rights are waived under Creative Commons CC0 1.0 Universal": "cc0",
+        "are made available under the terms of the Eclipse Public License v2.0": "epl-2",
+        "The author released this work into the public domain": "",
+        "This file has been released into the public domain": "public-domain",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "gpl-3",
+        "The library is open to the public, and the license of its bar is new": "",
+    }
+    docs = [(i, f"Some words first. {text}. Other words follow here.") for i, text in enumerate(texts)]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
 def test_benchmark_items_are_found_in_any_case_and_place(spark):
     item = "Which river flows through the old town of Éxampleñon and où does it reach the émeraude sea"
     filler = "some other words that say nothing of interest at all " * 30
