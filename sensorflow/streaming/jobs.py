@@ -197,14 +197,15 @@ def run_scan(
     return run(stream, handle, checkpoint_dir, available_now, query_name)
 
 
-# What each order-dependent job keeps per key.  A block is a day of arrivals or of event time, or a million transactions.
-_ARRIVAL_DAY = "unix_seconds(arrived_at) div 86400"
+# What each order-dependent job keeps per key.  A block is a week of arrivals, which seldom come out of
+# order, a day of event time, where late readings are common, or a million transactions.
+_ARRIVAL_WEEK = "unix_seconds(arrived_at) div 604800"
 _EVENT_DAY = f"greatest(-{EVENT_TIME_LIMIT}, least({EVENT_TIME_LIMIT}, timestamp)) div 86400"
-POSITION = RunningScan("id", ARRIVAL_ORDER, _ARRIVAL_DAY, firsts={"_first_ts": "timestamp"})
+POSITION = RunningScan("id", ARRIVAL_ORDER, _ARRIVAL_WEEK, firsts={"_first_ts": "timestamp"})
 TEMPERATURE_SUM = RunningScan(
-    "id", ARRIVAL_ORDER, _ARRIVAL_DAY, sums={"_running": "temperature"}, firsts={"_first_ts": "timestamp"}
+    "id", ARRIVAL_ORDER, _ARRIVAL_WEEK, sums={"_running": "temperature"}, firsts={"_first_ts": "timestamp"}
 )
-PREVIOUS_TEMPERATURE = RunningScan("id", ARRIVAL_ORDER, _ARRIVAL_DAY, lags={"_previous": "temperature"})
+PREVIOUS_TEMPERATURE = RunningScan("id", ARRIVAL_ORDER, _ARRIVAL_WEEK, lags={"_previous": "temperature"})
 BY_EVENT_TIME = RunningScan("id", ["timestamp", *ARRIVAL_ORDER], _EVENT_DAY, lags={"_previous": "temperature"})
 PREVIOUS_TRANSACTION = RunningScan(
     "account_id", ["txn_id"], "txn_id div 1000000",
