@@ -40,6 +40,8 @@ _SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "
 # Layout name: the paths of its fields, and its mapping to turns.
 LAYOUTS: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
     "messages": (("messages.content", "messages.role"), lambda: _listed("messages", "role", "content")),
+    # The prompt is repeated in the messages.
+    "prompt_messages": (("messages.content", "messages.role", "prompt"), lambda: _listed("messages", "role", "content")),
     "conversations": (("conversations.from", "conversations.value"), lambda: _listed("conversations", "from", "value", _SPEAKERS)),
     "prompt_response": (("prompt", "response"), lambda: _exchange(F.col("prompt"), "response")),
     "prompt_completion": (("completion", "prompt"), lambda: _exchange(F.col("prompt"), "completion")),
@@ -47,7 +49,7 @@ LAYOUTS: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
     "instruction": (("instruction", "output"), lambda: _exchange(F.col("instruction"), "output")),
     "instruction_input": (
         ("input", "instruction", "output"),
-        lambda: _exchange(F.concat_ws("\n\n", "instruction", "input"), "output"),
+        lambda: _exchange(F.concat_ws("\n\n", "instruction", F.nullif(F.col("input"), F.lit(""))), "output"),
     ),
 }
 

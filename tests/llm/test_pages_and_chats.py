@@ -136,9 +136,11 @@ def test_layouts_become_the_same_turns(spark):
         '{"id": 5, "question": "q", "answer": "a"}',
         '{"id": 6, "prompt": "q", "answer": "a"}',
         '{"id": 7, "instruction": "q", "input": "i", "output": "a"}',
+        '{"id": 8, "instruction": "q", "input": "", "output": "a"}',
+        '{"id": 9, "prompt": "q", "messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]}',
     ]
     rows = {r.id: r for r in canonical_turns(_json(spark, records)).collect()}
-    for key in range(1, 6):
+    for key in (1, 2, 3, 4, 5, 8, 9):
         assert [tuple(t) for t in rows[key].turns] == [("user", "q"), ("assistant", "a")]
     assert rows[6].layout is None and rows[6].turns == []
     assert rows[7].turns[0].text == "q\n\ni"
