@@ -98,3 +98,14 @@ def test_a_burst_is_cut_as_finely_as_it_is_dense(spark):
     cuts = key_cuts(spark.createDataFrame(rows, "k string, o long"), ["k"], ["o"], rows_per_block=2000)
     sizes = block_sizes(cuts, rows)
     assert len(sizes) >= 15 and max(sizes.values()) <= 4000
+
+
+def test_split_keys_are_shuffled_once(spark):
+    """The totals of the blocks come from the rows already shuffled for the window."""
+    rows = [("a", at, at % 7) for at in range(60)] + [("b", 1, 1)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    scanned = ordered_scan(df, ["k"], ["o"], position=None, lags={"p": "v"}, rows_per_block=10)
+    assert len(scanned.collect()) == 61
+    plan = scanned._jdf.queryExecution().executedPlan()
+    final = plan.toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final

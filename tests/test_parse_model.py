@@ -6,7 +6,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from sensorflow.operators.readings import parse_lines
+from sensorflow.operators.readings import parse_lines, valid_readings
 
 INTEGER = re.compile(r"[+-]?[0-9]+")
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -50,3 +50,12 @@ def test_parser_matches_rule_model(spark, batch):
     got = {r["i"]: (r["valid"], r["id"], r["timestamp"], r["temperature"]) for r in parse_lines(df).collect()}
     for i, line in enumerate(batch):
         assert got[i] == model(line), repr(line)
+
+
+def test_readings_are_parsed_once(spark):
+    """Keeping only valid lines doesn't parse them a second time."""
+    feed = spark.createDataFrame([(0, 1, None, "sensor_1, 5, 1.5"), (0, 2, None, "sensor_1, x, 1.5")],
+                                 "partition int, offset long, arrived_at timestamp, line string")
+    readings = valid_readings(feed)
+    assert [tuple(row) for row in readings.collect()] == [(0, 1, None, "sensor_1", 5, 1.5)]
+    assert readings._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
