@@ -55,12 +55,16 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def freezing_episodes(clean: DataFrame, below: float = 32.0, rows_per_block: int | None = None) -> DataFrame:
+def freezing_episodes(
+    clean: DataFrame, below: float = 32.0, rows_per_block: int | None = None, sizing: DataFrame | None = None
+) -> DataFrame:
     """Longest runs of a sensor's readings below ``below``, in order of event time, and when each thawed.
 
     The warm readings are numbered; a run lies between two of them and takes
     the number of the one before.  The warm reading after it reports its time
     under the same number, so one aggregation joins a run with its thaw.
+    ``sizing`` may be the readings before they were cleaned, which cost less to
+    count; it has ``sensor_id``, ``event_ms`` and the arrival order.
 
     Columns: partition and offset of the run's first reading, sensor_id,
     start_ms, end_ms, readings, min_temperature, thaw_ms (null: none yet).
@@ -69,7 +73,7 @@ def freezing_episodes(clean: DataFrame, below: float = 32.0, rows_per_block: int
     cold = F.col("temperature") < below
     marked = clean.withColumn("_warm", F.when(cold, 0).otherwise(1))
     numbered = ordered_scan(
-        marked, ["sensor_id"], order, position=None, sums={"_run": "_warm"}, rows_per_block=rows_per_block
+        marked, ["sensor_id"], order, position=None, sums={"_run": "_warm"}, rows_per_block=rows_per_block, sizing=sizing
     )
     return (
         numbered.groupBy("sensor_id", (F.col("_run") - F.col("_warm")).alias("_run"))

@@ -273,7 +273,12 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freezing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, unbroken runs of clean readings below 32.0, and when each thawed."""
-    return clean.freezing_episodes(clean.clean_readings(_readings(spark, data_dir)))
+    sizes = _sizes(spark, data_dir).select(
+        clean.clean_id(F.col("id")).alias("sensor_id"),
+        clean.event_millis(F.col("timestamp")).alias("event_ms"),
+        *ARRIVAL_ORDER,
+    )
+    return clean.freezing_episodes(clean.clean_readings(_readings(spark, data_dir)), sizing=sizes)
 
 
 def silences(spark: SparkSession, data_dir: str) -> DataFrame:
