@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorflow.operators.aggregates import floor_div, window_partials, window_start
+from sensorflow.operators.aggregates import floor_div, window_start
 from sensorflow.operators.ordered import ordered_scan
 from sensorflow.operators.readings import ARRIVAL_ORDER
 from sensorflow.sinks.files import echo_rows
@@ -33,8 +33,36 @@ def _passed(max_seen: Column, size_seconds: int, allowed_disorder: int) -> Colum
     return F.coalesce(end <= max_seen.cast("decimal(20,0)") - allowed_disorder, F.lit(False))
 
 
+def _earliness() -> Column:
+    """The place in order of arrival, larger for earlier readings."""
+    return F.struct(*[F.bitwise_not(part) for part in (F.unix_micros("arrived_at"), F.col("partition"), F.col("offset"))])
+
+
+def _passings(readings: DataFrame, size_seconds: int, allowed_disorder: int) -> DataFrame:
+    """For each window that has readings, the earliest one that took event time past its end (null: none).
+
+    Readings are first reduced to the earliest of every ten seconds or so, so that
+    what is put in order grows with the time they cover, not with their number.
+    """
+    behind = F.try_subtract("timestamp", F.lit(allowed_disorder).cast("bigint"))
+    still_open = F.try_subtract(behind, F.pmod(behind, F.lit(size_seconds).cast("bigint")))
+    earliest = readings.groupBy("window_start", still_open.alias("still_open")).agg(F.max(_earliness()).alias("passing"))
+    steps = earliest.select("window_start", F.when(F.lit(False), F.col("passing")).alias("passing")).unionByName(
+        earliest.select(F.col("still_open").alias("window_start"), "passing").where("window_start is not null")
+    )
+    steps = steps.groupBy("window_start").agg(F.max("passing").alias("passing"))
+    latest_first = steps.withColumn("back", F.bitwise_not("window_start")).persist()
+    try:
+        scanned = ordered_scan(latest_first, [], ["back"], position=None, maxes_before={"passed_by": "passing"})
+        passings = scanned.select("window_start", "passed_by").where("passed_by is not null").persist()
+        passings.count()  # its size then decides how it is joined
+    finally:
+        latest_first.unpersist()
+    return passings
+
+
 def _merged(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("id", "window_start").agg(
+    return partials.groupBy("id", "window_start", "late").agg(
         F.min("min_temperature").alias("min_temperature"),
         F.max_by("last_temperature", "last_key").alias("last_temperature"),
         F.max("last_key").alias("last_key"),
@@ -64,27 +92,36 @@ def final_window_stream(
         return spark.read.parquet(posixpath.join(roots[name], BATCH_FOLDER.format(batch_id - 1)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = F.col("timestamp") <= floor_div(F.unix_micros("arrived_at"), 1_000_000)
-        rows = batch.withColumn("counted", F.when(current, F.col("timestamp"))).persist()
+        rows = batch.withColumn("window_start", window_start(F.col("timestamp"), size_seconds)).persist()
+        held = [rows]
         try:
-            seen = before(PROGRESS, batch_id).first()["max_seen"] if batch_id else None
-            earlier = F.lit(seen).cast("long")
-            scanned = ordered_scan(rows, [], ARRIVAL_ORDER, position=None, maxes_before={"max_seen": "counted"})
-            scanned = scanned.withColumn("window_start", window_start(F.col("timestamp"), size_seconds))
-            late = _passed(F.greatest("max_seen", earlier), size_seconds, allowed_disorder)
-            write_batch(window_partials(scanned.where(late), size_seconds), roots[CORRECTIONS], batch_id)
-            windows = window_partials(scanned.where(~late), size_seconds)
+            current = rows.where(F.col("timestamp") <= floor_div(F.unix_micros("arrived_at"), 1_000_000))
+            earlier = before(PROGRESS, batch_id).first()["max_seen"] if batch_id else None
+            progress = current.agg(F.greatest(F.max("timestamp"), F.lit(earlier).cast("long")).alias("max_seen"))
+            max_seen = progress.first()["max_seen"]
+            held.append(passings := _passings(current, size_seconds, allowed_disorder))
+            late = _passed(F.lit(earlier), size_seconds, allowed_disorder) | F.coalesce(
+                F.col("passed_by") > _earliness(), F.lit(False)
+            )
+            parts = rows.join(passings, "window_start", "left").select(
+                "id", "window_start", late.alias("late"), F.col("temperature").alias("min_temperature"),
+                F.col("temperature").alias("last_temperature"), F.struct(*ARRIVAL_ORDER).alias("last_key"),
+                F.lit(1).cast("bigint").alias("readings"),
+            )
             if batch_id:
-                windows = _merged(windows.unionByName(before(OPEN, batch_id)))
-            progress = rows.agg(F.greatest(F.max("counted"), earlier).alias("max_seen"))
+                parts = parts.unionByName(before(OPEN, batch_id).withColumn("late", F.lit(False)))
+            held.append(windows := _merged(parts).persist())
+            closed = _passed(F.lit(max_seen), size_seconds, allowed_disorder)
+            write_batch(windows.where("late").drop("late"), roots[CORRECTIONS], batch_id)
+            on_time = windows.where("not late").drop("late")
             write_batch(progress, roots[PROGRESS], batch_id)
-            closed = _passed(F.lit(progress.first()["max_seen"]), size_seconds, allowed_disorder)
-            write_batch(windows.where(~closed), roots[OPEN], batch_id)
-            write_batch(windows.where(closed), roots[FINAL], batch_id)
+            write_batch(on_time.where(~closed), roots[OPEN], batch_id)
+            write_batch(on_time.where(closed), roots[FINAL], batch_id)
             if echo:
                 _print(spark, roots[FINAL], batch_id)
         finally:
-            rows.unpersist()
+            for frame in held:
+                frame.unpersist()
 
     readings = stream_readings(stream_table(spark, source, "sensor_feed", max_files_per_trigger), more_state=False)
     return run(readings, handle, checkpoint_dir, available_now, "final_windows")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow.operators.ordered import ordered_scan
 from sensorflow.plans import fraud_jobs, metric_jobs, sensor_jobs, sensor_sql, word_jobs
 from sensorflow.streaming import final_windows, jobs
 
@@ -199,6 +200,29 @@ def test_windows_close_once_and_late_readings_correct_them(spark, odd_dir):
     assert ok, message
 
 
+def test_closing_windows_puts_few_rows_in_order(spark, tmp_path, monkeypatch):
+    """Readings are reduced to steps of event time before anything is put in order of arrival."""
+    scanned = []
+
+    def counted(df, *args, **options):
+        scanned.append(df.count())
+        return ordered_scan(df, *args, **options)
+
+    monkeypatch.setattr(final_windows, "ordered_scan", counted)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # made-up readings: ten a second for a minute, the last of them half a minute late
+    rows = [(0, i, start + dt.timedelta(seconds=i // 10), f"s{i % 7}, {int(start.timestamp()) + i // 10 - 30 * (i == 599)}, 20")
+            for i in range(600)]
+    spark.createDataFrame(rows, "partition int, offset long, arrived_at timestamp, line string").write.parquet(
+        str(tmp_path / "sensor_feed.parquet"))
+    out = str(tmp_path / "out")
+    final_windows.final_window_stream(spark, str(tmp_path), out, str(tmp_path / "checkpoint"), echo=False)
+    final_windows.close_windows(spark, out, echo=False)
+    windows = final_windows.read_final_windows(spark, out)
+    assert windows.agg(F.sum("final_readings"), F.sum("late_readings")).first()[:] == (599, 1)
+    assert len(scanned) == 1 and scanned[0] <= 8
+
+
 def test_processing_time_windows_follow_the_batch_clock(spark, odd_dir):
     """Each micro-batch's readings fall in windows of the wall clock while it runs."""
     import time
