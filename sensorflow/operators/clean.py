@@ -99,12 +99,17 @@ def freezing_episodes(
 
 
 def longest_silence(
-    readings: DataFrame, feed_end: Column, rows_per_block: int | None = None, sizing: DataFrame | None = None
+    readings: DataFrame,
+    feed_end: Column,
+    rows_per_block: int | None = None,
+    sizing: DataFrame | None = None,
+    copy_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per sensor, the longest time between two arrivals, or between the last one and ``feed_end``.
 
     Of equally long silences the earliest counts.  ``readings`` and
-    ``sizing`` have ``sensor_id`` and the arrival order.
+    ``sizing`` have ``sensor_id`` and the arrival order.  ``copy_key`` marks
+    redelivered copies still in ``readings``, as in ``ordered_scan``.
 
     Columns: sensor_id, readings, last_arrived, silent_from, silent_to,
     ongoing (the silence lasts until ``feed_end``).
@@ -117,6 +122,7 @@ def longest_silence(
         lags={"_before": "arrived_at"},
         rows_per_block=rows_per_block,
         sizing=sizing,
+        copy_key=copy_key,
     )
     length = F.unix_micros("arrived_at") - F.unix_micros("_before")
     gap = F.when(

@@ -282,11 +282,16 @@ def freezing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, the longest time in which nothing arrived, up to the end of the feed."""
+    """Per sensor, the longest time in which nothing arrived, up to the end of the feed.
+
+    Copies are dropped inside the scan, so the tasks that read the feed hold none of it in memory.
+    """
     feed = _feed(spark, data_dir)
     spelled = lambda rows: rows.select(clean.clean_id(F.col("id")).alias("sensor_id"), *ARRIVAL_ORDER)
     feed_end = F.timestamp_micros(F.lit(feed.agg(F.max(F.unix_micros("arrived_at"))).first()[0]).cast("bigint"))
-    return clean.longest_silence(spelled(valid_readings(feed)), feed_end, sizing=spelled(reading_sizes(feed)))
+    return clean.longest_silence(
+        spelled(readings_with_copies(feed)), feed_end, sizing=spelled(reading_sizes(feed)), copy_key=MESSAGE_KEY
+    )
 
 
 def temperature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
