@@ -108,6 +108,20 @@ def test_change_alerts_stream_equals_batch(spark, odd_dir):
     same(jobs.read_change_alerts(spark, out).select(*expected.columns), expected)
 
 
+def test_change_alerts_join_only_the_first_rows_of_pieces(spark, tmp_path):
+    """A row that follows another of its piece knows its previous temperature."""
+    # made-up readings; the last one came a week later
+    rows = [(0, i, dt.datetime(2026, 3, 1 + 7 * (i == 5), 0, 0, i), f"s{i % 2}, {i}, {20 * (i // 2)}") for i in range(6)]
+    feed = spark.createDataFrame(rows, "partition int, offset long, arrived_at timestamp, line string")
+    feed.write.parquet(str(tmp_path / "sensor_feed.parquet"))
+    jobs.change_alert_stream(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"), echo=False)
+    found = jobs.read_change_alerts(spark, str(tmp_path / "out"))
+    got = sorted((r.variant, r.offset, r.last_temperature) for r in found.collect())
+    assert got == [(variant, i, 20.0 * (i // 2 - 1)) for variant in ("skip_first", "with_default") for i in range(2, 6)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "= 1)" in plan.split("Join")[1]
+
+
 def test_rolling_filter_stream_equals_batch(spark, odd_dir):
     def job(spark, source, out, ckpt, max_files_per_trigger):
         jobs.rolling_filter_stream(spark, source, out, ckpt, max_files_per_trigger=max_files_per_trigger, echo=False)
