@@ -38,6 +38,15 @@ def _earliness() -> Column:
     return F.struct(*[F.bitwise_not(part) for part in (F.unix_micros("arrived_at"), F.col("partition"), F.col("offset"))])
 
 
+def _steps(readings: DataFrame, still_open: Column) -> DataFrame:
+    """The earliest reading that closed all windows before a given one, for those that have readings or were next to close."""
+    earliest = readings.groupBy("window_start", still_open.alias("still_open")).agg(F.max(_earliness()).alias("passing"))
+    own = F.struct("window_start", F.when(F.lit(False), F.col("passing")).alias("passing"))
+    left_open = F.struct(F.col("still_open").alias("window_start"), "passing")
+    steps = earliest.select(F.inline(F.array(own, left_open))).where("window_start is not null")
+    return steps.groupBy("window_start").agg(F.max("passing").alias("passing"))
+
+
 def _passings(readings: DataFrame, size_seconds: int, allowed_disorder: int) -> DataFrame:
     """For each window that has readings, the earliest one that took event time past its end (null: none).
 
@@ -46,12 +55,7 @@ def _passings(readings: DataFrame, size_seconds: int, allowed_disorder: int) ->
     """
     behind = F.try_subtract("timestamp", F.lit(allowed_disorder).cast("bigint"))
     still_open = F.try_subtract(behind, F.pmod(behind, F.lit(size_seconds).cast("bigint")))
-    earliest = readings.groupBy("window_start", still_open.alias("still_open")).agg(F.max(_earliness()).alias("passing"))
-    steps = earliest.select("window_start", F.when(F.lit(False), F.col("passing")).alias("passing")).unionByName(
-        earliest.select(F.col("still_open").alias("window_start"), "passing").where("window_start is not null")
-    )
-    steps = steps.groupBy("window_start").agg(F.max("passing").alias("passing"))
-    latest_first = steps.withColumn("back", F.bitwise_not("window_start")).persist()
+    latest_first = _steps(readings, still_open).withColumn("back", F.bitwise_not("window_start")).persist()
     try:
         scanned = ordered_scan(latest_first, [], ["back"], position=None, maxes_before={"passed_by": "passing"})
         passings = scanned.select("window_start", "passed_by").where("passed_by is not null").persist()
@@ -97,8 +101,7 @@ def final_window_stream(
         try:
             current = rows.where(F.col("timestamp") <= floor_div(F.unix_micros("arrived_at"), 1_000_000))
             earlier = before(PROGRESS, batch_id).first()["max_seen"] if batch_id else None
-            progress = current.agg(F.greatest(F.max("timestamp"), F.lit(earlier).cast("long")).alias("max_seen"))
-            max_seen = progress.first()["max_seen"]
+            max_seen = current.agg(F.greatest(F.max("timestamp"), F.lit(earlier).cast("long"))).first()[0]
             held.append(passings := _passings(current, size_seconds, allowed_disorder))
             late = _passed(F.lit(earlier), size_seconds, allowed_disorder) | F.coalesce(
                 F.col("passed_by") > _earliness(), F.lit(False)
@@ -114,11 +117,12 @@ def final_window_stream(
             closed = _passed(F.lit(max_seen), size_seconds, allowed_disorder)
             write_batch(windows.where("late").drop("late"), roots[CORRECTIONS], batch_id)
             on_time = windows.where("not late").drop("late")
+            progress = spark.range(1, numPartitions=1).select(F.lit(max_seen).cast("long").alias("max_seen"))
             write_batch(progress, roots[PROGRESS], batch_id)
             write_batch(on_time.where(~closed), roots[OPEN], batch_id)
-            write_batch(on_time.where(closed), roots[FINAL], batch_id)
+            write_batch(final := on_time.where(closed), roots[FINAL], batch_id)
             if echo:
-                _print(spark, roots[FINAL], batch_id)
+                _print(final)
         finally:
             for frame in held:
                 frame.unpersist()
@@ -127,8 +131,7 @@ def final_window_stream(
     return run(readings, handle, checkpoint_dir, available_now, "final_windows")
 
 
-def _print(spark: SparkSession, root: str, batch_id: int) -> None:
-    windows = spark.read.parquet(posixpath.join(root, BATCH_FOLDER.format(batch_id)))
+def _print(windows: DataFrame) -> None:
     echo_rows(windows.select("id", "window_start", "min_temperature", "last_temperature", "readings"), "final window")
 
 
@@ -144,7 +147,7 @@ def close_windows(spark: SparkSession, output_dir: str, echo: bool = True) -> No
     left = spark.read.parquet(posixpath.join(output_dir, OPEN, BATCH_FOLDER.format(last)))
     write_batch(left, posixpath.join(output_dir, FINAL), last + 1)
     if echo:
-        _print(spark, posixpath.join(output_dir, FINAL), last + 1)
+        _print(left)
 
 
 def read_final_windows(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -237,6 +237,34 @@ def test_closing_windows_puts_few_rows_in_order(spark, tmp_path, monkeypatch):
     assert len(scanned) == 1 and scanned[0] <= 8
 
 
+def test_closed_windows_are_printed_without_reading_them_again(spark, tmp_path, monkeypatch):
+    printed = []
+
+    def echo(windows, label):
+        printed.append((windows.inputFiles(), sorted(tuple(row) for row in windows.collect())))
+
+    monkeypatch.setattr(final_windows, "echo_rows", echo)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    second = int(start.timestamp())
+    # made-up readings: a repeated message, a line without text, one without an id, and one that comes late
+    lines = [(0, f"s1,{second},20"), (0, f"s1,{second},20"), (1, None), (2, f",{second + 2},5"), (3, f"s1,{second + 3},18"),
+             (30, f"s1,{second + 30},21"), (31, f"s1,{second + 4},7")]
+    rows = [(0, at, start + dt.timedelta(seconds=at), line) for at, line in lines]
+    spark.createDataFrame(rows, "partition int, offset long, arrived_at timestamp, line string").write.parquet(
+        str(tmp_path / "sensor_feed.parquet"))
+    out = str(tmp_path / "out")
+    final_windows.final_window_stream(spark, str(tmp_path), out, str(tmp_path / "checkpoint"))
+    assert printed == [([], [("", second, 5.0, 5.0, 1), ("s1", second, 18.0, 18.0, 2)])]
+    final_windows.close_windows(spark, out)
+    assert printed[1][1] == [("s1", second + 30, 21.0, 21.0, 1)]
+    windows = {(row["id"], row["window_start"]): row[2:] for row in final_windows.read_final_windows(spark, out).collect()}
+    assert windows == {
+        ("", second): (5.0, 5.0, 1, 0, 5.0, 5.0, 1),
+        ("s1", second): (18.0, 18.0, 2, 1, 7.0, 7.0, 3),
+        ("s1", second + 30): (21.0, 21.0, 1, 0, 21.0, 21.0, 1),
+    }
+
+
 def test_processing_time_windows_follow_the_batch_clock(spark, odd_dir):
     """Each micro-batch's readings fall in windows of the wall clock while it runs."""
     import time
