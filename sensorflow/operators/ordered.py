@@ -80,7 +80,7 @@ def key_cuts(
     step = max(1, round(rows_per_block * share))
     values = df.select(*keys, _order_value(df, order).alias(_AT))
     if share < 1:
-        values = values.sample(share, seed=1)
+        values = values.where(F.rand(1) < share)  # unlike sample(), done before the other columns are computed
     numbered = values.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(_AT)))
     cuts = (
         numbered.filter(F.col("_n") % step == 0)
