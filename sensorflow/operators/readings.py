rolling_sum: shuffle the readings of split sensors once

Symptom: With a sensor large enough to be split into blocks, the job parsed and shuffled all readings twice, so shuffle and CPU time rose steeply from the size at which the first sensor is split.
Evidence: The plan had two equal shuffles by sensor and block, one for the running values and one for the block totals. Spark did not reuse the first, because each use of dropDuplicates on the raw messages gets other attributes.
Fix: Remove redelivered copies with the aggregate that dropDuplicates stands for, written out. Both uses then have the same plan and share one shuffle. All jobs that split sensors and read distinct messages gain from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 746 s, shuffle 5.12 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5191 -> 3516 s, shuffle 31.76 -> 20.84 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 9.42 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1144 -> 842 s, shuffle 5.12 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -21,8 +21,12 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     per input partition in the shuffle.  Keying on the message id alone (not
     every column) also keeps later filters on parsed fields above the
     shuffle, where the parsing runs in parallel.
+
+    Written as an aggregate because Spark gives each use of ``dropDuplicates``
+    other attributes, and then shuffles the rows again for a second use.
     """
-    return feed.dropDuplicates(list(MESSAGE_KEY))
+    others = [F.first(name).alias(name) for name in feed.columns if name not in MESSAGE_KEY]
+    return feed.groupBy(*MESSAGE_KEY).agg(*others).select(feed.columns)
 
 
 def _staged_parse(df: DataFrame, line_col: str) -> DataFrame:

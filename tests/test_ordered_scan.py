@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorflow.operators.ordered import key_cuts, ordered_scan
+from sensorflow.operators.readings import distinct_messages
+from sensorflow.plans import sensor_jobs
 
 rows_strategy = st.lists(
     st.tuples(
@@ -125,3 +127,20 @@ def test_split_keys_are_shuffled_once(spark):
     plan = scanned._jdf.queryExecution().executedPlan()
     final = plan.toString().split("Initial Plan")[0]
     assert "ReusedExchange" in final
+
+
+def test_split_sensors_are_shuffled_once(spark, odd_dir, split_everything):
+    """Removing redelivered copies before the scan does not make Spark shuffle the readings twice."""
+    sums = sensor_jobs.running_temperature_sum(spark, odd_dir)
+    assert sums.collect()
+    final = sums._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert any("ReusedExchange" in line and "_scan_block" in line for line in final.splitlines())
+
+
+def test_messages_without_a_key_collapse_like_copies(spark):
+    sent = [(0, 1, "a"), (0, 1, "a"), (0, None, None), (0, None, None), (None, 1, "b"), (None, None, "c"), (None, None, "c"), (1, 1, "a")]
+    feed = spark.createDataFrame(sent, "partition int, offset long, line string")
+    kept = distinct_messages(feed)
+    assert kept.columns == feed.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(set(sent))
+    assert distinct_messages(feed.limit(0)).isEmpty()
